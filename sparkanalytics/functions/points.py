@@ -37,8 +37,8 @@ def parse_point(line: Column) -> tuple[Column, Column]:
     """``(x, y)`` expressions, both NULL unless the line is exactly two valid numbers."""
     parts = point_fields(line)
     two = F.size(parts) == 2
-    x = parse_number(F.element_at(parts, 1))
-    y = parse_number(F.element_at(parts, 2))
+    x = parse_number(F.try_element_at(parts, F.lit(1)))
+    y = parse_number(F.try_element_at(parts, F.lit(2)))
     ok = two & x.isNotNull() & y.isNotNull()
     return F.when(ok, x), F.when(ok, y)
 

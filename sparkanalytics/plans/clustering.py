@@ -175,8 +175,8 @@ def parse_run_seeds(runs: DataFrame) -> DataFrame:
                           F.explode(F.sequence(F.lit(0), (F.size("vals") / 2 - 1).cast("int"))).alias("cluster"))
     return pairs.select(
         "run_name", F.col("cluster").cast("int").alias("cluster"),
-        F.element_at("vals", (F.col("cluster") * 2 + 1).cast("int")).try_cast("double").alias("x"),
-        F.element_at("vals", (F.col("cluster") * 2 + 2).cast("int")).try_cast("double").alias("y"),
+        F.try_element_at(F.col("vals"), (F.col("cluster") * 2 + 1).cast("int")).try_cast("double").alias("x"),
+        F.try_element_at(F.col("vals"), (F.col("cluster") * 2 + 2).cast("int")).try_cast("double").alias("y"),
         F.col("iterations").cast("int").alias("iterations"))
 
 

@@ -40,5 +40,5 @@ def read_labelled_points(spark: SparkSession, path: str) -> DataFrame:
     """Read ``cluster<TAB>x,y`` lines back as ``(cluster int, x double, y double)``."""
     raw = spark.read.text(path)
     parts = F.split(F.col("value"), "\t", 2)
-    x, y = parse_point(F.element_at(parts, 2))
-    return raw.select(F.element_at(parts, 1).cast("int").alias("cluster"), x.alias("x"), y.alias("y"))
+    x, y = parse_point(F.try_element_at(parts, F.lit(2)))
+    return raw.select(F.try_element_at(parts, F.lit(1)).cast("int").alias("cluster"), x.alias("x"), y.alias("y"))

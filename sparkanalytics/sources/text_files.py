@@ -43,4 +43,4 @@ def read_kv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read ``key<TAB>value`` lines back as ``(key, value)``; the value keeps later tabs."""
     raw = spark.read.text(path)
     parts = F.split(F.col("value"), "\t", 2)
-    return raw.select(F.element_at(parts, 1).alias("key"), F.element_at(parts, 2).alias("value"))
+    return raw.select(F.try_element_at(parts, F.lit(1)).alias("key"), F.try_element_at(parts, F.lit(2)).alias("value"))

@@ -42,3 +42,15 @@ def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def once_per_batch(process):
+    """Wrap a foreachBatch function so the micro-batch is computed once, even when the
+    function writes several outputs from it."""
+    def run(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        try:
+            process(df, batch_id)
+        finally:
+            df.unpersist()
+    return run
