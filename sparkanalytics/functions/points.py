@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a
@@ -20,27 +20,27 @@ def trim_field(c: Column) -> Column:
     return F.regexp_replace(c, FIELD_TRIM_PATTERN, "")
 
 
-def parse_number(c: Column) -> Column:
-    """The double value of a trimmed field, or NULL unless it is a finite decimal number."""
-    text = trim_field(c)
-    value = text.try_cast("double")
-    ok = F.regexp_like(text, F.lit("^" + NUMBER_PATTERN + "$")) & (F.abs(value) < F.lit(INF))
-    return F.when(ok, value)
-
-
 def point_fields(line: Column) -> Column:
     """Comma-separated fields of a line; trailing empty fields are kept."""
     return F.split(line, ",", -1)
 
 
-def parse_point(line: Column) -> tuple[Column, Column]:
-    """``(x, y)`` expressions, both NULL unless the line is exactly two valid numbers."""
-    parts = point_fields(line)
-    two = F.size(parts) == 2
-    x = parse_number(F.try_element_at(parts, F.lit(1)))
-    y = parse_number(F.try_element_at(parts, F.lit(2)))
-    ok = two & x.isNotNull() & y.isNotNull()
-    return F.when(ok, x), F.when(ok, y)
+def with_point(df: DataFrame, col: str = "line") -> DataFrame:
+    """``df`` plus ``x`` and ``y``: both NULL unless ``col`` is exactly two finite numbers.
+
+    The fields are split and trimmed in one projection and tested in the next, so each
+    regular expression runs once per field rather than once per use.
+    """
+    parts = point_fields(F.col(col))
+    staged = df.select("*", F.size(parts).alias("_nf"),
+                       trim_field(F.try_element_at(parts, F.lit(1))).alias("_fx"),
+                       trim_field(F.try_element_at(parts, F.lit(2))).alias("_fy"))
+    staged = staged.select("*", F.col("_fx").try_cast("double").alias("_vx"),
+                           F.col("_fy").try_cast("double").alias("_vy"))
+    number = F.lit("^" + NUMBER_PATTERN + "$")
+    ok = ((F.col("_nf") == 2) & F.regexp_like("_fx", number) & F.regexp_like("_fy", number)
+          & (F.abs("_vx") < F.lit(INF)) & (F.abs("_vy") < F.lit(INF)))
+    return staged.select(*df.columns, F.when(ok, F.col("_vx")).alias("x"), F.when(ok, F.col("_vy")).alias("y"))
 
 
 def squared_distance(x: Column, y: Column, cx: float, cy: float) -> Column:
@@ -50,15 +50,23 @@ def squared_distance(x: Column, y: Column, cx: float, cy: float) -> Column:
     return dx * dx + dy * dy
 
 
-def nearest(x: Column, y: Column, centroids: Sequence[tuple[float, float]]) -> Column:
+def nearest(x: Column, y: Column, centroids: Sequence[tuple[float, float]], inline: bool = True) -> Column:
     """Struct ``(d2, cluster)`` of the nearest centroid; a tie goes to the lowest id.
 
     Structs compare field by field, so the least ``(d2, cluster)`` is the nearest
-    centroid with the lowest id among equals. The centroids are literals: the search
-    is a projection inside whole-stage code generation and needs no join.
+    centroid with the lowest id among equals. With ``inline`` the centroids are scalar
+    literals compiled into the generated code: the fastest per row, but new centroids
+    mean new code to compile. Otherwise they form one array literal, which generated
+    code receives by reference, and a higher-order function searches it: no compile
+    per pass, more work per row. Neither needs a join.
     """
-    cands = [F.struct(squared_distance(x, y, cx, cy).alias("d2"), F.lit(i).alias("cluster"))
-             for i, (cx, cy) in enumerate(centroids)]
-    if not cands:
+    if not centroids:
         raise ValueError("at least one centroid is needed")
-    return cands[0] if len(cands) == 1 else F.least(*cands)
+    if inline:
+        cands = [F.struct(squared_distance(x, y, cx, cy).alias("d2"), F.lit(i).alias("cluster"))
+                 for i, (cx, cy) in enumerate(centroids)]
+        return cands[0] if len(cands) == 1 else F.least(*cands)
+    table = F.array(*[F.struct(F.lit(float(cx)).alias("cx"), F.lit(float(cy)).alias("cy"), F.lit(i).alias("id"))
+                      for i, (cx, cy) in enumerate(centroids)])
+    return F.array_min(F.transform(table, lambda c: F.struct(
+        ((x - c["cx"]) * (x - c["cx"]) + (y - c["cy"]) * (y - c["cy"])).alias("d2"), c["id"].alias("cluster"))))

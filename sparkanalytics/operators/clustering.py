@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkanalytics.functions.points import nearest, parse_point
+from sparkanalytics.functions.points import nearest, with_point
 
 # The project's default run: three fixed seeds (cluster 0, 1, 2) and twenty update
 # passes after pass 0.
@@ -39,14 +39,12 @@ Centroids = list[tuple[float, float]]
 
 def parse_points(lines: DataFrame, col: str = "line") -> DataFrame:
     """Valid points: the input columns plus ``x`` and ``y`` (doubles)."""
-    x, y = parse_point(F.col(col))
-    return lines.select("*", x.alias("x"), y.alias("y")).where(F.col("x").isNotNull())
+    return with_point(lines, col).where(F.col("x").isNotNull())
 
 
 def malformed_points(lines: DataFrame, col: str = "line") -> DataFrame:
     """Lines that are not exactly two finite decimal numbers."""
-    x, _ = parse_point(F.col(col))
-    return lines.where(x.isNull())
+    return with_point(lines, col).where(F.col("x").isNull()).drop("x", "y")
 
 
 def assign(points: DataFrame, centroids: Sequence[tuple[float, float]]) -> DataFrame:
@@ -105,18 +103,28 @@ class Run:
         return len(self.seeds)
 
 
-def _one_pass(points: DataFrame, active: list[tuple[int, Run]]) -> dict:
-    """Scan the points once for every active run; returns per-run cluster stats."""
-    per_run = []
+# Compiling literal centroids into generated code costs about a second per pass; below
+# this many point-centroid distances per pass, searching an array literal is cheaper.
+INLINE_MIN_WORK = 20_000_000
+
+
+def _one_pass(points: DataFrame, active: list[tuple[int, Run]], inline: bool) -> dict:
+    """Scan the points once for every active run; returns per-run cluster stats.
+
+    The nearest-centroid structs are projected once, then exploded to one row per
+    point and run, so the per-cluster sums are a single partial-then-final aggregate.
+    """
+    proj, per_run = [], []
     for idx, run in active:
-        best = nearest(F.col("x"), F.col("y"), run.centroids)
+        proj.append(nearest(F.col("x"), F.col("y"), run.centroids, inline).alias(f"b{idx}"))
         changed = F.lit(0)
         if run.until_converged and run.previous is not None:
-            before = nearest(F.col("x"), F.col("y"), run.previous)
-            changed = F.when(best["cluster"] != before["cluster"], 1).otherwise(0)
-        per_run.append(F.struct(F.lit(idx).alias("run"), best["cluster"].alias("cluster"),
-                                best["d2"].alias("d2"), changed.alias("changed")))
-    rows = points.select("x", "y", F.explode(F.array(*per_run)).alias("a")).groupBy("a.run", "a.cluster").agg(
+            proj.append(nearest(F.col("x"), F.col("y"), run.previous, inline).alias(f"p{idx}"))
+            changed = F.when(F.col(f"b{idx}.cluster") != F.col(f"p{idx}.cluster"), 1).otherwise(0)
+        per_run.append(F.struct(F.lit(idx).alias("run"), F.col(f"b{idx}.cluster").alias("cluster"),
+                                F.col(f"b{idx}.d2").alias("d2"), changed.alias("changed")))
+    searched = points.select("x", "y", *proj)
+    rows = searched.select("x", "y", F.explode(F.array(*per_run)).alias("a")).groupBy("a.run", "a.cluster").agg(
         F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
         F.sum("a.d2").alias("sse"), F.sum("a.changed").alias("changed")).collect()
     stats: dict = {}
@@ -131,9 +139,13 @@ def fit_runs(points: DataFrame, runs: Sequence[Run]) -> list[Run]:
     ``cost[i]`` is the sum of least squared distances against the centroids pass i
     assigned to. A run with ``until_converged`` stops after the first pass p >= 1 whose
     assignment equals that of pass p - 1, or after pass ``max_passes``.
+
+    When a pass reproduces its input centroids exactly, every later pass would assign
+    the same points again, so the remaining passes repeat it without another scan.
     """
     xy = points.select("x", "y").persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        n_points = xy.count()
         for run in runs:
             run.centroids = [(float(x), float(y)) for x, y in run.seeds]
             run.previous, run.history, run.cost, run.passes, run.done = None, [], [], -1, run.k == 0
@@ -142,30 +154,55 @@ def fit_runs(points: DataFrame, runs: Sequence[Run]) -> list[Run]:
             active = [(i, r) for i, r in enumerate(runs) if not r.done]
             if not active:
                 break
-            stats = _one_pass(xy, active)
+            work = n_points * sum(r.k * (2 if r.until_converged else 1) for _, r in active)
+            stats = _one_pass(xy, active, inline=work >= INLINE_MIN_WORK)
             for idx, run in active:
-                got = stats.get(idx, {})
-                new = []
-                for c, (cx, cy) in enumerate(run.centroids):
-                    r = got.get(c)
-                    new.append((r["sx"] / r["n"], r["sy"] / r["n"]) if r is not None else (cx, cy))
-                for c, (cx, cy) in enumerate(new):
-                    r = got.get(c)
-                    run.history.append((p, c, float(cx), float(cy), int(r["n"]) if r is not None else 0))
-                run.cost.append(float(sum(r["sse"] for r in got.values())))
-                changed = sum(int(r["changed"]) for r in got.values())
-                run.passes = p
-                run.previous, run.centroids = run.centroids, new
-                if run.until_converged:
-                    run.done = (p >= 1 and changed == 0) or p >= run.max_passes
-                else:
-                    run.done = p >= run.iterations
+                _advance(run, p, stats.get(idx, {}))
             p += 1
     finally:
         xy.unpersist()
     return list(runs)
 
 
+def _advance(run: Run, p: int, got: dict) -> None:
+    new = []
+    for c, (cx, cy) in enumerate(run.centroids):
+        r = got.get(c)
+        new.append((r["sx"] / r["n"], r["sy"] / r["n"]) if r is not None else (cx, cy))
+    sizes = [int(got[c]["n"]) if c in got else 0 for c in range(run.k)]
+    cost = float(sum(r["sse"] for r in got.values()))
+    changed = sum(int(r["changed"]) for r in got.values())
+
+    def record(i: int) -> None:
+        for c, (cx, cy) in enumerate(new):
+            run.history.append((i, c, float(cx), float(cy), sizes[c]))
+        run.cost.append(cost)
+        run.passes = i
+
+    record(p)
+    fixed = new == run.centroids
+    run.previous, run.centroids = run.centroids, new
+    if run.until_converged:
+        run.done = (p >= 1 and changed == 0) or p >= run.max_passes
+        if not run.done and fixed:
+            record(p + 1)
+            run.done = True
+    else:
+        run.done = p >= run.iterations
+        if not run.done and fixed:
+            for i in range(p + 1, run.iterations + 1):
+                record(i)
+            run.done = True
+
+
+def total_cost(points: DataFrame, centroid_sets: Sequence[Centroids]) -> list[float]:
+    """Sum of least squared distances of all points to each centroid set, one scan."""
+    searched = points.select(*[nearest(F.col("x"), F.col("y"), cs, inline=False)["d2"].alias(f"c{i}")
+                               for i, cs in enumerate(centroid_sets)])
+    row = searched.agg(*[F.sum(f"c{i}").alias(f"c{i}") for i in range(len(centroid_sets))]).collect()[0]
+    return [float(row[f"c{i}"]) if row[f"c{i}"] is not None else 0.0 for i in range(len(centroid_sets))]
+
+
 def history_frame(spark: SparkSession, runs: Sequence[Run], with_run: bool = False) -> DataFrame:
     """The fitted passes as a DataFrame (k rows per pass per run)."""
     if with_run:
@@ -182,13 +219,6 @@ def final_centroids(run: Run) -> Centroids:
     return [(h[2], h[3]) for h in sorted(run.history) if h[0] == last]
 
 
-def total_cost(points: DataFrame, centroid_sets: Sequence[Centroids]) -> list[float]:
-    """Sum of least squared distances of all points to each centroid set, one scan."""
-    aggs = [F.sum(nearest(F.col("x"), F.col("y"), cs)["d2"]).alias(f"c{i}") for i, cs in enumerate(centroid_sets)]
-    row = points.agg(*aggs).collect()[0]
-    return [float(row[f"c{i}"]) if row[f"c{i}"] is not None else 0.0 for i in range(len(centroid_sets))]
-
-
 def summarize_clusters(labelled: DataFrame, centroids: Centroids) -> DataFrame:
     """Per cluster: size, centroid, bounding box, SSE and farthest squared distance."""
     spark = labelled.sparkSession

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkanalytics.functions.points import parse_point
+from sparkanalytics.functions.points import with_point
 
 
 def save_history(history: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -40,5 +40,6 @@ def read_labelled_points(spark: SparkSession, path: str) -> DataFrame:
     """Read ``cluster<TAB>x,y`` lines back as ``(cluster int, x double, y double)``."""
     raw = spark.read.text(path)
     parts = F.split(F.col("value"), "\t", 2)
-    x, y = parse_point(F.try_element_at(parts, F.lit(2)))
-    return raw.select(F.try_element_at(parts, F.lit(1)).cast("int").alias("cluster"), x.alias("x"), y.alias("y"))
+    split = raw.select(F.try_element_at(parts, F.lit(1)).cast("int").alias("cluster"),
+                       F.try_element_at(parts, F.lit(2)).alias("point"))
+    return with_point(split, "point").select("cluster", "x", "y")

@@ -21,7 +21,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 def unique_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per ``key``, for tables whose rows with equal keys are exact copies.
 
-    Planned as a hash aggregate on the key, partial before the shuffle, so repeated
-    copies inside a partition are folded before any data moves.
+    Because copies agree in every column, a plain ``distinct`` gives one row per key.
+    It is planned as a hash aggregate (no sort), partial before the shuffle, so copies
+    inside a partition are folded before any data moves.
     """
-    return df.dropDuplicates(list(key))
+    missing = [k for k in key if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} are not selected")
+    return df.distinct()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkanalytics.functions.points import nearest, parse_point
+from sparkanalytics.functions.points import nearest, with_point
 from sparkanalytics.streaming.batch_table import BatchTable, once_per_batch, run_to_end, use_rocksdb_state
 
 KEY = ["source_file", "line_no"]
@@ -26,8 +26,7 @@ MODEL_SCHEMA = T.StructType([T.StructField("cluster", T.IntegerType()), T.Struct
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    x, y = parse_point(F.col("line"))
-    return lines.dropDuplicates(KEY).select(*KEY, "line", x.alias("x"), y.alias("y"))
+    return with_point(lines.dropDuplicates(KEY).select(*KEY, "line"))
 
 
 def _start(df: DataFrame, checkpoint: str, process, available_now: bool):
