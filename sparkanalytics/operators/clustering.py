@@ -106,6 +106,8 @@ class Run:
 # Compiling literal centroids into generated code costs about a second per pass; below
 # this many point-centroid distances per pass, searching an array literal is cheaper.
 INLINE_MIN_WORK = 20_000_000
+# Point sets below this size are spread round-robin over all cores before the passes.
+SPREAD_BELOW_POINTS = 10_000_000
 
 
 def _one_pass(points: DataFrame, active: list[tuple[int, Run]], inline: bool) -> dict:
@@ -146,6 +148,14 @@ def fit_runs(points: DataFrame, runs: Sequence[Run]) -> list[Run]:
     xy = points.select("x", "y").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_points = xy.count()
+        cores = points.sparkSession.sparkContext.defaultParallelism
+        if n_points < SPREAD_BELOW_POINTS and cores > 1:
+            # a small input may sit in a few partitions; every pass scans it again, so
+            # spread it over all cores once (large inputs already have many partitions)
+            spread = xy.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+            spread.count()
+            xy.unpersist()
+            xy = spread
         for run in runs:
             run.centroids = [(float(x), float(y)) for x, y in run.seeds]
             run.previous, run.history, run.cost, run.passes, run.done = None, [], [], -1, run.k == 0
