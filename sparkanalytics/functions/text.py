@@ -39,6 +39,19 @@ def clean_text(text: Column, lowercase: bool = True) -> Column:
     return F.regexp_replace(text, CLEAN_DELETE_PATTERN, "")
 
 
+def normalize(text: Column, lowercase: bool = True, strip_digits: bool = True,
+              strip_punct: bool = True) -> Column:
+    """The cleaning steps one by one: lower-case, delete ASCII digits, delete Unicode
+    punctuation (category P). ``clean_text`` applies the last two together."""
+    if lowercase:
+        text = F.lower(text)
+    if strip_digits:
+        text = F.regexp_replace(text, r"[0-9]+", "")
+    if strip_punct:
+        text = F.regexp_replace(text, r"\p{P}+", "")
+    return text
+
+
 def is_blank(text: Column) -> Column:
     """True when ``text`` has no raw token."""
     return ~F.regexp_like(text, F.lit(TOKEN_PATTERN))

@@ -83,6 +83,17 @@ def cluster_members(assigned: DataFrame, order: Sequence[str], col: str = "line"
     return assigned.groupBy("cluster").agg(joined.alias("members"))
 
 
+def format_clusters(clusters: DataFrame) -> DataFrame:
+    """Report rows of one pass: key ``cx,cy``, value the member lines each ending in '#'."""
+    key = F.concat_ws(",", F.col("cx").cast("string"), F.col("cy").cast("string"))
+    return clusters.select(key.alias("key"), F.coalesce(F.col("members"), F.lit("")).alias("value"))
+
+
+def format_labels(labelled: DataFrame, col: str = "line") -> DataFrame:
+    """Report rows of the labels: key the cluster id, value the original line."""
+    return labelled.select(F.col("cluster").cast("string").alias("key"), F.col(col).alias("value"))
+
+
 @dataclass
 class Run:
     """One k-means request: seeds (cluster id = position) and update passes after pass 0."""
