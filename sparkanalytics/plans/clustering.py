@@ -343,3 +343,20 @@ def kmeans_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         last = [h for h in r.history if h[0] == r.passes]
         rows.append((r.name, r.k, cost, sum(1 for h in last if h[4] == 0)))
     return spark.createDataFrame(rows, "run_name string, k int, final_cost double, n_empty int")
+
+
+def kmeans_fit_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid point labelled by each requested run's final centroids.
+
+    One scan labels the points for all runs at once: ``(run_name, source_file, line_no,
+    cluster)``, one row per run and point.
+    """
+    points = valid_points(spark, data_dir)
+    runs = K.fit_runs(points, requested_runs(spark, data_dir))
+    if not runs:
+        return spark.createDataFrame([], "run_name string, source_file string, line_no bigint, cluster int")
+    labels = points.select(*KEY, F.explode(F.array(*[
+        F.struct(F.lit(r.name).alias("run_name"),
+                 K.nearest(F.col("x"), F.col("y"), K.final_centroids(r))["cluster"].alias("cluster"))
+        for r in runs])).alias("l"))
+    return labels.select("l.run_name", *KEY, "l.cluster")

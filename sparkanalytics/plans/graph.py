@@ -7,7 +7,8 @@ taken distinct, so repeated lines and friends count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from sparkanalytics.operators import graph as G
 from sparkanalytics.session import new_work_dir
@@ -199,3 +200,24 @@ def friend_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_friend_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs with similar friend sets (estimated Jaccard >= 0.5) from MinHash signatures."""
     return G.similar_pairs(edges_of(spark, data_dir))
+
+
+TOP_COMMON_FRIEND_PAIRS_SQL = "WITH " + _PAIRS_CTE + r""",
+counts AS (SELECT person_a, person_b, count(*)::BIGINT AS n FROM pairs GROUP BY person_a, person_b),
+ranked AS (SELECT (row_number() OVER (ORDER BY n DESC, person_a, person_b))::INTEGER AS rank,
+                  person_a, person_b, n FROM counts)
+SELECT rank, person_a, person_b, n FROM ranked WHERE rank <= 100
+"""
+
+
+def common_friends_top_pairs(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The k pairs of people with the most common friends (ties by the pair), ranked.
+
+    The cut is a per-partition top-k merged on one task, so the full pair table is
+    never sorted.
+    """
+    counts = G.common_friend_counts(edges_of(spark, data_dir))
+    order = [F.desc("n"), F.asc("person_a"), F.asc("person_b")]
+    top = counts.orderBy(*order).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.select("rank", "person_a", "person_b", "n")

@@ -303,3 +303,28 @@ def student_table_job(spark: SparkSession, data_dir: str, out: str | None = None
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     catalog.save_snapshot(C.cells_to_table(applied, FAMILIES), f"{db}.students_next", buckets)
     return C.scan_cells(spark.table(f"{db}.students_next"), FAMILIES)
+
+
+CHANGE_LOG_DAILY_SQL = """
+WITH ch AS (SELECT DISTINCT seq, op, row_key, family, qualifier, value, written_at FROM cell_changes),
+r AS (SELECT CAST(written_at AS DATE) AS day, op,
+             coalesce((op = 'put' AND family IN ('description', 'courses', 'home', 'contact')
+                       AND qualifier IS NOT NULL AND value IS NOT NULL) OR op = 'delete', false) AS ok
+      FROM ch)
+SELECT day, count(*) FILTER (WHERE ok AND op = 'put')::BIGINT AS n_puts,
+       count(*) FILTER (WHERE ok AND op = 'delete')::BIGINT AS n_deletes,
+       count(*)::BIGINT AS n_changes, count(*) FILTER (WHERE NOT ok)::BIGINT AS n_invalid
+FROM r GROUP BY day
+"""
+
+
+def change_log_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of ``written_at``: distinct changes, valid puts and deletes, invalid ones."""
+    classified = C.classify_changes(changes(spark, data_dir), FAMILIES)
+    utc_day = F.to_date(F.to_utc_timestamp(F.col("written_at"), F.current_timezone()))
+    ok = F.col("reason").isNull()
+    return classified.groupBy(utc_day.alias("day")).agg(
+        F.count(F.when(ok & (F.col("op") == "put"), 1)).alias("n_puts"),
+        F.count(F.when(ok & (F.col("op") == "delete"), 1)).alias("n_deletes"),
+        F.count(F.lit(1)).alias("n_changes"),
+        F.count(F.when(~ok, 1)).alias("n_invalid"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -36,8 +37,10 @@ def _norm(v):
         return ("list", tuple(_norm(x) for x in v))
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
-    if hasattr(v, "isoformat") and not isinstance(v, str):
+    if isinstance(v, datetime.datetime):
         return ("ts", v.replace(tzinfo=None).isoformat())
+    if isinstance(v, datetime.date):
+        return ("date", v.isoformat())
     if isinstance(v, bool):
         return ("bool", v)
     if isinstance(v, int):

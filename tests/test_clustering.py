@@ -85,3 +85,17 @@ def test_point_parsing_rules(spark):
     assert got[".5,5."] == (0.5, 5.0)
     bad = [s for s in lines if got[s] == (None, None)]
     assert bad == ["1,2,3", "12;40", "", ",9", "3,", "NaN,1", "4,Infinity", "1e400,2", "0x10,4", "١٢,7", "abc,5"]
+
+
+def test_fit_labels_match_final_centroids(spark, sf0001):
+    from sparkanalytics.plans import clustering as P
+    labels = P.kmeans_fit_labels(spark, sf0001)
+    runs = K.fit_runs(P.valid_points(spark, sf0001), P.requested_runs(spark, sf0001))
+    points = P.valid_points(spark, sf0001).collect()
+    for run in runs:
+        cents = np.asarray(K.final_centroids(run))
+        got = {(r["source_file"], r["line_no"]): r["cluster"] for r in labels.where(F.col("run_name") == run.name).collect()}
+        assert len(got) == len(points)
+        for p in points:
+            d2 = ((cents - np.array([p["x"], p["y"]])) ** 2).sum(axis=1)
+            assert got[(p["source_file"], p["line_no"])] == int(np.flatnonzero(d2 == d2.min())[0])

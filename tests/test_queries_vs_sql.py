@@ -38,6 +38,7 @@ CASES = [
     (G.degree_stats, G.DEGREE_STATS_SQL),
     (G.friend_fanout, G.FRIEND_FANOUT_SQL),
     (G.friend_jaccard, G.FRIEND_JACCARD_SQL),
+    (G.common_friends_top_pairs, G.TOP_COMMON_FRIEND_PAIRS_SQL),
     (K.point_parse, K.POINT_PARSE_SQL),
     (K.point_quarantine, K.POINT_QUARANTINE_SQL),
     (K.kmeans_run_seeds, K.KMEANS_RUN_SEEDS_SQL),
@@ -63,6 +64,7 @@ CASES = [
     (TB.row_change_activity, TB.ROW_CHANGE_ACTIVITY_SQL),
     (TB.table_add_family, TB.TABLE_ADD_FAMILY_SQL),
     (TB.student_table_job, TB.TABLE_APPLY_CHANGES_SQL),
+    (TB.change_log_daily, TB.CHANGE_LOG_DAILY_SQL),
 ]
 
 
