@@ -86,9 +86,18 @@ def rejection_reason(families: Sequence[str]) -> Column:
             .when(is_put & F.col("value").isNull(), F.lit("missing_value")))
 
 
+CHANGE_COLUMNS = ["seq", "op", "row_key", "family", "qualifier", "value", "written_at"]
+
+
 def classify_changes(changes: DataFrame, families: Sequence[str]) -> DataFrame:
-    """Each change once (copies share a seq) with ``reason`` (NULL when valid)."""
-    return changes.dropDuplicates(["seq"]).withColumn("reason", rejection_reason(families))
+    """Each change once, with ``reason`` (NULL when valid).
+
+    Redelivered copies repeat the whole change, so a ``distinct`` over the change
+    columns keeps one of each: a hash aggregate, and the same exchange for every
+    branch that reads the changes, so Spark shuffles them once.
+    """
+    cols = [c for c in CHANGE_COLUMNS if c in changes.columns]
+    return changes.select(*cols).distinct().withColumn("reason", rejection_reason(families))
 
 
 def valid_changes(changes: DataFrame, families: Sequence[str]) -> DataFrame:
