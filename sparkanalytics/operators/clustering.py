@@ -253,3 +253,24 @@ def summarize_clusters(labelled: DataFrame, centroids: Centroids) -> DataFrame:
     out = F.broadcast(ids).join(stats, "cluster", "left")
     return out.select("cluster", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "cx", "cy",
                       "min_x", "max_x", "min_y", "max_y", "sse", "max_d2")
+
+
+def kmeans_fit(points: DataFrame, seeds: Sequence[tuple[float, float]] = DEFAULT_SEEDS,
+               iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
+    """Lloyd's k-means from ``seeds`` (k = number of seeds) over ``points (x, y, …)``.
+
+    Returns the history ``(iteration, cluster, cx, cy, n)``: k rows for each of the
+    passes 0..iterations.
+    """
+    run = fit_runs(points, [Run("fit", list(seeds), iterations)])[0]
+    return history_frame(points.sparkSession, [run])
+
+
+def kmeans_label(points: DataFrame, history: DataFrame) -> DataFrame:
+    """Label the points with the nearest centroid of the last pass of ``history``.
+
+    The k centroid rows are read on the driver and applied as a projection.
+    """
+    last = history.agg(F.max("iteration")).collect()[0][0]
+    rows = history.where(F.col("iteration") == last).orderBy("cluster").collect()
+    return assign(points, [(r["cx"], r["cy"]) for r in rows]).drop("d2")

@@ -30,6 +30,11 @@ def clean_tokens(df: DataFrame, col: str = "line", lowercase: bool = True,
     return words.where(F.length("word") >= min_len) if min_len > 0 else words
 
 
+def drop_short(words: DataFrame, min_len: int = MIN_WORD_LENGTH, col: str = "word") -> DataFrame:
+    """Keep tokens of at least ``min_len`` code points."""
+    return words.where(F.length(col) >= min_len)
+
+
 def distinct_stop_words(stop: DataFrame, col: str = "word") -> DataFrame:
     """The stop list as a set of literal entries (no trimming, folding or escaping)."""
     return stop.select(F.col(col).alias("word")).where(F.col("word").isNotNull()).distinct()
@@ -61,16 +66,26 @@ def count_words(words: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def by_frequency(counts: DataFrame) -> DataFrame:
+    """Total order by count, descending, then by word in code-point order (a range
+    shuffle and sort over many tasks; use ``top_k`` when only the head is wanted)."""
+    return counts.orderBy(F.desc("n"), F.asc("word"))
+
+
+def rank_words(top: DataFrame) -> DataFrame:
+    """Number rows from 1 by count, descending (ties by word); equal counts get
+    different ranks. Meant for a bounded input such as the output of a limit."""
+    w = Window.orderBy(F.desc("n"), F.asc("word"))
+    return top.withColumn("rank", F.row_number().over(w).cast("int")).select("rank", "word", "n")
+
+
 def top_k(counts: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` rows with the highest ``n``, ties by ``word`` ascending, ranked 1..k.
 
     The limit is planned as a per-partition top-k merged on one task
     (``TakeOrderedAndProject``), so the row_number window only sees k rows.
     """
-    order = [F.desc("n"), F.asc("word")]
-    top = counts.orderBy(*order).limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return ranked.select("rank", "word", "n")
+    return rank_words(by_frequency(counts).limit(k))
 
 
 def top_k_per_group(counts: DataFrame, group: str, k: int = 10) -> DataFrame:

@@ -9,6 +9,7 @@ FAMILIES = ["Description", "Courses", "Home"]
 
 
 def students(spark):
+    # made-up students, scores and provinces for the test
     rows = [
         ("1", {"Name": "Li Lei", "Height": "176"}, {"Chinese": "80", "Math": "90", "Physics": "95"}, {"Province": "Zhejiang"}),
         ("2", {"Name": "Han Meimei", "Height": "183"}, {"Chinese": "88", "Math": "77", "Physics": "66"}, {"Province": "Beijing"}),

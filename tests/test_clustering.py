@@ -99,3 +99,11 @@ def test_fit_labels_match_final_centroids(spark, sf0001):
         for p in points:
             d2 = ((cents - np.array([p["x"], p["y"]])) ** 2).sum(axis=1)
             assert got[(p["source_file"], p["line_no"])] == int(np.flatnonzero(d2 == d2.min())[0])
+
+
+def test_fit_and_label_entry_points(spark):
+    pts = points_df(spark, [(0, 0), (2, 0), (5, 0), (8, 0), (10, 0)])
+    hist = K.kmeans_fit(pts, [(0.0, 0.0), (10.0, 0.0), (99.0, 99.0)], 2)
+    assert hist.count() == 9
+    labels = {r["id"]: r["cluster"] for r in K.kmeans_label(pts, hist).collect()}
+    assert labels == {"p0": 0, "p1": 0, "p2": 0, "p3": 1, "p4": 1}

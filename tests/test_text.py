@@ -73,3 +73,11 @@ def test_heavy_hitters_bounds(spark):
     total = len(words)
     assert "hot" in got and abs(got["hot"] - 400) <= 0.01 * total
     assert all(w in ("hot", "warm") for w in got)
+
+
+def test_drop_short_and_frequency_order(spark):
+    words = spark.createDataFrame([("ab",), ("abc",), ("日本語",), ("😀😀",)], "word string")
+    assert sorted(r["word"] for r in T.drop_short(words).collect()) == ["abc", "日本語"]
+    counts = spark.createDataFrame([("b", 1), ("a", 1), ("c", 3)], "word string, n long")
+    assert [r["word"] for r in T.by_frequency(counts).collect()] == ["c", "a", "b"]
+    assert [tuple(r) for r in T.rank_words(counts).collect()] == [(1, "c", 3), (2, "a", 1), (3, "b", 1)]
