@@ -9,19 +9,21 @@ and a cell (i, j) joins only members of different blocks (i < j) or of its one b
 (i = j), so each pair appears in exactly one cell. The join key is (group, i, j), so
 the cells of one hot group spread over many tasks, each with about 2 * block_size
 members. Small groups keep a single cell and cost one ordinary join.
+
+The split threshold is the block size itself, so no task ever receives more than a
+bounded number of pairs, however large the data grows.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_SIZE = 2048
-# The table of split groups is broadcast. Its size is bounded: with n rows and a
-# split threshold t >= n / MAX_SPLIT_GROUPS, at most MAX_SPLIT_GROUPS groups exceed t.
-MAX_SPLIT_GROUPS = 100_000
+# The table of split groups (one row per group above block_size) is broadcast only when
+# it is counted at or below this many rows; a larger table is joined with a shuffle, in
+# which adaptive execution splits the partitions of very large groups.
+MAX_BROADCAST_SPLIT_GROUPS = 100_000
 
 
 def pairs_sharing_group(df: DataFrame, group: str, member: str, out_a: str = "member_a",
@@ -29,18 +31,21 @@ def pairs_sharing_group(df: DataFrame, group: str, member: str, out_a: str = "me
     """``(group, out_a, out_b)`` for every group and pair of its members, out_a < out_b.
 
     ``df`` must hold distinct ``(group, member)`` rows. Members are compared with the
-    column type's order (code-point order for strings). One count of ``df`` sizes the
-    split threshold.
+    column type's order (code-point order for strings). Every join task handles at most
+    about (2 * block_size)^2 / 2 pairs, whatever the size of the largest group. One
+    count of the split groups decides how they are joined back.
     """
     rows = df.select(F.col(group).alias("g"), F.col(member).alias("m"))
-    n_rows = rows.count()
-    threshold = max(block_size, math.ceil(n_rows / MAX_SPLIT_GROUPS))
     split = (rows.groupBy("g").agg(F.count(F.lit(1)).alias("d"))
-             .where(F.col("d") > threshold)
+             .where(F.col("d") > block_size)
              .select("g", F.ceil(F.col("d") / F.lit(block_size)).cast("int").alias("s")))
-    tagged = (rows.join(F.broadcast(split), "g", "left")
-              .withColumn("s", F.coalesce(F.col("s"), F.lit(1)))
-              .withColumn("blk", F.pmod(F.xxhash64(F.col("m")), F.col("s")).cast("int")))
+    n_split = split.count()
+    if n_split == 0:
+        tagged = rows.select("g", "m", F.lit(1).alias("s"))
+    else:
+        side = F.broadcast(split) if n_split <= MAX_BROADCAST_SPLIT_GROUPS else split
+        tagged = rows.join(side, "g", "left").withColumn("s", F.coalesce(F.col("s"), F.lit(1)))
+    tagged = tagged.withColumn("blk", F.pmod(F.xxhash64(F.col("m")), F.col("s")).cast("int"))
     cells = (tagged.withColumn("j", F.explode(F.sequence(F.lit(0), F.col("s") - 1)))
              .select("g", "m", "blk", F.least("blk", "j").alias("ci"), F.greatest("blk", "j").alias("cj")))
     a, b = cells.alias("a"), cells.alias("b")

@@ -89,3 +89,13 @@ def test_similar_pairs_find_identical_sets(spark):
     edges = G.to_edges(lines_df(spark, ["a, 1 2 3 4", "b, 1 2 3 4", "c, 7 8 9", "d, 1 9"]))
     got = {(r["person_a"], r["person_b"]) for r in G.similar_pairs(edges).collect()}
     assert ("a", "b") in got and ("a", "c") not in got
+
+
+def test_split_groups_joined_without_broadcast(spark, monkeypatch):
+    from sparkanalytics.operators import pairs
+    monkeypatch.setattr(pairs, "MAX_BROADCAST_SPLIT_GROUPS", 0)
+    rows = [("hot", f"p{i:03d}") for i in range(120)] + [("warm", f"q{i:02d}") for i in range(40)] + [("g", "a"), ("g", "b")]
+    df = spark.createDataFrame(rows, "g string, m string")
+    result = pairs.pairs_sharing_group(df, "g", "m", block_size=8)
+    got = [tuple(r) for r in result.collect()]
+    assert len(got) == len(set(got)) and set(got) == brute_pairs(rows)
