@@ -8,6 +8,7 @@ their own batch folder, so the current counts are the latest value per word.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,11 +47,53 @@ def start_top_words(lines: DataFrame, stop: DataFrame | None, checkpoint: str, o
     return _start_counts(words, checkpoint, out, available_now)
 
 
+BASE_SCHEMA = T.StructType(COUNT_SCHEMA.fields + [T.StructField("through", T.LongType())])
+
+
+def _latest_base(spark: SparkSession, out: str) -> tuple[int | None, DataFrame | None]:
+    try:
+        bases = spark.read.schema(BASE_SCHEMA).parquet(f"{out}_base")
+    except AnalysisException:
+        return None, None
+    through = bases.agg(F.max("through")).collect()[0][0]
+    if through is None:
+        return None, None
+    return int(through), bases.where(F.col("through") == through).drop("through")
+
+
 def current_counts(spark: SparkSession, out: str) -> DataFrame:
-    """``(word, n)``: the latest count written for every word."""
+    """``(word, n)``: the latest count written for every word.
+
+    Reads the newest compacted base (if any) and only the batches after it.
+    """
+    through, base = _latest_base(spark, out)
     rows = BatchTable(out, COUNT_SCHEMA).read(spark)
-    latest = rows.groupBy("word").agg(F.max_by("n", "batch_id").alias("n"))
-    return latest
+    if base is not None:
+        rows = rows.where(F.col("batch_id") > through).unionByName(base.withColumn("batch_id", F.lit(through)))
+    return rows.groupBy("word").agg(F.max_by("n", "batch_id").alias("n"))
+
+
+def compact_counts(spark: SparkSession, out: str) -> int | None:
+    """Fold the count batches into a new base so readers skip the folded batches.
+
+    Safe while the stream runs: batches run one after another, so when batch N has
+    started writing, batches up to N - 1 are complete (a replay rewrites them with the
+    same rows). Returns the last folded batch, or None when there is nothing to fold.
+    """
+    table = BatchTable(out, COUNT_SCHEMA)
+    newest = table.read(spark).agg(F.max("batch_id")).collect()[0][0]
+    if newest is None or newest < 1:
+        return None
+    through = int(newest) - 1
+    done, base = _latest_base(spark, out)
+    if done is not None and done >= through:
+        return done
+    rows = table.read(spark).where(F.col("batch_id") <= through)
+    if base is not None:
+        rows = rows.where(F.col("batch_id") > done).unionByName(base.withColumn("batch_id", F.lit(done)))
+    folded = rows.groupBy("word").agg(F.max_by("n", "batch_id").alias("n"))
+    folded.write.mode("overwrite").parquet(f"{out}_base/through={through}")
+    return through
 
 
 def current_top_words(spark: SparkSession, out: str, k: int = 100) -> DataFrame:

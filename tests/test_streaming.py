@@ -59,3 +59,19 @@ def test_changes_out_of_order_and_redelivered(spark, tmp_path):
     expected = C.apply_changes(snap, C.valid_changes(spark.createDataFrame(first + second, schema), ["a"]))
     assert got == [tuple(r) for r in expected.collect()] == [("1", "a", "k", "v5")]
     assert [r["reason"] for r in STB.current_quarantine(spark, out).collect()] == ["bad_op"]
+
+
+def test_compacted_counts_equal_uncompacted(spark, tmp_path):
+    src, ck, out = tmp_path / "src", str(tmp_path / "ck"), str(tmp_path / "out")
+    for i in range(4):
+        arrive(spark, [("f", i, f"w{i} common common")], LINE_SCHEMA, src)
+    before = {r["word"]: r["n"] for r in ST.run_word_count(stream(spark, src, LINE_SCHEMA), ck, out).collect()}
+    through = ST.compact_counts(spark, out)
+    assert through is not None and through >= 1
+    assert ST.compact_counts(spark, out) == through
+    assert {r["word"]: r["n"] for r in ST.current_counts(spark, out).collect()} == before
+    arrive(spark, [("g", 1, "common w9")], LINE_SCHEMA, src)
+    after = {r["word"]: r["n"] for r in ST.run_word_count(stream(spark, src, LINE_SCHEMA), ck, out).collect()}
+    assert after == {**before, "common": before["common"] + 1, "w9": 1}
+    ST.compact_counts(spark, out)
+    assert {r["word"]: r["n"] for r in ST.current_counts(spark, out).collect()} == after
