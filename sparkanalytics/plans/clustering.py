@@ -271,12 +271,15 @@ def kmeans_history_roundtrip(spark: SparkSession, data_dir: str, path: str | Non
     return models.read_history(spark, path).select("iteration", "cluster", "cx", "cy", "n")
 
 
-def resume_fit(points: DataFrame, history_path: str, seeds_k: int, iterations: int) -> DataFrame:
+def resume_fit(points: DataFrame, history_path: str, seeds_k: int, iterations: int,
+               labels_path: str | None = None) -> DataFrame:
     """Continue a stopped run from the last complete saved pass up to ``iterations``.
 
     Reads the saved passes, finds the last one with all ``seeds_k`` clusters, computes
     only the missing passes and writes each of them as its own model folder. Saved
-    passes are left untouched. Returns the whole saved history.
+    passes are left untouched. With ``labels_path`` the points (with their ``line``)
+    are then labelled against the last pass and written as ``cluster<TAB>line``.
+    Returns the whole saved history.
     """
     spark = points.sparkSession
     saved = models.read_history(spark, history_path)
@@ -293,7 +296,11 @@ def resume_fit(points: DataFrame, history_path: str, seeds_k: int, iterations: i
         hist = K.history_frame(spark, [run])
         for i in range(p + 1, iterations + 1):
             models.save_pass(hist, history_path, i)
-    return models.read_history(spark, history_path).select("iteration", "cluster", "cx", "cy", "n")
+    history = models.read_history(spark, history_path).select("iteration", "cluster", "cx", "cy", "n")
+    if labels_path is not None:
+        final = history.where(F.col("iteration") == iterations).orderBy("cluster").collect()
+        models.write_labels(K.assign(points, [(r["cx"], r["cy"]) for r in final]), labels_path, "overwrite")
+    return history
 
 
 # --- requested runs ------------------------------------------------------------------
@@ -302,9 +309,9 @@ def kmeans_fit_job(spark: SparkSession, data_dir: str, out: str | None = None,
                    mode: str = "errorifexists") -> DataFrame:
     """Fit every requested run for its passes; write histories and final labels per run.
 
-    All runs share one scan of the points per pass. Histories go to
-    ``history/run_name=…/iteration=…`` and labels to ``labels/run_name=…``;
-    with ``mode='overwrite'`` only the runs written again are replaced.
+    All runs share one scan of the points per pass. Histories (every pass, with an
+    integer cluster id) go to ``history/run_name=…`` and labels to ``labels/run_name=…``;
+    with ``mode='overwrite'`` the whole output of each run written again is replaced.
     """
     out = out or new_work_dir(spark, "kmeans_fit")
     rows = point_rows(spark, data_dir)
@@ -313,7 +320,7 @@ def kmeans_fit_job(spark: SparkSession, data_dir: str, out: str | None = None,
     runs = K.fit_runs(points, requested_runs(spark, data_dir))
     hist = K.history_frame(spark, runs, with_run=True)
     hist.write.mode(mode).option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("run_name", "iteration").parquet(f"{out}/history")
+        .partitionBy("run_name").parquet(f"{out}/history")
     if runs:
         labels = points.select("line", F.explode(F.array(*[
             F.struct(F.lit(r.name).alias("run_name"),

@@ -107,3 +107,27 @@ def test_fit_and_label_entry_points(spark):
     assert hist.count() == 9
     labels = {r["id"]: r["cluster"] for r in K.kmeans_label(pts, hist).collect()}
     assert labels == {"p0": 0, "p1": 0, "p2": 0, "p3": 1, "p4": 1}
+
+
+def test_fit_job_rerun_replaces_a_run(spark, sf0001, tmp_path):
+    from sparkanalytics.plans import clustering as P
+    out = str(tmp_path / "fit")
+    first = sorted(map(tuple, P.kmeans_fit_job(spark, sf0001, out=out).collect()))
+    again = P.kmeans_fit_job(spark, sf0001, out=out, mode="overwrite")
+    assert first == sorted(map(tuple, again.collect()))
+    import pytest
+    with pytest.raises(Exception):
+        P.kmeans_fit_job(spark, sf0001, out=out)
+
+
+def test_resume_writes_missing_passes_and_labels(spark, sf0001, tmp_path):
+    from sparkanalytics.plans import clustering as P
+    from sparkanalytics.sources import models
+    points = P.valid_points(spark, sf0001)
+    stopped = K.fit_runs(points, [K.Run("d", list(K.DEFAULT_SEEDS), 5)])
+    path = str(tmp_path / "hist")
+    models.save_history(K.history_frame(spark, stopped), path)
+    hist = P.resume_fit(points, path, 3, 20, labels_path=str(tmp_path / "labels"))
+    full = K.fit_runs(points, [K.Run("d", list(K.DEFAULT_SEEDS), 20)])[0]
+    assert sorted(map(tuple, hist.collect())) == sorted(full.history)
+    assert spark.read.text(str(tmp_path / "labels")).count() == points.count()
