@@ -108,6 +108,7 @@ class Run:
     previous: Centroids | None = None
     passes: int = -1
     done: bool = False
+    last_sizes: list[int] | None = None
 
     @property
     def k(self) -> int:
@@ -130,22 +131,30 @@ def _one_pass(points: DataFrame, active: list[tuple[int, Run]], inline: bool) ->
     proj, per_run = [], []
     for idx, run in active:
         proj.append(nearest(F.col("x"), F.col("y"), run.centroids, inline).alias(f"b{idx}"))
-        changed = F.lit(0)
-        if run.until_converged and run.previous is not None:
-            proj.append(nearest(F.col("x"), F.col("y"), run.previous, inline).alias(f"p{idx}"))
-            changed = F.when(F.col(f"b{idx}.cluster") != F.col(f"p{idx}.cluster"), 1).otherwise(0)
         per_run.append(F.struct(F.lit(idx).alias("run"), F.col(f"b{idx}.cluster").alias("cluster"),
-                                F.col(f"b{idx}.d2").alias("d2"), changed.alias("changed")))
+                                F.col(f"b{idx}.d2").alias("d2")))
     searched = points.select("x", "y", *proj)
     rows = searched.select("x", "y", F.explode(F.array(*per_run)).alias("a")).groupBy("a.run", "a.cluster").agg(
         F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum("a.d2").alias("sse"), F.sum("a.changed").alias("changed")).collect()
+        F.sum("a.d2").alias("sse")).collect()
     stats: dict = {}
     for r in rows:
         stats.setdefault(r["run"], {})[r["cluster"]] = r
     return stats
 
 
+def _count_changes(points: DataFrame, runs: list[tuple[int, Run]], inline: bool) -> dict:
+    """Per run, the points whose nearest centroid differs between ``previous`` and
+    ``centroids`` (the centroids of the last two passes), in one scan."""
+    aggs = []
+    for idx, run in runs:
+        now = nearest(F.col("x"), F.col("y"), run.centroids, inline)["cluster"]
+        before = nearest(F.col("x"), F.col("y"), run.previous, inline)["cluster"]
+        aggs.append(F.count(F.when(now != before, 1)).alias(f"c{idx}"))
+    row = points.agg(*aggs).collect()[0]
+    return {idx: int(row[f"c{idx}"]) for idx, _ in runs}
+
+
 def fit_runs(points: DataFrame, runs: Sequence[Run]) -> list[Run]:
     """Fit every run; fills ``history`` (iteration, cluster, cx, cy, n) and ``cost``.
 
@@ -170,29 +179,40 @@ def fit_runs(points: DataFrame, runs: Sequence[Run]) -> list[Run]:
         for run in runs:
             run.centroids = [(float(x), float(y)) for x, y in run.seeds]
             run.previous, run.history, run.cost, run.passes, run.done = None, [], [], -1, run.k == 0
+            run.last_sizes = None
         p = 0
         while True:
             active = [(i, r) for i, r in enumerate(runs) if not r.done]
             if not active:
                 break
-            work = n_points * sum(r.k * (2 if r.until_converged else 1) for _, r in active)
-            stats = _one_pass(xy, active, inline=work >= INLINE_MIN_WORK)
+            inline = n_points * sum(r.k for _, r in active) >= INLINE_MIN_WORK
+            stats = _one_pass(xy, active, inline)
+            # A run whose cluster sizes changed has moved points; only when every size
+            # repeats does one more scan count the points that changed cluster.
+            verify = [(i, r) for i, r in active if r.until_converged and p >= 1
+                      and _sizes(r, stats.get(i, {})) == r.last_sizes]
+            changes = _count_changes(xy, verify, inline) if verify else {}
             for idx, run in active:
-                _advance(run, p, stats.get(idx, {}))
+                _advance(run, p, stats.get(idx, {}), changes.get(idx, -1))
             p += 1
     finally:
         xy.unpersist()
     return list(runs)
 
 
-def _advance(run: Run, p: int, got: dict) -> None:
+def _sizes(run: Run, got: dict) -> list[int]:
+    return [int(got[c]["n"]) if c in got else 0 for c in range(run.k)]
+
+
+def _advance(run: Run, p: int, got: dict, changed: int) -> None:
+    """Record pass p; ``changed`` is the count of moved points, or -1 when some moved."""
     new = []
     for c, (cx, cy) in enumerate(run.centroids):
         r = got.get(c)
         new.append((r["sx"] / r["n"], r["sy"] / r["n"]) if r is not None else (cx, cy))
-    sizes = [int(got[c]["n"]) if c in got else 0 for c in range(run.k)]
+    sizes = _sizes(run, got)
+    run.last_sizes = sizes
     cost = float(sum(r["sse"] for r in got.values()))
-    changed = sum(int(r["changed"]) for r in got.values())
 
     def record(i: int) -> None:
         for c, (cx, cy) in enumerate(new):
