@@ -131,3 +131,16 @@ def test_resume_writes_missing_passes_and_labels(spark, sf0001, tmp_path):
     full = K.fit_runs(points, [K.Run("d", list(K.DEFAULT_SEEDS), 20)])[0]
     assert sorted(map(tuple, hist.collect())) == sorted(full.history)
     assert spark.read.text(str(tmp_path / "labels")).count() == points.count()
+
+
+def test_compiled_and_array_searches_fit_the_same(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    pts = points_df(spark, [tuple(p) for p in rng.integers(0, 100, size=(500, 2))])
+    seeds = [(10.0, 10.0), (50.0, 50.0), (90.0, 20.0), (20.0, 90.0)]
+    array_runs = K.fit_runs(pts, [K.Run("a", seeds, 6), K.Run("b", seeds[:2], 0, until_converged=True)])
+    monkeypatch.setattr(K, "INLINE_MIN_WORK", 0)
+    compiled_runs = K.fit_runs(pts, [K.Run("a", seeds, 6), K.Run("b", seeds[:2], 0, until_converged=True)])
+    for x, y in zip(array_runs, compiled_runs):
+        assert x.passes == y.passes and len(x.history) == len(y.history)
+        for h1, h2 in zip(x.history, y.history):
+            assert h1[:2] == h2[:2] and h1[4] == h2[4] and np.allclose(h1[2:4], h2[2:4], rtol=1e-12)
