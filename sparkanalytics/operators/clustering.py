@@ -155,7 +155,7 @@ def _count_changes(points: DataFrame, runs: list[tuple[int, Run]], inline: bool)
     return {idx: int(row[f"c{idx}"]) for idx, _ in runs}
 
 
-def fit_runs(points: DataFrame, runs: Sequence[Run]) -> list[Run]:
+def fit_runs(points: DataFrame, runs: Sequence[Run], on_pass=None) -> list[Run]:
     """Fit every run; fills ``history`` (iteration, cluster, cx, cy, n) and ``cost``.
 
     ``cost[i]`` is the sum of least squared distances against the centroids pass i
@@ -164,6 +164,10 @@ def fit_runs(points: DataFrame, runs: Sequence[Run]) -> list[Run]:
 
     When a pass reproduces its input centroids exactly, every later pass would assign
     the same points again, so the remaining passes repeat it without another scan.
+
+    ``on_pass(run, rows)`` is called as soon as passes are known, with their
+    ``(iteration, cluster, cx, cy, n)`` rows (one pass, or all the passes repeated after
+    a fixed point), e.g. to save them so that a stopped job can be finished.
     """
     xy = points.select("x", "y").persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -193,7 +197,10 @@ def fit_runs(points: DataFrame, runs: Sequence[Run]) -> list[Run]:
                       and _sizes(r, stats.get(i, {})) == r.last_sizes]
             changes = _count_changes(xy, verify, inline) if verify else {}
             for idx, run in active:
+                known = len(run.history)
                 _advance(run, p, stats.get(idx, {}), changes.get(idx, -1))
+                if on_pass is not None:
+                    on_pass(run, run.history[known:])
             p += 1
     finally:
         xy.unpersist()

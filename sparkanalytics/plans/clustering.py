@@ -226,17 +226,22 @@ def kmeans_default_job(spark: SparkSession, data_dir: str, out: str | None = Non
                        mode: str = "errorifexists") -> DataFrame:
     """The default run: fixed seeds, 20 passes after pass 0, then labels for every point.
 
-    Writes ``quarantine`` (malformed lines), ``history`` (one model folder per pass) and
+    Writes ``quarantine`` (malformed lines), ``history`` (one model folder per pass,
+    saved as soon as the pass is known, so ``resume_fit`` can finish a stopped job) and
     ``labels`` (``cluster<TAB>line``) under ``out``; returns the saved history.
     """
     out = out or new_work_dir(spark, "kmeans_default")
     rows = point_rows(spark, data_dir)
     K.malformed_points(rows).select(*KEY, "line").write.mode(mode).parquet(f"{out}/quarantine")
     points = K.parse_points(rows)
-    run = fit_default(points)
-    models.save_history(K.history_frame(spark, [run]), f"{out}/history", mode)
+    history = f"{out}/history"
+
+    def save(run: K.Run, rows_of_passes: list) -> None:
+        models.save_passes(spark.createDataFrame(rows_of_passes, K.HISTORY_SCHEMA), history)
+
+    run = K.fit_runs(points, [K.Run("default", list(K.DEFAULT_SEEDS), K.DEFAULT_ITERATIONS)], on_pass=save)[0]
     models.write_labels(K.assign(points, K.final_centroids(run)), f"{out}/labels", mode)
-    return models.read_history(spark, f"{out}/history")
+    return models.read_history(spark, history)
 
 
 def kmeans_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,12 @@ def save_pass(history: DataFrame, path: str, iteration: int) -> None:
     rows.write.mode("overwrite").parquet(f"{path}/iteration={iteration}")
 
 
+def save_passes(passes: DataFrame, path: str) -> None:
+    """Write (or rewrite) the passes present in ``passes``, leaving other passes alone."""
+    passes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("iteration").parquet(path)
+
+
 def read_history(spark: SparkSession, path: str, iteration: int | None = None) -> DataFrame:
     """Read all passes, or one pass, of a saved history."""
     hist = spark.read.parquet(path)

@@ -144,3 +144,27 @@ def test_compiled_and_array_searches_fit_the_same(spark, monkeypatch):
         assert x.passes == y.passes and len(x.history) == len(y.history)
         for h1, h2 in zip(x.history, y.history):
             assert h1[:2] == h2[:2] and h1[4] == h2[4] and np.allclose(h1[2:4], h2[2:4], rtol=1e-12)
+
+
+def test_stopped_job_resumes_from_passes_saved_on_the_way(spark, sf0001, tmp_path):
+    from sparkanalytics.plans import clustering as P
+    from sparkanalytics.sources import models
+    points = P.valid_points(spark, sf0001)
+    path = str(tmp_path / "hist")
+
+    class Stop(Exception):
+        pass
+
+    def save_then_stop(run, rows):
+        models.save_passes(spark.createDataFrame(rows, K.HISTORY_SCHEMA), path)
+        if rows[-1][0] >= 1:
+            raise Stop()
+
+    try:
+        K.fit_runs(points, [K.Run("d", list(K.DEFAULT_SEEDS), 20)], on_pass=save_then_stop)
+    except Stop:
+        pass
+    assert {r["iteration"] for r in models.read_history(spark, path).collect()} == {0, 1}
+    hist = P.resume_fit(points, path, 3, 20)
+    full = K.fit_runs(points, [K.Run("d", list(K.DEFAULT_SEEDS), 20)])[0]
+    assert sorted(map(tuple, hist.collect())) == sorted(full.history)
