@@ -29,7 +29,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: keeps a source in which nearly all documents score the same from rejecting the others.
 FENCED = {
     "symbol_share": ("n_symbols / word_chars", 0.02),
-    "repeat_share": ("n_repeat_words / n_words", 0.05),
+    "repeat_share": ("n_repeat_words / n_words", 0.1),
     "word_length": ("word_chars / n_words", 1.0),
 }
 

@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkanalytics.llm import bpe, language_id, packing, quality_classifier, quality_rules, url_filter
+from sparkanalytics.llm import bpe, language_id, near_duplicates, packing, quality_classifier, quality_rules
+from sparkanalytics.llm import url_filter
 from sparkanalytics.llm.sampling import sample_groups
 
 #: Longest fitting rule wins; a rule is a host and the start of a path.
@@ -84,3 +85,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.learn_languages(documents.filter(_remainder(5) != 0))
     return language_id.identify_languages(documents, model).select(
         "doc_id", (_remainder(5) == 0).alias("held_out"), "lang_pred", "score", "spans")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the least id among its near-duplicates (itself if it has none)."""
+    return near_duplicates.near_duplicate_classes(_table(spark, data_dir, "documents")).select("doc_id", "class_id")
