@@ -54,6 +54,13 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return up[:n], down[:n]
 
 
+def byte_sums(codes: np.ndarray):
+    """A function that hashes the bytes between given starts and ends, whatever their place."""
+    up, down = _powers(len(codes))
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_BYTE_VALUES[codes] * up)])
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def shingle_sets(texts: list[str], words: int = WORDS) -> list[np.ndarray]:
     """Sorted distinct hashes of each text's runs of ``words`` words (ASCII white space)."""
     data = [t.encode("utf-8", "replace") for t in texts]
@@ -61,9 +68,7 @@ def shingle_sets(texts: list[str], words: int = WORDS) -> list[np.ndarray]:
     space = _SPACE[codes]
     starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
     ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
-    powers, back = _powers(len(codes))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_VALUES[codes] * powers)])
-    hashes = mix((sums[ends] - sums[starts]) * back[starts])
+    hashes = byte_sums(codes)(starts, ends)
     lengths = np.array([len(d) + 1 for d in data])
     bounds = np.searchsorted(starts, np.concatenate([[0], np.cumsum(lengths)]) + 1)
     runs = hashes[:max(0, len(hashes) - words + 1)].copy()

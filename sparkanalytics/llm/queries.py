@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkanalytics.llm import bpe, language_id, near_duplicates, packing, quality_classifier, quality_rules
-from sparkanalytics.llm import url_filter
+from sparkanalytics.llm import repeated_text, url_filter
 from sparkanalytics.llm.sampling import sample_groups
 
 #: Longest fitting rule wins; a rule is a host and the start of a path.
@@ -90,3 +90,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the least id among its near-duplicates (itself if it has none)."""
     return near_duplicates.near_duplicate_classes(_table(spark, data_dir, "documents")).select("doc_id", "class_id")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur twice."""
+    return repeated_text.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
