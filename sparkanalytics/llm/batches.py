@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 4 << 20
 
@@ -27,3 +28,9 @@ def text_slices(batches, column: str = "text", max_bytes: int = SLICE_BYTES) ->
             held += int(size)
         if first < batch.num_rows:
             yield batch.slice(first), [t or "" for t in texts.slice(first).to_pylist()]
+
+
+def other_columns(rows: DataFrame, *added: str) -> tuple[list[str], str]:
+    """The columns that stay when some are added or replaced, and their part of a schema."""
+    kept = [(name, kind) for name, kind in rows.dtypes if name not in added]
+    return [name for name, _ in kept], "".join(f"`{name}` {kind}, " for name, kind in kept)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkanalytics.llm.batches import text_slices
+from sparkanalytics.llm.batches import other_columns, text_slices
 from sparkanalytics.llm.sampling import sample_groups
 
 UNKNOWN = "und"
@@ -173,23 +173,25 @@ def learn_languages(labelled: DataFrame, documents_per_language: int = 4000,
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Predict the language of each document (``doc_id``, ``text``).
+    """Predict the language of each document by its ``text``.
 
-    Returns ``doc_id``, ``lang_pred``, ``score`` (0 to 1) and ``spans`` of one language each,
-    with character positions. Without learned languages every text is ``und``.
+    Adds ``lang_pred``, ``score`` (0 to 1) and ``spans`` of one language each, with character
+    positions; columns of these names are replaced. Without learned languages every text is
+    ``und``.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())]))
+    kept, schema = other_columns(documents, "lang_pred", "score", "spans")
 
     def identify(batches):
         learned = shared.value
         for rows, texts in text_slices(batches):
             found = learned.identify(texts) if learned.languages else [(UNKNOWN, 0.0, [])] * len(texts)
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array([f[0] for f in found]), pa.array([f[1] for f in found], pa.float64()),
+                [*(rows.column(c) for c in kept), pa.array([f[0] for f in found], pa.string()),
+                 pa.array([f[1] for f in found], pa.float64()),
                  pa.array([[dict(zip(("start", "end", "lang"), s)) for s in f[2]] for f in found], span)],
-                names=["doc_id", "lang_pred", "score", "spans"])
+                names=[*kept, "lang_pred", "score", "spans"])
 
-    kind = dict(documents.dtypes)["doc_id"]
-    return documents.select("doc_id", "text").mapInArrow(
-        identify, f"doc_id {kind}, lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>")
+    return documents.mapInArrow(
+        identify, schema + "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>")

@@ -254,3 +254,15 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     known = known.select("doc_id", "text_key", F.coalesce("component", "text_key").alias("class_key"))
     least = known.groupBy("class_key").agg(F.min("doc_id").alias("class_id"))
     return known.join(least, "class_key").select("doc_id", "class_id", "text_key", "class_key")
+
+
+def one_of_each_class(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """Keep one document of each class of near-duplicates, with all its columns.
+
+    The class's representative text stays, in the row with the least id.
+    """
+    classes = near_duplicate_classes(documents, similarity)
+    texts = classes.groupBy("class_key").agg(F.min(F.struct("doc_id", "text_key")).alias("least")).select("least.text_key")
+    place = F.row_number().over(Window.partitionBy("_text_key").orderBy("doc_id"))
+    rows = documents.withColumn("_text_key", text_key()).join(texts, F.col("_text_key") == F.col("text_key"), "left_semi")
+    return rows.withColumn("_place", place).filter("_place = 1").select(*documents.columns)

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sparkanalytics.llm.batches import text_slices
+from sparkanalytics.llm.batches import other_columns, text_slices
 
 WORD_SLOTS = 1 << 15
 BINS = 16
@@ -124,13 +124,13 @@ def learn_quality(labelled: DataFrame) -> FactorisationMachine:
 
 
 def score_quality(documents: DataFrame, machine: FactorisationMachine) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1; higher: better) of every whole text."""
+    """Add ``score`` (0 to 1; higher: better) of every whole ``text``, replacing such a column."""
     shared = documents.sparkSession.sparkContext.broadcast(machine)
+    kept, schema = other_columns(documents, "score")
 
     def score(batches):
         for rows, texts in text_slices(batches):
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(shared.value.score(texts), pa.float64())],
-                                             names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [*(rows.column(c) for c in kept), pa.array(shared.value.score(texts), pa.float64())], names=[*kept, "score"])
 
-    kind = dict(documents.dtypes)["doc_id"]
-    return documents.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
+    return documents.mapInArrow(score, schema + "score double")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkanalytics.llm import bpe, language_id, near_duplicates, packing, quality_classifier, quality_rules
-from sparkanalytics.llm import repeated_text, url_filter
+from sparkanalytics.llm import chat, hash_forest, repeated_text, url_filter
 from sparkanalytics.llm.sampling import sample_groups
 
 #: Longest fitting rule wins; a rule is a host and the start of a path.
@@ -75,7 +75,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents")
     labels = _table(spark, data_dir, "labels").filter(_remainder(3) != 1)
     machine = quality_classifier.learn_quality(quality_examples(documents, labels))
-    return quality_classifier.score_quality(documents, machine).select(
+    return quality_classifier.score_quality(documents.select("doc_id", "text"), machine).select(
         "doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -83,7 +83,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, learned from four fifths of them."""
     documents = _table(spark, data_dir, "documents")
     model = language_id.learn_languages(documents.filter(_remainder(5) != 0))
-    return language_id.identify_languages(documents, model).select(
+    return language_id.identify_languages(documents.select("doc_id", "text"), model).select(
         "doc_id", (_remainder(5) == 0).alias("held_out"), "lang_pred", "score", "spans")
 
 
@@ -96,3 +96,14 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur twice."""
     return repeated_text.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged conversation that no other one continues, rendered for training."""
+    return chat.render_conversations(_table(spark, data_dir, "conversations"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, by inner product."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return hash_forest.nearest_vectors(vectors, F.col("vec_id") % 20 == 0, neighbours=20)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkanalytics.llm.batches import text_slices
+from sparkanalytics.llm.batches import other_columns, text_slices
 from sparkanalytics.llm.near_duplicates import byte_sums, mix, text_key
 from sparkanalytics.llm.suffixes import common_prefixes, suffix_array
 from sparkanalytics.session import new_work_dir
@@ -224,7 +224,7 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     """
     repeats = find_repeats(documents, length).withColumnRenamed("key", "_key").withColumnRenamed("ranges", "_ranges")
     joined = documents.withColumn("_text_key", text_key()).join(repeats, F.col("_text_key") == F.col("_key"), "left")
-    names = documents.columns
+    names, schema = other_columns(documents, "kept", "n_bytes", "n_removed", "n_spans", "kept_sha256")
     joined = joined.select(*names, "_ranges")
 
     def remove(batches):
@@ -242,5 +242,4 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
                 [*(batch.column(c) for c in names), *(pa.array(c, t) for c, t in zip(columns, kinds))],
                 names=[*names, "kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    schema = ", ".join(f"`{n}` {t}" for n, t in documents.dtypes)
-    return joined.mapInArrow(remove, schema + ", kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return joined.mapInArrow(remove, schema + "kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
