@@ -8,11 +8,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def text_slices(batches, column: str = "text", max_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Cut record batches into runs of rows with a few megabytes of text each.
+    """Cut record batches into runs of rows with about a megabyte of text each.
 
     Yields each run with its texts as strings (null: empty), so that what a task holds at
     once depends on the slice, or on one longer text, not on the batch.

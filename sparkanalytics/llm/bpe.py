@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from sparkanalytics.llm.batches import text_slices
 
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 300_000
 #: Longer words go through the tree one at a time instead of many side by side.
 LONGEST_SHARED_WIDTH = 64
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"

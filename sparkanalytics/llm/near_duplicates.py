@@ -50,7 +50,7 @@ def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash's base and of its inverse, from tables that double in size."""
-    up, down = _power_table(max(1 << 23, 1 << (n - 1).bit_length()))
+    up, down = _power_table(max(1 << 21, 1 << (n - 1).bit_length()))
     return up[:n], down[:n]
 
 
