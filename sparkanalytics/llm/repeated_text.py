@@ -27,7 +27,7 @@ from sparkanalytics.llm.suffixes import common_prefixes, suffix_array
 from sparkanalytics.session import new_work_dir
 
 ANCHOR_BYTES = 32
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 19
 PLACE_BITS = np.uint64(28)
 STRETCHES = "array<struct<anchor: long, digest: long, start: int, windows: int>>"
 
@@ -176,10 +176,10 @@ def find_repeats(documents: DataFrame, length: int) -> DataFrame:
     wanted = chosen.groupBy("key").agg(F.collect_list(F.struct("anchor", "digest", "start", "windows")).alias("stretches"))
 
     def cut(batches):
-        for batch in batches:
+        for rows, texts in text_slices(batches):
             out = []
-            for text, parts_of in zip(batch.column("text"), batch.column("stretches").to_pylist()):
-                data = (text.as_py() or "").encode()
+            for text, parts_of in zip(texts, rows.column("stretches").to_pylist()):
+                data = text.encode()
                 out += [(p["anchor"], p["digest"], p["windows"], data[p["start"]:p["start"] + p["windows"] + length - 1])
                         for p in parts_of]
             yield pa.RecordBatch.from_arrays(
@@ -228,10 +228,10 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     joined = joined.select(*names, "_ranges")
 
     def remove(batches):
-        for batch in batches:
+        for rows, texts in text_slices(batches):
             out = []
-            for text, ranges in zip(batch.column("text"), batch.column("_ranges").to_pylist()):
-                data = (text.as_py() or "").encode()
+            for text, ranges in zip(texts, rows.column("_ranges").to_pylist()):
+                data = text.encode()
                 runs = removed_runs(ranges, length)
                 edges = [0, *(x for run in runs for x in run), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
@@ -239,7 +239,7 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
             columns = zip(*out) if out else [[]] * 5
             kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.string())
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in names), *(pa.array(c, t) for c, t in zip(columns, kinds))],
+                [*(rows.column(c) for c in names), *(pa.array(c, t) for c, t in zip(columns, kinds))],
                 names=[*names, "kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     return joined.mapInArrow(remove, schema + "kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string")

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 # Punctuation that may be cut off the end of a word before encoding it: none of it takes
 # part in a contraction or a special token.
 CLOSING = ".,;:!?*$%&#)"
-MAX_CACHED_WORDS = 300_000
+MAX_CACHED_WORDS = 200_000
 MAX_CACHED_CHARS = 64
 
 
