@@ -42,6 +42,21 @@ def _largest_first(widths: np.ndarray, left: np.ndarray, capacity: int) -> np.nd
     return pattern
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination. Threaded linear algebra can stall beside Spark's own threads."""
+    n = len(matrix)
+    work = np.hstack([matrix, np.eye(n)])
+    for k in range(n):
+        pivot = k + int(np.argmax(np.abs(work[k:, k])))
+        work[[k, pivot]] = work[[pivot, k]]
+        work[k] /= work[k, k]
+        factors = work[:, k].copy()
+        factors[k] = 0
+        used = np.flatnonzero(factors)
+        work[used] -= factors[used, None] * work[k]
+    return work[:, n:]
+
+
 def relaxed_patterns(widths: np.ndarray, counts: np.ndarray, capacity: int,
                      gap: float = 0.004, max_passes: int = 300) -> tuple[np.ndarray, np.ndarray]:
     """Patterns (rows) and fractional uses that hold exactly the counts in few bins.
@@ -64,7 +79,7 @@ def relaxed_patterns(widths: np.ndarray, counts: np.ndarray, capacity: int,
         patterns.append(np.eye(len(widths), dtype=np.int64)[i] * (capacity // widths[i]))
         uses.append(0.0)
     patterns, uses = np.array(patterns, dtype=float), np.array(uses)
-    inverse = np.linalg.inv(patterns.T)
+    inverse = _inverse(patterns.T)
     least = float(widths @ counts) / capacity
     for _ in range(max_passes):
         if uses.sum() <= least * (1 + gap):
@@ -73,7 +88,7 @@ def relaxed_patterns(widths: np.ndarray, counts: np.ndarray, capacity: int,
         column = best_pattern(prices, widths, capacity)
         if float(prices @ column) <= 1 + gap:
             break
-        step = inverse @ column
+        step = (inverse * column).sum(axis=1)
         ratio = np.where(step > 1e-9, uses / np.where(step > 1e-9, step, 1), np.inf)
         out = int(np.argmin(ratio))
         uses = np.maximum(uses - ratio[out] * step, 0)
