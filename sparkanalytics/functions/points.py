@@ -37,7 +37,7 @@ def with_point(df: DataFrame, col: str = "line") -> DataFrame:
                        trim_field(F.try_element_at(parts, F.lit(2))).alias("_fy"))
     staged = staged.select("*", F.col("_fx").try_cast("double").alias("_vx"),
                            F.col("_fy").try_cast("double").alias("_vy"))
-    number = F.lit("^" + NUMBER_PATTERN + "$")
+    number = F.lit("^" + NUMBER_PATTERN + r"\z")
     ok = ((F.col("_nf") == 2) & F.regexp_like("_fx", number) & F.regexp_like("_fy", number)
           & (F.abs("_vx") < F.lit(INF)) & (F.abs("_vy") < F.lit(INF)))
     return staged.select(*df.columns, F.when(ok, F.col("_vx")).alias("x"), F.when(ok, F.col("_vy")).alias("y"))

@@ -98,7 +98,7 @@ def friend_fanout(edges: DataFrame) -> DataFrame:
     """``(friend, listers, pairs)``: the share of the pair expansion each friend causes."""
     listers = edges.groupBy("friend").agg(F.count(F.lit(1)).alias("listers"))
     return listers.select("friend", "listers",
-                          (F.col("listers") * (F.col("listers") - 1) / 2).cast("bigint").alias("pairs"))
+                          F.expr("listers * (listers - 1) div 2").alias("pairs"))
 
 
 def jaccard(edges: DataFrame) -> DataFrame:

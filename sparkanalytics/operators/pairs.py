@@ -20,10 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_SIZE = 2048
-# The table of split groups (one row per group above block_size) is broadcast only when
-# it is counted at or below this many rows; a larger table is joined with a shuffle, in
-# which adaptive execution splits the partitions of very large groups.
-MAX_BROADCAST_SPLIT_GROUPS = 100_000
 
 
 def pairs_sharing_group(df: DataFrame, group: str, member: str, out_a: str = "member_a",
@@ -32,19 +28,13 @@ def pairs_sharing_group(df: DataFrame, group: str, member: str, out_a: str = "me
 
     ``df`` must hold distinct ``(group, member)`` rows. Members are compared with the
     column type's order (code-point order for strings). Every join task handles at most
-    about (2 * block_size)^2 / 2 pairs, whatever the size of the largest group. One
-    count of the split groups decides how they are joined back.
+    about (2 * block_size)^2 / 2 pairs, whatever the size of the largest group.
     """
     rows = df.select(F.col(group).alias("g"), F.col(member).alias("m"))
     split = (rows.groupBy("g").agg(F.count(F.lit(1)).alias("d"))
              .where(F.col("d") > block_size)
              .select("g", F.ceil(F.col("d") / F.lit(block_size)).cast("int").alias("s")))
-    n_split = split.count()
-    if n_split == 0:
-        tagged = rows.select("g", "m", F.lit(1).alias("s"))
-    else:
-        side = F.broadcast(split) if n_split <= MAX_BROADCAST_SPLIT_GROUPS else split
-        tagged = rows.join(side, "g", "left").withColumn("s", F.coalesce(F.col("s"), F.lit(1)))
+    tagged = rows.join(split, "g", "left").withColumn("s", F.coalesce(F.col("s"), F.lit(1)))
     tagged = tagged.withColumn("blk", F.pmod(F.xxhash64(F.col("m")), F.col("s")).cast("int"))
     cells = (tagged.withColumn("j", F.explode(F.sequence(F.lit(0), F.col("s") - 1)))
              .select("g", "m", "blk", F.least("blk", "j").alias("ci"), F.greatest("blk", "j").alias("cj")))

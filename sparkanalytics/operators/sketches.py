@@ -1,75 +1,24 @@
-"""Bounded-memory frequency summaries.
-
-Misra-Gries summaries are mergeable: each task summarises its own rows with at most
-``capacity`` counters, Spark shuffles and adds the summaries by item, and one more
-pruning step gives a summary of the whole input with the same error bound. Every
-estimate undercounts by at most ``N / (capacity + 1)``, where N is the number of rows.
-"""
+"""Bounded-memory frequency summaries from Spark's mergeable top-k sketch."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkanalytics.session import checkpoint_root
-
-
-def _prune(counts: pd.Series, capacity: int) -> pd.Series:
-    """Subtract the (capacity+1)-th largest counter from all and keep the positive ones."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def _summarise(col: str, capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch[col].dropna()
-            total += len(values)
-            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 2 * capacity:
-                counts = _prune(counts, capacity)
-        counts = _prune(counts, capacity)
-        yield pd.DataFrame({"item": counts.index.astype(object), "c": counts.values.astype("int64"),
-                            "total": 0})
-        yield pd.DataFrame({"item": [None], "c": [0], "total": [total]})
-    return run
-
-
-def misra_gries(df: DataFrame, col: str, capacity: int) -> tuple[DataFrame, DataFrame]:
-    """Merged summary ``(item, c)`` of column ``col`` and a one-row ``(total)`` frame."""
-    parts = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
-        _summarise(col, capacity), "item string, c long, total long")
-    merged = parts.groupBy("item").agg(F.sum("c").alias("c"), F.sum("total").alias("total"))
-    return merged.where(F.col("item").isNotNull()).select("item", "c"), \
-        merged.where(F.col("item").isNull()).select("total")
-
 
 def heavy_hitters(df: DataFrame, col: str, support: float, error: float) -> DataFrame:
     """Items of ``col`` with frequency at least ``support``; estimates within ``error``.
 
-    Output ``(<col>, est_n)``. No item below ``support - 2*error`` of all rows is
-    reported. The merged summary (bounded by tasks x capacity rows) is checkpointed to
-    the session's checkpoint folder; the driver only receives the total and the cut.
+    Output ``(<col>, est_n)``. No item below ``support - 2*error`` of all rows is reported.
+    One aggregate builds the sketch, partial before the shuffle.
     """
     if not 0 < 2 * error < support:
         raise ValueError("need 0 < 2 * error < support")
-    capacity = math.ceil(1 / error)
-    summary, total_df = misra_gries(df, col, capacity)
-    checkpoint_root(df.sparkSession)
-    summary = summary.checkpoint()
-    total = total_df.collect()[0]["total"] or 0
-    cut_rows = summary.orderBy(F.desc("c")).limit(capacity + 1).collect()
-    cut = cut_rows[-1]["c"] if len(cut_rows) > capacity else 0
-    threshold = (support - error) * total
-    result = (summary.select(F.col("item").alias(col), (F.col("c") - F.lit(cut)).alias("est_n"))
-              .where(F.col("est_n") >= F.lit(threshold)).where(F.col("est_n") > 0))
-    return result.select(col, F.col("est_n").cast("bigint").alias("est_n"))
+    most, tracked = math.ceil(1 / (support - 2 * error)), math.ceil(8 / error)
+    found = df.where(F.col(col).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{col}`, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (found.select(F.explode("top").alias("t"), "total")
+            .where(F.col("t.count") >= F.lit(support - error) * F.col("total"))
+            .select(F.col("t.item").alias(col), F.col("t.count").cast("bigint").alias("est_n")))

@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 from sparkanalytics.functions.text import MIN_WORD_LENGTH, clean_text, tokens
 
-# A stop list is broadcast to every task only after its size has been measured; a
-# larger list is joined with a shuffle instead.
-MAX_BROADCAST_STOP_WORDS = 1_000_000
-
 
 def tokenize(df: DataFrame, col: str = "line", out: str = "word",
              keep: tuple[str, ...] = ()) -> DataFrame:
@@ -40,24 +36,17 @@ def distinct_stop_words(stop: DataFrame, col: str = "word") -> DataFrame:
     return stop.select(F.col(col).alias("word")).where(F.col("word").isNotNull()).distinct()
 
 
-def _sized_for_broadcast(small: DataFrame, limit: int) -> DataFrame:
-    n = small.count()
-    return F.broadcast(small) if n <= limit else small
-
-
-def remove_stopwords(words: DataFrame, stop: DataFrame | None,
-                     broadcast_limit: int = MAX_BROADCAST_STOP_WORDS) -> DataFrame:
+def remove_stopwords(words: DataFrame, stop: DataFrame | None) -> DataFrame:
     """Anti-join: drop every token equal, whole and case-sensitively, to a stop entry."""
     if stop is None:
         return words
-    entries = _sized_for_broadcast(distinct_stop_words(stop), broadcast_limit)
+    entries = distinct_stop_words(stop)
     return words.join(entries, "word", "left_anti")
 
 
-def keep_stopwords(words: DataFrame, stop: DataFrame,
-                   broadcast_limit: int = MAX_BROADCAST_STOP_WORDS) -> DataFrame:
+def keep_stopwords(words: DataFrame, stop: DataFrame) -> DataFrame:
     """Semi-join: only the tokens equal to a stop entry."""
-    entries = _sized_for_broadcast(distinct_stop_words(stop), broadcast_limit)
+    entries = distinct_stop_words(stop)
     return words.join(entries, "word", "left_semi")
 
 

@@ -167,7 +167,7 @@ def parse_run_seeds(runs: DataFrame) -> DataFrame:
     value gives no rows.
     """
     vals = F.transform(F.split(F.col("seeds"), ","), lambda s: F.trim(s))
-    good = lambda v: F.regexp_like(v, F.lit("^" + NUMBER_PATTERN + "$")) & \
+    good = lambda v: F.regexp_like(v, F.lit("^" + NUMBER_PATTERN + r"\z")) & \
         (F.abs(v.try_cast("double")) < F.lit(INF))
     ok = (F.size(vals) % 2 == 0) & F.forall(vals, good)
     parsed = runs.select("run_name", "iterations", vals.alias("vals")).where(ok)
@@ -334,8 +334,11 @@ def kmeans_fit_job(spark: SparkSession, data_dir: str, out: str | None = None,
         labels.select("l.run_name", F.concat_ws("\t", F.col("l.cluster").cast("string"), "line").alias("value")) \
             .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("run_name") \
             .text(f"{out}/labels")
-    saved = spark.read.parquet(f"{out}/history")
-    return saved.select("run_name", F.col("iteration").cast("int"), "cluster", "cx", "cy", "n")
+    # run names are folder names: read as text, or "01" and "1" would become one number
+    saved = spark.read.schema(
+        "run_name string, iteration int, cluster int, cx double, cy double, n bigint").parquet(f"{out}/history")
+    return saved.where(F.col("run_name").isin([r.name for r in runs])).select(
+        "run_name", "iteration", "cluster", "cx", "cy", "n")
 
 
 def kmeans_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -291,10 +291,10 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 
 def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.002,
                      error: float = 0.0005) -> DataFrame:
-    """Heavy-hitter clean words with approximate counts from Misra-Gries summaries.
+    """Heavy-hitter clean words with approximate counts from a mergeable sketch.
 
     Every word with at least ``support`` of all clean words is reported with a count
-    within ``error`` of all clean words; each task keeps a bounded number of counters.
+    within ``error`` of all clean words.
     """
     words = T.remove_stopwords(T.clean_tokens(unique_lines(spark, data_dir)),
                                stop_words(spark, data_dir))

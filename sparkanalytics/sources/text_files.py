@@ -12,7 +12,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row ``(text)`` per line of the given files or folders (a UNION ALL of them)."""
     if isinstance(paths, str):
         paths = [paths]
-    return spark.read.text(list(paths))
+    return spark.read.text(list(paths)).withColumnRenamed("value", "text")
 
 
 def write_kv_text(df: DataFrame, key: str | Column, value: str | Column, path: str,
@@ -31,7 +31,7 @@ def write_kv_text(df: DataFrame, key: str | Column, value: str | Column, path: s
     lines = df.select(F.concat_ws("\t", key_col.cast("string"), value_col.cast("string")).alias("value"),
                       *(list(order_by) if order_by else []))
     if single_file:
-        lines = lines.coalesce(1)
+        lines = lines.repartition(1)  # keeps the work before it spread
         if order_by:
             lines = lines.sortWithinPartitions(*order_by)
     elif order_by:

@@ -43,7 +43,7 @@ def start_top_words(lines: DataFrame, stop: DataFrame | None, checkpoint: str, o
     unique = lines.dropDuplicates(["file_name", "line_no"])
     words = TX.clean_tokens(unique, lowercase=lowercase)
     if stop is not None:
-        words = words.join(F.broadcast(TX.distinct_stop_words(stop)), "word", "left_anti")
+        words = words.join(TX.distinct_stop_words(stop), "word", "left_anti")
     return _start_counts(words, checkpoint, out, available_now)
 
 

@@ -11,9 +11,9 @@ FAMILIES = ["Description", "Courses", "Home"]
 def students(spark):
     # made-up students, scores and provinces for the test
     rows = [
-        ("1", {"Name": "Li Lei", "Height": "176"}, {"Chinese": "80", "Math": "90", "Physics": "95"}, {"Province": "Zhejiang"}),
-        ("2", {"Name": "Han Meimei", "Height": "183"}, {"Chinese": "88", "Math": "77", "Physics": "66"}, {"Province": "Beijing"}),
-        ("3", {"Name": "Xiao Ming", "Height": "162"}, {"Chinese": "90", "Math": "90", "Physics": "90"}, {"Province": "Shanghai"}),
+        ("1", {"Name": "Odile Brandt", "Height": "158"}, {"Botany": "41", "Math": "73", "Physics": "58"}, {"Province": "Northvale"}),
+        ("2", {"Name": "Tomas Rey", "Height": "171"}, {"Botany": "67", "Math": "39", "Physics": "84"}, {"Province": "Eastmoor"}),
+        ("3", {"Name": "Ines Falk", "Height": "190"}, {"Botany": "52", "Math": "61", "Physics": "47"}, {"Province": "Westbrook"}),
     ]
     schema = "row_key string, Description map<string,string>, Courses map<string,string>, Home map<string,string>"
     return spark.createDataFrame(rows, schema)
@@ -32,13 +32,13 @@ def test_scan_get_put_and_family(spark):
     cells = C.scan_cells(table)
     assert cells.count() == 18
     homes = {r["row_key"]: r["value"] for r in C.get_family(table, table.select("row_key"), "Home").collect()}
-    assert homes == {"1": "Zhejiang", "2": "Beijing", "3": "Shanghai"}
+    assert homes == {"1": "Northvale", "2": "Eastmoor", "3": "Westbrook"}
     table = C.with_family(table, "Contact")
     assert C.with_family(table, "Contact").columns == table.columns
     fams = FAMILIES + ["Contact"]
     # made-up e-mail addresses for the test
-    batch = changes(spark, [(1, "put", "1", "Courses", "English", "95"), (2, "put", "2", "Courses", "English", "85"),
-                            (3, "put", "3", "Courses", "English", "98"), (4, "put", "1", "Contact", "Email", "a@x.test"),
+    batch = changes(spark, [(1, "put", "1", "Courses", "English", "34"), (2, "put", "2", "Courses", "English", "76"),
+                            (3, "put", "3", "Courses", "English", "55"), (4, "put", "1", "Contact", "Email", "a@x.test"),
                             (6, "put", "2", "Contact", "Email", "new@x.test"), (5, "put", "2", "Contact", "Email", "old@x.test")])
     out = cells_of(C.apply_changes(C.scan_cells(table), C.valid_changes(batch, fams)))
     assert len(out) == 23 and out[("2", "Contact", "Email")] == "new@x.test"
@@ -75,7 +75,7 @@ def test_table_round_trip_and_diff(spark):
     wide = C.cells_to_table(cells, FAMILIES + ["Contact"])
     assert cells_of(C.scan_cells(wide, FAMILIES + ["Contact"])) == cells_of(cells)
     assert wide.where("Contact IS NOT NULL").count() == 0
-    batch = C.valid_changes(changes(spark, [(1, "put", "1", "Home", "Province", "Zhejiang"),
+    batch = C.valid_changes(changes(spark, [(1, "put", "1", "Home", "Province", "Northvale"),
                                             (2, "put", "1", "Home", "City", ""), (3, "delete", "3", None, None, None)]), FAMILIES)
     diff = {(r["row_key"], r["qualifier"]): r["change"] for r in C.diff_cells(cells, C.apply_changes(cells, batch)).collect()}
     assert diff[("1", "City")] == "added" and ("1", "Province") not in diff

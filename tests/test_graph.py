@@ -91,9 +91,8 @@ def test_similar_pairs_find_identical_sets(spark):
     assert ("a", "b") in got and ("a", "c") not in got
 
 
-def test_split_groups_joined_without_broadcast(spark, monkeypatch):
+def test_split_groups_give_the_same_pairs(spark):
     from sparkanalytics.operators import pairs
-    monkeypatch.setattr(pairs, "MAX_BROADCAST_SPLIT_GROUPS", 0)
     rows = [("hot", f"p{i:03d}") for i in range(120)] + [("warm", f"q{i:02d}") for i in range(40)] + [("g", "a"), ("g", "b")]
     df = spark.createDataFrame(rows, "g string, m string")
     result = pairs.pairs_sharing_group(df, "g", "m", block_size=8)
