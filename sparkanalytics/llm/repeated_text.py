@@ -26,7 +26,8 @@ from sparkanalytics.llm.near_duplicates import byte_sums, mix, text_key
 from sparkanalytics.llm.suffixes import common_prefixes, suffix_array
 from sparkanalytics.session import new_work_dir
 
-ANCHOR_BYTES = 32
+#: An anchor is this part of a window: long ones seldom recur by chance, short ones are fewer.
+ANCHOR_PART = 3
 SHARD_BYTES = 1 << 19
 PLACE_BITS = np.uint64(28)
 STRETCHES = "array<struct<anchor: long, digest: long, start: int, windows: int>>"
@@ -50,10 +51,11 @@ def stretches(data: list[bytes], length: int) -> list[list[tuple[int, int, int,
     if len(joined) < length:
         return found
     digest = byte_sums(np.frombuffer(joined, dtype=np.uint8))
-    places = np.arange(len(joined) - ANCHOR_BYTES + 1)
-    anchors = digest(places, places + ANCHOR_BYTES)
+    anchor_bytes = -(-length // ANCHOR_PART)
+    places = np.arange(len(joined) - anchor_bytes + 1)
+    anchors = digest(places, places + anchor_bytes)
     ranked = (anchors >> PLACE_BITS << PLACE_BITS) | places.astype(np.uint64)
-    least = _least_in_windows(ranked, length - ANCHOR_BYTES + 1) & np.uint64((1 << int(PLACE_BITS)) - 1)
+    least = _least_in_windows(ranked, length - anchor_bytes + 1) & np.uint64((1 << int(PLACE_BITS)) - 1)
     sizes = np.array([len(d) for d in data])
     text_starts = np.cumsum(sizes) - sizes
     room = np.maximum(sizes - length + 1, 0)

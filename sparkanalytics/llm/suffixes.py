@@ -5,41 +5,49 @@ from __future__ import annotations
 import numpy as np
 
 
+PLACE_BITS = 21
+SYMBOL_BITS = 9
+
+
+def _packed(symbols: np.ndarray, count: int) -> np.ndarray:
+    """At each position and the end, ``count`` symbols as one number; 0 stands beyond the end."""
+    padded = np.concatenate([symbols.astype(np.int64) + 1, np.zeros(count, dtype=np.int64)])
+    key = np.zeros(len(symbols) + 1, dtype=np.int64)
+    for k in range(count):
+        key = (key << SYMBOL_BITS) | padded[k:k + len(key)]
+    return key
+
+
 def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """Start positions in the order of their suffixes' first ``depth`` symbols.
+    """Start positions in the order of their suffixes' first ``depth`` symbols, then of position.
 
     Larsson-Sadakane refinement: suffixes are grouped by their first symbols; then only
     groups of several are sorted again, by the group that the suffix twice as far on is in.
-    ``symbols`` are below 512; beyond the end counts as a symbol below all.
+    ``symbols`` are below 511, and fewer than two million; beyond the end counts as a symbol
+    below all. Sort keys carry the position in their last bits, so plain sorting suffices.
     """
-    n, packed = len(symbols), 7
+    n, known = len(symbols), 4
     if not n:
         return np.zeros(0, dtype=np.int64)
-    padded = np.concatenate([symbols.astype(np.int64), np.full(packed, -1)]) + 1
-    key = np.zeros(n, dtype=np.int64)
-    for k in range(packed):
-        key = (key << 9) | padded[k:k + n]
-    order = np.argsort(key, kind="stable")
-    heads = np.flatnonzero(np.concatenate([[True], key[order[1:]] != key[order[:-1]]]))
-    sizes = np.diff(heads, append=n)
-    group = np.empty(n + 1, dtype=np.int64)
-    group[order], group[n] = np.repeat(heads, sizes), -1
-    places = np.flatnonzero(np.repeat(sizes > 1, sizes))
-    known = packed
-    while known < depth and len(places):
-        members = order[places]
-        here = group[members]
-        further = group[np.minimum(members + known, n)]
-        sort = np.lexsort((further, here))
-        members, here, further = members[sort], here[sort], further[sort]
-        order[places] = members
-        new = np.concatenate([[True], (here[1:] != here[:-1]) | (further[1:] != further[:-1])])
-        first = np.flatnonzero(new)
-        sizes = np.diff(first, append=len(members))
-        group[members] = np.repeat(places[first], sizes)
+    if n >= 1 << PLACE_BITS:
+        raise ValueError(f"{n} symbols are too many for one suffix array")
+    place = np.int64((1 << PLACE_BITS) - 1)
+    key = np.sort((_packed(symbols, known)[:n] << PLACE_BITS) | np.arange(n))
+    order = key & place
+    group = np.zeros(n + known + depth, dtype=np.int64)  # groups count from 1; 0 lies beyond the end
+    places = np.arange(n)
+    while True:
+        prefix = key >> PLACE_BITS
+        first = np.flatnonzero(np.concatenate([[True], prefix[1:] != prefix[:-1]]))
+        sizes = np.diff(first, append=len(key))
+        group[order[places]] = np.repeat(places[first] + 1, sizes)
         places = places[np.repeat(sizes > 1, sizes)]
+        if known >= depth or not len(places):
+            return order
+        members = order[places]
+        key = np.sort((group[members] << 2 * PLACE_BITS) | (group[members + known] << PLACE_BITS) | members)
+        order[places] = key & place
         known *= 2
-    return order
 
 
 def common_prefixes(symbols: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
@@ -58,13 +66,15 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray, limit: int) -> np.nd
     fresh = np.flatnonzero(~goes_on)
     shared = np.zeros(n, dtype=np.int64)
     left = fresh[before[fresh] >= 0]
-    ended = np.concatenate([symbols.astype(np.int64), [-1]])
+    at_once = 7
+    words = _packed(symbols, at_once)
     while len(left):
         far = shared[left]
-        x, y = np.minimum(left + far, n), np.minimum(before[left] + far, n)
-        same = (ended[x] == ended[y]) & (x < n) & (y < n) & (far < limit)
-        left = left[same]
-        shared[left] += 1
+        differ = words[np.minimum(left + far, n)] ^ words[np.minimum(before[left] + far, n)]
+        equal = sum((differ < 1 << SYMBOL_BITS * k).astype(np.int64) for k in range(at_once))
+        shared[left] = np.minimum(far + equal, limit)
+        left = left[(equal == at_once) & (far + equal < limit)]
+    ended = np.concatenate([symbols.astype(np.int64), [-1]])
     start = np.maximum.accumulate(np.where(goes_on, 0, np.arange(n)))
     cut = shared[start] >= limit  # compared no further: the rest of the chain is at least this long
     lengths = np.where(cut & goes_on, limit, shared[start] - np.where(goes_on, np.arange(n) - start, 0))
