@@ -50,22 +50,15 @@ def squared_distance(x: Column, y: Column, cx: float, cy: float) -> Column:
     return dx * dx + dy * dy
 
 
-def nearest(x: Column, y: Column, centroids: Sequence[tuple[float, float]], inline: bool = True) -> Column:
+def nearest(x: Column, y: Column, centroids: Sequence[tuple[float, float]]) -> Column:
     """Struct ``(d2, cluster)`` of the nearest centroid; a tie goes to the lowest id.
 
     Structs compare field by field, so the least ``(d2, cluster)`` is the nearest
-    centroid with the lowest id among equals. With ``inline`` the centroids are scalar
-    literals compiled into the generated code: the fastest per row, but new centroids
-    mean new code to compile. Otherwise they form one array literal, which generated
-    code receives by reference, and a higher-order function searches it: no compile
-    per pass, more work per row. Neither needs a join.
+    centroid with the lowest id among equals. The centroids form one array literal, which
+    generated code receives by reference: no join, and no new code to compile per pass.
     """
     if not centroids:
         raise ValueError("at least one centroid is needed")
-    if inline:
-        cands = [F.struct(squared_distance(x, y, cx, cy).alias("d2"), F.lit(i).alias("cluster"))
-                 for i, (cx, cy) in enumerate(centroids)]
-        return cands[0] if len(cands) == 1 else F.least(*cands)
     table = F.array(*[F.struct(F.lit(float(cx)).alias("cx"), F.lit(float(cy)).alias("cy"), F.lit(i).alias("id"))
                       for i, (cx, cy) in enumerate(centroids)])
     return F.array_min(F.transform(table, lambda c: F.struct(

@@ -164,7 +164,13 @@ def compact_changes(valid: DataFrame) -> DataFrame:
 
 
 def cells_to_table(cells: DataFrame, families: Sequence[str]) -> DataFrame:
-    """Rebuild the wide table: one row per key, one map per family (NULL if no cell)."""
+    """Rebuild the wide table: one row per key, one map per family (NULL if no cell).
+
+    A cell of a family that is not listed fails the job rather than being lost.
+    """
+    unknown = F.concat(F.lit("cell of an unlisted family: "), F.coalesce("family", F.lit("null")))
+    cells = cells.withColumn("family", F.when(F.col("family").isin(*families), F.col("family"))
+                             .otherwise(F.raise_error(unknown)))
     aggs = []
     for f in families:
         entries = F.collect_list(F.when(F.col("family") == f, F.struct("qualifier", "value")))

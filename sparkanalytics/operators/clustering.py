@@ -72,21 +72,18 @@ def step(assigned: DataFrame, centroids: Sequence[tuple[float, float]]) -> DataF
                          F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
-def cluster_members(assigned: DataFrame, order: Sequence[str], col: str = "line") -> DataFrame:
-    """``(cluster, members)``: each member line followed by '#', in ``order``.
-
-    One string per cluster, so its size grows with the cluster: a report for bounded
-    inputs, not a step of the fitting loop.
-    """
-    entries = F.collect_list(F.struct(*[F.col(c) for c in order], F.col(col).alias("_line")))
-    joined = F.array_join(F.transform(F.array_sort(entries), lambda s: F.concat(s["_line"], F.lit("#"))), "")
-    return assigned.groupBy("cluster").agg(joined.alias("members"))
+def cluster_members(assigned: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The assigned points with their cluster's ``cx``, ``cy`` and ``n``: one row per member,
+    and one without a member for an empty cluster. ``clusters`` has k rows."""
+    stats = clusters.select("cluster", "cx", "cy", "n")
+    members = assigned.join(F.broadcast(stats), "cluster")
+    return members.unionByName(stats.where("n = 0"), allowMissingColumns=True)
 
 
-def format_clusters(clusters: DataFrame) -> DataFrame:
-    """Report rows of one pass: key ``cx,cy``, value the member lines each ending in '#'."""
+def format_clusters(members: DataFrame, col: str = "line") -> DataFrame:
+    """Report rows of one pass: key ``cx,cy``, value a member's line and '#' (empty: no member)."""
     key = F.concat_ws(",", F.col("cx").cast("string"), F.col("cy").cast("string"))
-    return clusters.select(key.alias("key"), F.coalesce(F.col("members"), F.lit("")).alias("value"))
+    return members.select(key.alias("key"), F.coalesce(F.concat(F.col(col), F.lit("#")), F.lit("")).alias("value"))
 
 
 def format_labels(labelled: DataFrame, col: str = "line") -> DataFrame:
@@ -115,14 +112,7 @@ class Run:
         return len(self.seeds)
 
 
-# Compiling literal centroids into generated code costs about a second per pass; below
-# this many point-centroid distances per pass, searching an array literal is cheaper.
-INLINE_MIN_WORK = 20_000_000
-# Point sets below this size are spread round-robin over all cores before the passes.
-SPREAD_BELOW_POINTS = 10_000_000
-
-
-def _one_pass(points: DataFrame, active: list[tuple[int, Run]], inline: bool) -> dict:
+def _one_pass(points: DataFrame, active: list[tuple[int, Run]]) -> dict:
     """Scan the points once for every active run; returns per-run cluster stats.
 
     The nearest-centroid structs are projected once, then exploded to one row per
@@ -130,7 +120,7 @@ def _one_pass(points: DataFrame, active: list[tuple[int, Run]], inline: bool) ->
     """
     proj, per_run = [], []
     for idx, run in active:
-        proj.append(nearest(F.col("x"), F.col("y"), run.centroids, inline).alias(f"b{idx}"))
+        proj.append(nearest(F.col("x"), F.col("y"), run.centroids).alias(f"b{idx}"))
         per_run.append(F.struct(F.lit(idx).alias("run"), F.col(f"b{idx}.cluster").alias("cluster"),
                                 F.col(f"b{idx}.d2").alias("d2")))
     searched = points.select("x", "y", *proj)
@@ -143,13 +133,13 @@ def _one_pass(points: DataFrame, active: list[tuple[int, Run]], inline: bool) ->
     return stats
 
 
-def _count_changes(points: DataFrame, runs: list[tuple[int, Run]], inline: bool) -> dict:
+def _count_changes(points: DataFrame, runs: list[tuple[int, Run]]) -> dict:
     """Per run, the points whose nearest centroid differs between ``previous`` and
     ``centroids`` (the centroids of the last two passes), in one scan."""
     aggs = []
     for idx, run in runs:
-        now = nearest(F.col("x"), F.col("y"), run.centroids, inline)["cluster"]
-        before = nearest(F.col("x"), F.col("y"), run.previous, inline)["cluster"]
+        now = nearest(F.col("x"), F.col("y"), run.centroids)["cluster"]
+        before = nearest(F.col("x"), F.col("y"), run.previous)["cluster"]
         aggs.append(F.count(F.when(now != before, 1)).alias(f"c{idx}"))
     row = points.agg(*aggs).collect()[0]
     return {idx: int(row[f"c{idx}"]) for idx, _ in runs}
@@ -165,21 +155,16 @@ def fit_runs(points: DataFrame, runs: Sequence[Run], on_pass=None) -> list[Run]:
     When a pass reproduces its input centroids exactly, every later pass would assign
     the same points again, so the remaining passes repeat it without another scan.
 
+    The coordinates are spread over the session's shuffle partitions once, so that every
+    pass uses all cores however few files they came from.
+
     ``on_pass(run, rows)`` is called as soon as passes are known, with their
     ``(iteration, cluster, cx, cy, n)`` rows (one pass, or all the passes repeated after
     a fixed point), e.g. to save them so that a stopped job can be finished.
     """
-    xy = points.select("x", "y").persist(StorageLevel.MEMORY_AND_DISK)
+    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    xy = points.select("x", "y").repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n_points = xy.count()
-        cores = points.sparkSession.sparkContext.defaultParallelism
-        if n_points < SPREAD_BELOW_POINTS and cores > 1:
-            # a small input may sit in a few partitions; every pass scans it again, so
-            # spread it over all cores once (large inputs already have many partitions)
-            spread = xy.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
-            spread.count()
-            xy.unpersist()
-            xy = spread
         for run in runs:
             run.centroids = [(float(x), float(y)) for x, y in run.seeds]
             run.previous, run.history, run.cost, run.passes, run.done = None, [], [], -1, run.k == 0
@@ -189,13 +174,12 @@ def fit_runs(points: DataFrame, runs: Sequence[Run], on_pass=None) -> list[Run]:
             active = [(i, r) for i, r in enumerate(runs) if not r.done]
             if not active:
                 break
-            inline = n_points * sum(r.k for _, r in active) >= INLINE_MIN_WORK
-            stats = _one_pass(xy, active, inline)
+            stats = _one_pass(xy, active)
             # A run whose cluster sizes changed has moved points; only when every size
             # repeats does one more scan count the points that changed cluster.
             verify = [(i, r) for i, r in active if r.until_converged and p >= 1
                       and _sizes(r, stats.get(i, {})) == r.last_sizes]
-            changes = _count_changes(xy, verify, inline) if verify else {}
+            changes = _count_changes(xy, verify) if verify else {}
             for idx, run in active:
                 known = len(run.history)
                 _advance(run, p, stats.get(idx, {}), changes.get(idx, -1))
@@ -245,7 +229,7 @@ def _advance(run: Run, p: int, got: dict, changed: int) -> None:
 
 def total_cost(points: DataFrame, centroid_sets: Sequence[Centroids]) -> list[float]:
     """Sum of least squared distances of all points to each centroid set, one scan."""
-    searched = points.select(*[nearest(F.col("x"), F.col("y"), cs, inline=False)["d2"].alias(f"c{i}")
+    searched = points.select(*[nearest(F.col("x"), F.col("y"), cs)["d2"].alias(f"c{i}")
                                for i, cs in enumerate(centroid_sets)])
     row = searched.agg(*[F.sum(f"c{i}").alias(f"c{i}") for i in range(len(centroid_sets))]).collect()[0]
     return [float(row[f"c{i}"]) if row[f"c{i}"] is not None else 0.0 for i in range(len(centroid_sets))]

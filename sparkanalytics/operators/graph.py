@@ -68,8 +68,9 @@ def format_common_friends(common: DataFrame) -> DataFrame:
 def recommend(edges: DataFrame, k: int = 10) -> DataFrame:
     """``(person, rank, candidate, n_common)``: top-k people sharing friends, not yet listed."""
     counts = common_friend_counts(edges)
-    both = counts.select(F.col("person_a").alias("person"), F.col("person_b").alias("candidate"), "n") \
-        .unionByName(counts.select(F.col("person_b").alias("person"), F.col("person_a").alias("candidate"), "n"))
+    directions = F.array(F.struct(F.col("person_a").alias("person"), F.col("person_b").alias("candidate")),
+                         F.struct(F.col("person_b").alias("person"), F.col("person_a").alias("candidate")))
+    both = counts.select(F.explode(directions).alias("d"), "n").select("d.*", "n")
     listed = edges.select(F.col("person"), F.col("friend").alias("candidate"))
     fresh = both.join(listed, ["person", "candidate"], "left_anti")
     w = Window.partitionBy("person").orderBy(F.desc("n"), F.asc("candidate"))
@@ -103,14 +104,13 @@ def friend_fanout(edges: DataFrame) -> DataFrame:
 
 def jaccard(edges: DataFrame) -> DataFrame:
     """``(person_a, person_b, n_common, n_union, jaccard)`` for pairs with a common friend."""
-    counts = common_friend_counts(edges)
     out = edges.groupBy("person").agg(F.count(F.lit(1)).alias("deg"))
-    da = out.select(F.col("person").alias("person_a"), F.col("deg").alias("da"))
-    db = out.select(F.col("person").alias("person_b"), F.col("deg").alias("db"))
-    joined = counts.join(da, "person_a").join(db, "person_b")
-    n_union = F.col("da") + F.col("db") - F.col("n")
-    return joined.select("person_a", "person_b", F.col("n").alias("n_common"),
-                         n_union.cast("bigint").alias("n_union"),
+    # each person carries their degree through the pair expansion; ids still decide the order
+    sized = edges.join(out, "person").select("friend", F.struct("person", "deg").alias("member"))
+    counts = pairs_sharing_group(sized, "friend", "member", "a", "b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    n_union = F.col("a.deg") + F.col("b.deg") - F.col("n")
+    return counts.select(F.col("a.person").alias("person_a"), F.col("b.person").alias("person_b"),
+                         F.col("n").alias("n_common"), n_union.cast("bigint").alias("n_union"),
                          (F.col("n") / n_union).cast("double").alias("jaccard"))
 
 
@@ -127,22 +127,20 @@ def similar_pairs(edges: DataFrame, bands: int = 16, rows_per_band: int = 2,
     """Pairs with similar friend sets, from MinHash signatures and LSH banding.
 
     People whose signatures agree on a whole band share a bucket; bucket pairs are
-    candidates, and the share of agreeing signature positions estimates the Jaccard
-    similarity. Output ``(person_a, person_b, est_jaccard)`` for estimates of at least
-    ``min_similarity``. Work is proportional to bucket pairs, not to the common-friend
+    candidates, whose friend sets are then compared exactly. Output ``(person_a, person_b,
+    jaccard)`` for similarities of at least ``min_similarity``; a pair at 0.5 is a candidate
+    with a probability of 0.99. Work is proportional to bucket pairs, not to the common-friend
     expansion of popular friends.
     """
-    k = bands * rows_per_band
-    sigs = minhash_signatures(edges, k)
+    sigs = minhash_signatures(edges, bands * rows_per_band)
     buckets = sigs.select("person", F.explode(F.array(*[
         F.xxhash64(F.lit(b), F.slice("sig", b * rows_per_band + 1, rows_per_band)) for b in range(bands)
     ])).alias("bucket")).distinct()
     candidates = pairs_sharing_group(buckets, "bucket", "person", "person_a", "person_b") \
         .select("person_a", "person_b").distinct()
-    sa = sigs.select(F.col("person").alias("person_a"), F.col("sig").alias("sa"))
-    sb = sigs.select(F.col("person").alias("person_b"), F.col("sig").alias("sb"))
-    agree = F.aggregate(F.zip_with("sa", "sb", lambda x, y: F.when(x == y, 1).otherwise(0)),
-                        F.lit(0), lambda acc, v: acc + v)
-    scored = candidates.join(sa, "person_a").join(sb, "person_b") \
-        .select("person_a", "person_b", (agree / F.lit(k)).cast("double").alias("est_jaccard"))
-    return scored.where(F.col("est_jaccard") >= min_similarity)
+    friends = edges.groupBy("person").agg(F.collect_list("friend").alias("friends"))
+    of = lambda side: friends.select(F.col("person").alias(f"person_{side}"), F.col("friends").alias(side))
+    common = F.size(F.array_intersect("a", "b"))
+    scored = candidates.join(of("a"), "person_a").join(of("b"), "person_b").select(
+        "person_a", "person_b", (common / (F.size("a") + F.size("b") - common)).alias("jaccard"))
+    return scored.where(F.col("jaccard") >= min_similarity)

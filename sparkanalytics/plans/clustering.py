@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkanalytics.functions.points import INF, NUMBER_PATTERN
+from sparkanalytics.functions.points import INF, NUMBER_PATTERN, with_point
 from sparkanalytics.operators import clustering as K
 from sparkanalytics.session import new_work_dir
 from sparkanalytics.sources import models
@@ -118,10 +118,8 @@ KMEANS_STEP_SQL = kmeans_chain_sql(_DEFAULT, 0) + \
     "SELECT cluster::INTEGER AS cluster, cx, cy, n FROM c0"
 
 KMEANS_MEMBERS_SQL = kmeans_chain_sql(_DEFAULT, 0) + r"""
-SELECT c.cluster::INTEGER AS cluster, c.cx, c.cy, c.n,
-       coalesce(string_agg(a.line || '#', '' ORDER BY a.source_file, a.line_no), '') AS members
+SELECT c.cluster::INTEGER AS cluster, c.cx, c.cy, c.n, a.source_file, a.line_no, a.line || '#' AS member
 FROM c0 c LEFT JOIN a0 a ON a.cluster = c.cluster
-GROUP BY c.cluster, c.cx, c.cy, c.n
 """
 
 DEFAULT_KMEANS_HISTORY_SQL = kmeans_chain_sql(_DEFAULT, _ITERS) + _history_select(_ITERS)
@@ -208,12 +206,11 @@ def kmeans_step(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After one pass from the default seeds: centroids, sizes and member lines."""
+    """After one pass from the default seeds: every member line, followed by '#', beside its
+    cluster's centroid and size. A large cluster's members stay spread over many rows and tasks."""
     assigned = K.assign(valid_points(spark, data_dir), K.DEFAULT_SEEDS)
-    stepped = K.step(assigned, K.DEFAULT_SEEDS)
-    members = K.cluster_members(assigned, KEY)
-    return stepped.join(members, "cluster", "left").select(
-        "cluster", "cx", "cy", "n", F.coalesce("members", F.lit("")).alias("members"))
+    members = K.cluster_members(assigned, K.step(assigned, K.DEFAULT_SEEDS))
+    return members.select("cluster", "cx", "cy", "n", *KEY, F.concat("line", F.lit("#")).alias("member"))
 
 
 # --- the default run ---------------------------------------------------------------------
@@ -231,24 +228,40 @@ def kmeans_default_job(spark: SparkSession, data_dir: str, out: str | None = Non
     ``labels`` (``cluster<TAB>line``) under ``out``; returns the saved history.
     """
     out = out or new_work_dir(spark, "kmeans_default")
-    rows = point_rows(spark, data_dir)
-    K.malformed_points(rows).select(*KEY, "line").write.mode(mode).parquet(f"{out}/quarantine")
-    points = K.parse_points(rows)
     history = f"{out}/history"
+    # an earlier run's passes must not be taken for this run's if it is stopped
+    models.start_history(spark, history, mode)
 
     def save(run: K.Run, rows_of_passes: list) -> None:
         models.save_passes(spark.createDataFrame(rows_of_passes, K.HISTORY_SCHEMA), history)
 
-    run = K.fit_runs(points, [K.Run("default", list(K.DEFAULT_SEEDS), K.DEFAULT_ITERATIONS)], on_pass=save)[0]
-    models.write_labels(K.assign(points, K.final_centroids(run)), f"{out}/labels", mode)
+    parsed = with_point(point_rows(spark, data_dir)).persist()
+    try:
+        parsed.where("x is null").select(*KEY, "line").write.mode(mode).parquet(f"{out}/quarantine")
+        points = parsed.where("x is not null")
+        run = K.fit_runs(points, [K.Run("default", list(K.DEFAULT_SEEDS), K.DEFAULT_ITERATIONS)], on_pass=save)[0]
+        models.write_labels(K.assign(points, K.final_centroids(run)), f"{out}/labels", mode)
+    finally:
+        parsed.unpersist()
     return models.read_history(spark, history)
 
 
-def kmeans_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid point labelled with its nearest final centroid of the default run."""
-    points = valid_points(spark, data_dir)
-    final = K.final_centroids(fit_default(points))
-    return K.assign(points, final).select(*KEY, "x", "y", "line", "cluster")
+def kmeans_labels(spark: SparkSession, data_dir: str, out: str | None = None,
+                  mode: str = "errorifexists") -> DataFrame:
+    """Every valid point labelled with its nearest final centroid of the default run.
+
+    The labels are also written to ``out`` as ``cluster<TAB>line`` text lines.
+    """
+    stored = new_work_dir(spark, "labelled_points")
+    points = valid_points(spark, data_dir).persist()
+    try:
+        final = K.final_centroids(fit_default(points))
+        K.assign(points, final).select(*KEY, "x", "y", "line", "cluster").write.parquet(stored)
+    finally:
+        points.unpersist()
+    labelled = spark.read.parquet(stored)
+    models.write_labels(labelled, out or new_work_dir(spark, "kmeans_labels"), mode)
+    return labelled
 
 
 def kmeans_cost_per_pass(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,7 +294,7 @@ def resume_fit(points: DataFrame, history_path: str, seeds_k: int, iterations: i
     """Continue a stopped run from the last complete saved pass up to ``iterations``.
 
     Reads the saved passes, finds the last one with all ``seeds_k`` clusters, computes
-    only the missing passes and writes each of them as its own model folder. Saved
+    only the missing passes and saves each as soon as it is known, so it may be stopped again. Saved
     passes are left untouched. With ``labels_path`` the points (with their ``line``)
     are then labelled against the last pass and written as ``cluster<TAB>line``.
     Returns the whole saved history.
@@ -296,11 +309,12 @@ def resume_fit(points: DataFrame, history_path: str, seeds_k: int, iterations: i
     if p < iterations:
         start = saved.where(F.col("iteration") == p).orderBy("cluster").collect()
         run = K.Run("resume", [(r["cx"], r["cy"]) for r in start], iterations - p - 1)
-        K.fit_runs(points, [run])
-        run.history = [(h[0] + p + 1, *h[1:]) for h in run.history]
-        hist = K.history_frame(spark, [run])
-        for i in range(p + 1, iterations + 1):
-            models.save_pass(hist, history_path, i)
+
+        def save(_: K.Run, rows: list) -> None:
+            later = [(i + p + 1, *rest) for i, *rest in rows]
+            models.save_passes(spark.createDataFrame(later, K.HISTORY_SCHEMA), history_path)
+
+        K.fit_runs(points, [run], on_pass=save)
     history = models.read_history(spark, history_path).select("iteration", "cluster", "cx", "cy", "n")
     if labels_path is not None:
         final = history.where(F.col("iteration") == iterations).orderBy("cluster").collect()

@@ -321,7 +321,7 @@ FROM r GROUP BY day
 def change_log_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of ``written_at``: distinct changes, valid puts and deletes, invalid ones."""
     classified = C.classify_changes(changes(spark, data_dir), FAMILIES)
-    utc_day = F.to_date(F.to_utc_timestamp(F.col("written_at"), F.current_timezone()))
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("written_at") / 86400).cast("int"))
     ok = F.col("reason").isNull()
     return classified.groupBy(utc_day.alias("day")).agg(
         F.count(F.when(ok & (F.col("op") == "put"), 1)).alias("n_puts"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkanalytics.functions.text import clean_text, is_blank, token_count
+from sparkanalytics.functions.text import MIN_WORD_LENGTH, clean_text, token_count, tokens
 from sparkanalytics.operators import sketches
 from sparkanalytics.operators import text as T
 from sparkanalytics.session import new_work_dir
@@ -21,9 +21,9 @@ TOP_K = 100
 TOP_K_PER_FILE = 10
 
 
-def unique_lines(spark: SparkSession, data_dir: str, with_loaded_at: bool = False) -> DataFrame:
-    cols = ["file_name", "line_no", "line"] + (["loaded_at"] if with_loaded_at else [])
-    return unique_rows(read_table(spark, data_dir, "corpus_lines", cols), ["file_name", "line_no"])
+def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unique_rows(read_table(spark, data_dir, "corpus_lines", ["file_name", "line_no", "line"]),
+                       ["file_name", "line_no"])
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +66,10 @@ GROUP BY l.file_name, l.line_no
 
 def text_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw token count of every unique corpus line (0 for empty or blank lines)."""
-    lines = unique_lines(spark, data_dir)
-    return lines.select("file_name", "line_no", token_count(F.col("line")).alias("n_tokens"))
+    lines = read_table(spark, data_dir, "corpus_lines", ["file_name", "line_no", "line"])
+    # copies of a line have equal counts, so only numbers need to be shuffled
+    counts = lines.select("file_name", "line_no", token_count(F.col("line")).alias("n_tokens"))
+    return unique_rows(counts, ["file_name", "line_no"])
 
 
 FILE_LINE_STATS_SQL = r"""
@@ -91,12 +93,14 @@ def file_line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     A partial aggregate per task folds the rows of a large file before the shuffle,
     so one file holding a big share of the lines does not load one task.
     """
-    lines = unique_lines(spark, data_dir, with_loaded_at=True)
-    return lines.groupBy("file_name").agg(
+    lines = read_table(spark, data_dir, "corpus_lines", ["file_name", "line_no", "line", "loaded_at"])
+    per_line = lines.select("file_name", "line_no", "loaded_at", token_count(F.col("line")).alias("tokens"),
+                            F.length("line").alias("chars"))
+    return unique_rows(per_line, ["file_name", "line_no"]).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count(F.when(is_blank(F.col("line")), 1)).alias("n_blank"),
-        F.sum(token_count(F.col("line"))).cast("bigint").alias("n_tokens"),
-        F.sum(F.length("line")).cast("bigint").alias("n_chars"),
+        F.count(F.when(F.col("tokens") == 0, 1)).alias("n_blank"),
+        F.sum("tokens").cast("bigint").alias("n_tokens"),
+        F.sum("chars").cast("bigint").alias("n_chars"),
         F.min("loaded_at").alias("first_loaded"),
         F.max("loaded_at").alias("last_loaded"),
     )
@@ -169,20 +173,24 @@ def top_words_job(spark: SparkSession, data_dir: str, out: str | None = None,
     A missing or unreadable stop list fails the job. Returns ``(rank, word, n)`` parsed
     back from the written report.
     """
-    out = out or new_work_dir(spark, "top_words")
-    ranked = _top_words(spark, data_dir)
+    report = top_words_report(spark, data_dir, out, mode)
+    word, n = (F.regexp_extract("value", r"^(.*) times: ([0-9]+)$", i) for i in (1, 2))
+    return report.select(F.col("key").cast("int").alias("rank"), word.alias("word"), n.cast("bigint").alias("n"))
+
+
+def write_top_words(ranked: DataFrame, out: str, mode: str = "errorifexists") -> None:
+    """One text file of ``rank<TAB>word times: n`` lines in rank order."""
     report = T.format_top_words(ranked).withColumn("rank", F.col("key").cast("int"))
     write_kv_text(report, "key", "value", out, mode=mode, single_file=True, order_by=["rank"])
-    back = read_kv_text(spark, out)
-    parsed = F.regexp_extract(F.col("value"), r"^(.*) times: ([0-9]+)$", 1)
-    n = F.regexp_extract(F.col("value"), r"^(.*) times: ([0-9]+)$", 2)
-    return back.select(F.col("key").cast("int").alias("rank"), parsed.alias("word"),
-                       n.cast("bigint").alias("n"))
 
 
-def top_words_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranked top words as report rows ``(key, value)`` = ``(rank, 'word times: n')``."""
-    return T.format_top_words(_top_words(spark, data_dir))
+def top_words_report(spark: SparkSession, data_dir: str, out: str | None = None,
+                     mode: str = "errorifexists") -> DataFrame:
+    """Write the ranked top words as one text file and return its rows ``(key, value)``,
+    ``(rank, 'word times: n')``."""
+    out = out or new_work_dir(spark, "top_words")
+    write_top_words(_top_words(spark, data_dir), out, mode)
+    return read_kv_text(spark, out)
 
 
 def top_words_case_kept(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,15 +286,14 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     de-duplication; both sketches are built in one aggregation with partial merging.
     """
     lines = read_table(spark, data_dir, "corpus_lines", ["line"])
-    raw = T.tokenize(lines).select(F.lit("raw").alias("kind"), "word")
-    clean = T.remove_stopwords(T.clean_tokens(lines), stop_words(spark, data_dir))
-    both = raw.unionByName(clean.select(F.lit("clean").alias("kind"), "word"))
-    return both.agg(
-        F.approx_count_distinct(F.when(F.col("kind") == "raw", F.col("word")), rsd)
-        .cast("double").alias("raw_words"),
-        F.approx_count_distinct(F.when(F.col("kind") == "clean", F.col("word")), rsd)
-        .cast("double").alias("clean_words"),
-    )
+    forms = F.array(*[F.struct(F.lit(clean).alias("clean"), text.alias("text"))
+                      for clean, text in ((False, F.col("line")), (True, clean_text(F.col("line"))))])
+    words = lines.select(F.explode(forms).alias("f")).select("f.clean", F.explode(tokens(F.col("f.text"))).alias("word"))
+    stop = T.distinct_stop_words(stop_words(spark, data_dir)).select("word", F.lit(True).alias("stop"))
+    kept = F.col("clean") & F.col("stop").isNull() & (F.length("word") >= MIN_WORD_LENGTH)
+    return words.join(stop, "word", "left").agg(
+        F.approx_count_distinct(F.when(~F.col("clean"), F.col("word")), rsd).cast("double").alias("raw_words"),
+        F.approx_count_distinct(F.when(kept, F.col("word")), rsd).cast("double").alias("clean_words"))
 
 
 def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.002,

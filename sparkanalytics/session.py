@@ -50,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = warehouse.rstrip("/") + "/_sparkanalytics_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -17,6 +17,12 @@ def save_history(history: DataFrame, path: str, mode: str = "errorifexists") ->
     history.select(*cols).write.mode(mode).partitionBy("iteration").parquet(path)
 
 
+def start_history(spark: SparkSession, path: str, mode: str = "errorifexists") -> None:
+    """Begin a pass history without passes; ``overwrite`` clears the passes saved before."""
+    none = spark.createDataFrame([], "cluster int, cx double, cy double, n bigint, iteration int")
+    none.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("iteration").parquet(path)
+
+
 def save_pass(history: DataFrame, path: str, iteration: int) -> None:
     """Write (or rewrite) the model of one pass only, leaving the other passes alone."""
     rows = history.where(F.col("iteration") == iteration).drop("iteration")

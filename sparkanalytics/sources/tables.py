@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -13,8 +14,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
                columns: Sequence[str] | None = None) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, pruned to ``columns`` at the scan."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    """Read ``<data_dir>/<name>.parquet``, pruned to ``columns`` at the scan.
+
+    Timestamps stored without a time zone are in UTC and are read as such, so results
+    do not depend on the session's time zone.
+    """
+    path = table_path(data_dir, name)
+    df = spark.read.parquet(path)
+    if any(isinstance(f.dataType, T.TimestampNTZType) for f in df.schema):
+        df = spark.read.schema(T.StructType([
+            T.StructField(f.name, T.TimestampType() if isinstance(f.dataType, T.TimestampNTZType) else f.dataType)
+            for f in df.schema])).parquet(path)
     return df.select(*columns) if columns else df
 
 

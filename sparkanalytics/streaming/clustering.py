@@ -22,7 +22,7 @@ LABEL_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), T.Str
 BAD_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()),
                            T.StructField("line", T.StringType())])
 MODEL_SCHEMA = T.StructType([T.StructField("cluster", T.IntegerType()), T.StructField("cx", T.DoubleType()),
-                             T.StructField("cy", T.DoubleType()), T.StructField("n", T.LongType())])
+                             T.StructField("cy", T.DoubleType()), T.StructField("n", T.DoubleType())])
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
@@ -66,14 +66,15 @@ def start_incremental(lines: DataFrame, seeds: Sequence[tuple[float, float]], ch
 
     Every batch assigns its points to the current centroids and merges its per-cluster
     sums into them: ``c' = (decay * n * c + sum) / (decay * n + m)``. With decay 1 a
-    centroid is the running mean of all points ever assigned to it. The model after
+    centroid is the running mean of all points ever assigned to it. The model's ``n`` is the
+    decayed weight, so every batch fades all that came before it, empty clusters' too. The model after
     batch N is written to its own batch folder and read back by batch N+1, so a
     replayed batch starts from the same model and writes the same result.
     """
     use_rocksdb_state(lines.sparkSession)
     models = BatchTable(f"{out}/models", MODEL_SCHEMA)
     bad = BatchTable(f"{out}/quarantine", BAD_SCHEMA)
-    start = [(i, float(a), float(b), 0) for i, (a, b) in enumerate(seeds)]
+    start = [(i, float(a), float(b), 0.0) for i, (a, b) in enumerate(seeds)]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -90,12 +91,11 @@ def start_incremental(lines: DataFrame, seeds: Sequence[tuple[float, float]], ch
                                         F.sum("y").alias("sy")).collect()}
         rows = []
         for cluster, cx, cy, n in current:
-            s = sums.get(cluster)
+            s, w = sums.get(cluster), decay * n
             if s is None:
-                rows.append((cluster, cx, cy, n))
+                rows.append((cluster, cx, cy, w))
                 continue
-            w = decay * n
-            rows.append((cluster, (w * cx + s["sx"]) / (w + s["m"]), (w * cy + s["sy"]) / (w + s["m"]), n + s["m"]))
+            rows.append((cluster, (w * cx + s["sx"]) / (w + s["m"]), (w * cy + s["sy"]) / (w + s["m"]), w + s["m"]))
         models.write(spark.createDataFrame(rows, MODEL_SCHEMA), batch_id)
 
     return _start(_parsed(lines), checkpoint, process, available_now)

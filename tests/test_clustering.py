@@ -1,6 +1,7 @@
 """K-means on small point sets built by the tests, checked against a NumPy loop."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sparkanalytics.functions.points import nearest, with_point
@@ -48,12 +49,11 @@ def test_matches_numpy_with_far_points_and_many_clusters(spark):
         assert abs(got[2] - want[2]) <= 1e-9 * max(1, abs(want[2])) and abs(got[3] - want[3]) <= 1e-9 * max(1, abs(want[3]))
 
 
-def test_inline_and_array_search_agree(spark):
+def test_ties_go_to_the_lowest_cluster(spark):
     pts = points_df(spark, [(1, 1), (5, 5), (3, 3), (9, 0)])
-    cents = [(0.0, 0.0), (6.0, 6.0), (3.0, 3.0)]
-    a = pts.select("id", nearest(F.col("x"), F.col("y"), cents, True).alias("n")).orderBy("id").collect()
-    b = pts.select("id", nearest(F.col("x"), F.col("y"), cents, False).alias("n")).orderBy("id").collect()
-    assert [(r["n"]["d2"], r["n"]["cluster"]) for r in a] == [(r["n"]["d2"], r["n"]["cluster"]) for r in b]
+    cents = [(0.0, 0.0), (6.0, 6.0), (3.0, 3.0), (3.0, 3.0)]
+    got = pts.select("id", nearest(F.col("x"), F.col("y"), cents).alias("n")).orderBy("id").collect()
+    assert [(r["n"]["d2"], r["n"]["cluster"]) for r in got] == [(2.0, 0), (2.0, 1), (0.0, 2), (45.0, 1)]
 
 
 def test_until_converged_stops_when_assignment_repeats(spark):
@@ -133,19 +133,6 @@ def test_resume_writes_missing_passes_and_labels(spark, sf0001, tmp_path):
     assert spark.read.text(str(tmp_path / "labels")).count() == points.count()
 
 
-def test_compiled_and_array_searches_fit_the_same(spark, monkeypatch):
-    rng = np.random.default_rng(11)
-    pts = points_df(spark, [tuple(p) for p in rng.integers(0, 100, size=(500, 2))])
-    seeds = [(10.0, 10.0), (50.0, 50.0), (90.0, 20.0), (20.0, 90.0)]
-    array_runs = K.fit_runs(pts, [K.Run("a", seeds, 6), K.Run("b", seeds[:2], 0, until_converged=True)])
-    monkeypatch.setattr(K, "INLINE_MIN_WORK", 0)
-    compiled_runs = K.fit_runs(pts, [K.Run("a", seeds, 6), K.Run("b", seeds[:2], 0, until_converged=True)])
-    for x, y in zip(array_runs, compiled_runs):
-        assert x.passes == y.passes and len(x.history) == len(y.history)
-        for h1, h2 in zip(x.history, y.history):
-            assert h1[:2] == h2[:2] and h1[4] == h2[4] and np.allclose(h1[2:4], h2[2:4], rtol=1e-12)
-
-
 def test_stopped_job_resumes_from_passes_saved_on_the_way(spark, sf0001, tmp_path):
     from sparkanalytics.plans import clustering as P
     from sparkanalytics.sources import models
@@ -168,3 +155,38 @@ def test_stopped_job_resumes_from_passes_saved_on_the_way(spark, sf0001, tmp_pat
     hist = P.resume_fit(points, path, 3, 20)
     full = K.fit_runs(points, [K.Run("d", list(K.DEFAULT_SEEDS), 20)])[0]
     assert sorted(map(tuple, hist.collect())) == sorted(full.history)
+
+
+def test_overwriting_a_run_clears_its_old_passes(spark, sf0001, tmp_path, monkeypatch):
+    from sparkanalytics.plans import clustering as P
+    from sparkanalytics.sources import models
+    out = str(tmp_path / "run")
+    full = sorted(map(tuple, P.kmeans_default_job(spark, sf0001, out=out).collect()))
+    save = models.save_passes
+
+    def save_once(passes, path):
+        save(passes, path)
+        raise InterruptedError
+
+    monkeypatch.setattr(models, "save_passes", save_once)
+    with pytest.raises(InterruptedError):
+        P.kmeans_default_job(spark, sf0001, out=out, mode="overwrite")
+    assert {r["iteration"] for r in models.read_history(spark, f"{out}/history").collect()} == {0}
+    with pytest.raises(InterruptedError):
+        P.resume_fit(P.valid_points(spark, sf0001), f"{out}/history", 3, 20)
+    assert {r["iteration"] for r in models.read_history(spark, f"{out}/history").collect()} == {0, 1}
+    monkeypatch.setattr(models, "save_passes", save)
+    again = P.resume_fit(P.valid_points(spark, sf0001), f"{out}/history", 3, 20)
+    for got, want in zip(sorted(map(tuple, again.collect())), full, strict=True):
+        assert (got[:2], got[4]) == (want[:2], want[4]) and np.allclose(got[2:4], want[2:4], rtol=1e-12)
+
+
+def test_run_names_of_digits_stay_apart(spark, tmp_path):
+    from sparkanalytics.plans import clustering as P
+    folder = tmp_path / "tables"
+    spark.createDataFrame([("p", 1, "0,0"), ("p", 2, "4,4")], "source_file string, line_no bigint, line string") \
+        .write.parquet(str(folder / "point_lines.parquet"))
+    spark.createDataFrame([("01", 1, 0, "1,1"), ("1", 1, 0, "0,0")], "run_name string, k int, iterations int, seeds string") \
+        .write.parquet(str(folder / "kmeans_runs.parquet"))
+    rows = P.kmeans_fit_job(spark, str(folder), out=str(tmp_path / "out")).collect()
+    assert sorted(r["run_name"] for r in rows) == ["01", "1"]

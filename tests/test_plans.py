@@ -20,7 +20,7 @@ def sf(data_root):
 
 
 def test_top_words_plan(spark, sf):
-    plan = plan_of(TX.top_words_report(spark, sf))
+    plan = plan_of(TX.top_words_case_kept(spark, sf))
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
     assert "TakeOrderedAndProject" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

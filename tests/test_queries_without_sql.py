@@ -37,12 +37,9 @@ def test_approx_top_words_bounds(spark, sf01):
 
 def test_similar_pairs_against_exact_jaccard(spark, sf01):
     exact = {(r["person_a"], r["person_b"]): r["jaccard"] for r in G.friend_jaccard(spark, sf01).collect()}
-    got = {(r["person_a"], r["person_b"]): r["est_jaccard"] for r in G.approx_friend_similarity(spark, sf01).collect()}
-    strong = [p for p, j in exact.items() if j >= 0.9]
-    assert sum(p in got for p in strong) >= 0.9 * len(strong)
-    assert all(p in exact for p in got)
-    errors = [abs(got[p] - exact[p]) for p in got]
-    assert not errors or np.mean(errors) < 0.15
+    got = {(r["person_a"], r["person_b"]): r["jaccard"] for r in G.approx_friend_similarity(spark, sf01).collect()}
+    assert sum(j >= 0.5 for j in exact.values()) * 0.8 <= len(got)
+    assert all(exact[p] >= 0.5 and abs(got[p] - exact[p]) < 1e-12 for p in got)
 
 
 def numpy_fit(pts, seeds, passes, until_converged=False, max_passes=100):
