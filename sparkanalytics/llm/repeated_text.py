@@ -118,7 +118,8 @@ def _compare_in_shards(spans: DataFrame, length: int) -> DataFrame:
     """Repeated windows of stretches that share an anchor (``anchor, digest, windows, span``).
 
     Returns ``anchor, digest`` and ``ranges`` of repeated windows. For anchors at a shard's
-    ends, ``open`` also has the digest of each window, to be matched with other shards.
+    ends, ``open`` also has the digest of each different window, to be matched with other
+    shards; its repetitions inside the shard are known to repeat already.
     """
     kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
 
@@ -126,16 +127,19 @@ def _compare_in_shards(spans: DataFrame, length: int) -> DataFrame:
         def resolve(shard):
             found = repeated_windows([s[3] for s in shard], [s[2] for s in shard], length)
             ends = {shard[0][0], shard[-1][0]}
-            opened = []
-            for anchor, _, windows, span in shard:
-                if anchor in ends:
-                    at = np.arange(windows)
-                    opened.append(byte_sums(np.frombuffer(span, dtype=np.uint8))(at, at + length).view(np.int64))
-                else:
-                    opened.append(None)
+            counts = np.array([windows if anchor in ends else 0 for anchor, _, windows, _ in shard])
+            at = [np.arange(n) for n in counts]
+            digests = np.concatenate([
+                byte_sums(np.frombuffer(span, dtype=np.uint8))(a, a + length) if len(a) else np.zeros(0, dtype=np.uint64)
+                for a, (_, _, _, span) in zip(at, shard)]).view(np.int64)
+            different = np.sort(np.unique(digests, return_index=True)[1])
+            bounds = np.searchsorted(different, np.concatenate([[0], np.cumsum(counts)]))
+            opened = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.StructArray.from_arrays(
+                [pa.array(np.concatenate(at)[different], pa.int32()), pa.array(digests[different], pa.int64())],
+                names=["first", "window"]))
             return pa.RecordBatch.from_arrays(
                 [pa.array([s[0] for s in shard], pa.int64()), pa.array([s[1] for s in shard], pa.int64()),
-                 pa.array([_ranges(f) for f in found], kind), pa.array(opened, pa.list_(pa.int64()))],
+                 pa.array([_ranges(f) for f in found], kind), opened],
                 names=["anchor", "digest", "ranges", "open"])
 
         shard, held = [], 0
@@ -151,7 +155,7 @@ def _compare_in_shards(spans: DataFrame, length: int) -> DataFrame:
             yield resolve(shard)
 
     return spans.select("anchor", "digest", "windows", "span").mapInArrow(
-        compare, f"anchor long, digest long, ranges {RANGES}, open array<long>")
+        compare, f"anchor long, digest long, ranges {RANGES}, open array<struct<first: int, window: long>>")
 
 
 def find_repeats(documents: DataFrame, length: int) -> DataFrame:
@@ -193,16 +197,18 @@ def find_repeats(documents: DataFrame, length: int) -> DataFrame:
     spans = stored(spans.groupBy("anchor", "digest").agg(F.first("windows").alias("windows"), F.first("span").alias("span")), "spans")
     compared = stored(_compare_in_shards(
         spans.repartitionByRange("anchor", "digest").sortWithinPartitions("anchor", "digest"), length), "compared")
-    windows = compared.filter("open is not null").select("anchor", "digest", F.posexplode("open").alias("first", "window"))
+    windows = compared.select("anchor", "digest", F.inline("open"))
     matched = windows.groupBy("anchor", "window").agg(F.count("*").alias("n")).filter("n > 1")
     across = windows.join(matched, ["anchor", "window"]).groupBy("anchor", "digest").agg(
         F.collect_list(F.struct("first", F.col("first").alias("last"))).cast(RANGES).alias("across"))
     partly = compared.join(across, ["anchor", "digest"], "left").select(
         "anchor", "digest", F.concat("ranges", F.coalesce("across", F.array().cast(RANGES))).alias("ranges"))
 
-    whole = F.array(F.struct(F.lit(0).alias("first"), (F.col("windows") - 1).alias("last")))
-    ranges = F.when(F.col("n") > 1, whole).otherwise(F.col("ranges"))
-    return placed.join(partly, ["anchor", "digest"], "left").withColumn("range", F.explode(ranges)).groupBy("key").agg(
+    # a stretch found several times repeats whole; only the single ones need what was compared
+    whole = F.array(F.struct(F.lit(0).alias("first"), (F.col("windows") - 1).alias("last"))).cast(RANGES)
+    ranges = placed.filter("n > 1").select("key", "start", whole.alias("ranges")).unionByName(
+        placed.filter("n = 1").join(partly, ["anchor", "digest"]).select("key", "start", "ranges"))
+    return ranges.withColumn("range", F.explode("ranges")).groupBy("key").agg(
         F.collect_list(F.struct((F.col("start") + F.col("range.first")).alias("first"),
                                 (F.col("start") + F.col("range.last")).alias("last"))).alias("ranges"))
 
