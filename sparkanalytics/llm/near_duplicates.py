@@ -3,9 +3,10 @@
 Each distinct text becomes a set of five-word shingles. Hashed darts are thrown at every
 shingle's region, as wide as its weight, and each coordinate of the signature keeps its
 earliest dart; two signatures agree in a coordinate with the probability of their (weighted)
-Jaccard similarity. Texts that agree in a band of coordinates are candidates. In each band's
-bucket the most widely shared text is compared exactly with the others; texts it does not
-explain go on to further rounds with more such leaders. Linked texts form a class.
+Jaccard similarity. Texts that agree in a band of coordinates are candidates, and those that
+are similar enough by exact comparison are linked. Linked texts form a class. In each band's
+bucket the most widely shared text is compared with the others first; then all pairs whose
+texts are not yet in one class are compared, in blocks, so that no link between classes is lost.
 
 Copies are collapsed before signatures are compared, so a text repeated in a third of all rows
 costs one text. A text of one to four words is one shingle. Null and empty texts are copies of
@@ -27,6 +28,8 @@ from sparkanalytics.session import new_work_dir
 
 BANDS, ROWS = 26, 5
 WORDS = 5
+#: Texts of a bucket on each side of a block of comparisons, and those compared with one at once.
+BLOCK_TEXTS, COMPARED_TEXTS = 512, 128
 
 _rng = np.random.default_rng(20)
 _BYTE_VALUES = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -203,8 +206,94 @@ def _similar(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFr
     return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a binary, b binary")
 
 
+def merging_links(classes: np.ndarray, outside: np.ndarray, spots: np.ndarray, sets: list[np.ndarray],
+                  similarity: float) -> list[tuple[int, int]]:
+    """Similar pairs that merge the classes of a block's texts, until no pair is left to compare.
+
+    Each text ``outside`` is compared with the others that are in another class by then and do
+    not come before its own spot.
+    """
+    classes, sizes = classes.copy(), np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    elements, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    marked, links = np.zeros(len(elements), dtype=np.int64), []
+    for x in np.flatnonzero(outside):
+        own = codes[starts[x]:starts[x] + sizes[x]]
+        marked[own] = 1
+        # sets of too different sizes cannot be similar
+        waiting = np.flatnonzero(~outside & (spots >= spots[x]) & (np.minimum(sizes, sizes[x]) >= similarity * np.maximum(sizes, sizes[x])))
+        while len(waiting := waiting[classes[waiting] != classes[x]]):
+            tested, waiting = waiting[:COMPARED_TEXTS], waiting[COMPARED_TEXTS:]
+            n = sizes[tested]
+            first = np.cumsum(n) - n
+            shared = np.add.reduceat(marked[codes[np.repeat(starts[tested] - first, n) + np.arange(n.sum())]], first)
+            for y in tested[shared >= similarity * (n + sizes[x] - shared)]:
+                if classes[y] != classes[x]:
+                    links.append((int(x), int(y)))
+                    classes[classes == classes[y]] = classes[x]
+        marked[own] = 0
+    return links
+
+
+def _links_between_classes(members: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a``-``b`` that merge classes of texts in one bucket (``band, key, class``).
+
+    Texts outside a bucket's largest class are compared with all its texts of other classes.
+    Both sides are cut into blocks, and a task gets one block of each.
+    """
+    sizes = members.groupBy("band", "class").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("texts"))
+    mixed = sizes.groupBy("band").agg(
+        F.max(F.struct("n", "class")).alias("largest"), F.sum("n").alias("n"), F.bit_xor("texts").alias("texts"),
+        F.count("*").alias("classes")).filter("classes > 1")
+    # buckets of the same texts are compared once
+    mixed = mixed.groupBy("n", "texts", "largest").agg(F.min("band").alias("band")).select(
+        "band", F.col("largest.class").alias("main"),
+        F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks"), F.ceil((F.col("n") - F.col("largest.n")) / BLOCK_TEXTS).alias("outer_blocks"))
+    placed = members.join(mixed, "band").withColumn("spot", F.xxhash64("key"))
+    other = F.col("class") != F.col("main")
+    block, outer = F.pmod("spot", "blocks"), F.pmod("spot", "outer_blocks")
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    inner = placed.withColumn("outer", every("outer_blocks")).select(
+        F.xxhash64("band", block, "outer").alias("cell"), "key", "class", F.lit(False).alias("outside"),
+        F.when(other, F.col("spot")).otherwise((1 << 63) - 1).alias("spot"))
+    outside = placed.filter(other).withColumn("block", every("blocks")).select(
+        F.xxhash64("band", "block", outer).alias("cell"), "key", "class", F.lit(True).alias("outside"), "spot")
+
+    def compare(batches):
+        def resolve(parts):
+            cell = pa.Table.from_batches(parts).combine_chunks()
+            classes = cell["class"].combine_chunks().dictionary_encode().indices.to_numpy()
+            sets = [np.frombuffer(v.as_buffer(), dtype=np.uint32) for v in cell["shingles"].combine_chunks()]
+            links = merging_links(classes, cell["outside"].to_numpy(), cell["spot"].to_numpy(), sets, similarity)
+            a, b = (pa.array([link[side] for link in links], pa.int64()) for side in (0, 1))
+            keys = cell["key"].combine_chunks()
+            return pa.RecordBatch.from_arrays([keys.take(a), keys.take(b)], names=["a", "b"])
+
+        parts, current = [], None
+        for batch in batches:
+            cells = batch.column("cell").to_numpy()
+            cuts = np.flatnonzero(np.diff(cells)) + 1
+            for start, end in zip([0, *cuts], [*cuts, len(cells)]):
+                if start == end:
+                    continue
+                if parts and cells[start] != current:
+                    yield resolve(parts)
+                    parts = []
+                current = cells[start]
+                parts.append(batch.slice(start, end - start))
+        if parts:
+            yield resolve(parts)
+
+    cells = inner.unionByName(outside).join(shingles, "key").repartition("cell").sortWithinPartitions("cell")
+    return cells.select("cell", "key", "class", "outside", "spot", "shingles").mapInArrow(compare, "a binary, b binary")
+
+
 def similar_texts(signatures: DataFrame, documents: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Links ``a``-``b`` between the keys of different texts that are similar enough."""
+    """Links ``a``-``b`` between the keys of different texts, whose components are the classes.
+
+    Two texts end in one component just if a chain of candidates that are similar enough
+    connects them.
+    """
     spark = documents.sparkSession
 
     def stored(rows: DataFrame, label: str) -> DataFrame:
@@ -217,25 +306,18 @@ def similar_texts(signatures: DataFrame, documents: DataFrame, similarity: float
     shared = buckets.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     waiting = stored(buckets.join(shared, "band"), "buckets")
     spread = waiting.groupBy("key").agg(F.sum("n").alias("spread"))
-    waiting = stored(waiting.join(spread, "key").select("band", "key", "spread"), "buckets")
     texts = documents.select(text_key().alias("key"), "text").join(spread.select("key"), "key", "left_semi")
     shingles = stored(_shingles(texts).groupBy("key").agg(F.first("shingles").alias("shingles")), "shingles")
-    links, leaders_each = None, 1
-    while not waiting.isEmpty():
-        place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("spread"), "key"))
-        leaders = waiting.withColumn("place", place).filter(F.col("place") <= leaders_each)
-        leaders = stored(leaders.select("band", F.col("key").alias("b")), "leaders")
-        pairs = waiting.select("band", F.col("key").alias("a")).join(leaders, "band").filter("a <> b")
-        # a pair may share many bands, in either order among leaders
-        tested = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        found = stored(_similar(tested, shingles, similarity), "links")
-        links = found if links is None else links.unionByName(found)
-        explained = pairs.join(found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b"))), ["a", "b"])
-        done = explained.select("band", F.col("a").alias("key")).unionByName(leaders.select("band", F.col("b").alias("key")))
-        rest = waiting.join(done, ["band", "key"], "left_anti")
-        waiting = stored(rest.join(rest.groupBy("band").count().filter("count > 1").select("band"), "band"), "buckets")
-        leaders_each *= 2
-    return links if links is not None else spark.createDataFrame([], "a binary, b binary")
+    leaders = waiting.join(spread, "key").groupBy("band").agg(F.max(F.struct("spread", "key")).alias("most")).select(
+        "band", F.col("most.key").alias("leader"))
+    waiting = stored(waiting.join(leaders, "band").filter("key <> leader").select("band", "key", "leader"), "buckets")
+    # a pair may share many bands, in either order among leaders
+    tested = waiting.select(F.greatest("key", "leader").alias("a"), F.least("key", "leader").alias("b")).distinct()
+    classes = stored(connected_components(stored(_similar(tested, shingles, similarity), "links")), "classes")
+    members = waiting.join(classes, F.col("key") == F.col("node"), "left").select(
+        "band", "key", F.coalesce("component", "key").alias("class"))
+    merged = stored(_links_between_classes(stored(members, "buckets"), shingles, similarity), "links")
+    return classes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(merged)
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:

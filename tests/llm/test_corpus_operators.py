@@ -131,6 +131,38 @@ def test_near_duplicates_share_a_class(spark, odd_documents):
     assert kept.columns == odd_documents.columns and kept.count() == 10
 
 
+def test_chains_beside_many_edited_copies_stay_whole(spark):
+    rng = np.random.default_rng(5)
+    base = [f"w{x}" for x in rng.integers(0, 10**6, 304)]
+    # the shortest texts are similar only to the middle ones, and those to the base
+    texts = [base, base[:274], base[:224], base[30:], base[80:]]
+    for k in range(3000):
+        copy = list(base)
+        for at in rng.integers(0, 304, 3):
+            copy[at] = f"new{k}"
+        texts.append(copy)
+    rows = [(i, " ".join(t), None, None, None) for i, t in enumerate(texts)]
+    classes = near_duplicates.near_duplicate_classes(frame(spark, rows)).collect()
+    assert len(classes) == len(texts) and {r.class_id for r in classes} == {0}
+
+
+def test_blocks_merge_all_similar_texts():
+    rng = np.random.default_rng(6)
+    base = np.arange(100, dtype=np.uint32)
+    sets = [np.sort(rng.permutation(base + 1000 * (k % 3))[:rng.integers(70, 101)]) for k in range(200)]
+    alike = np.array([[len(np.intersect1d(a, b)) >= 0.8 * len(np.union1d(a, b)) for b in sets] for a in sets])
+    wanted = np.arange(200)
+    for _ in range(200):
+        wanted = np.where(alike, wanted, 200).min(axis=1)
+    # every text once on each side
+    links = near_duplicates.merging_links(np.tile(np.arange(200), 2), np.arange(400) < 200, np.tile(np.arange(200), 2), sets * 2, 0.8)
+    found = np.arange(200)
+    for a, b in links:
+        assert alike[a % 200, b % 200]
+        found[found == found[a % 200]] = found[b % 200]
+    assert len(links) == 200 - len(set(wanted)) == 200 - len(set(found))
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(0)
     elements = rng.integers(0, 2**63, 60, dtype=np.uint64)
