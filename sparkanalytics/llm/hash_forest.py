@@ -27,6 +27,7 @@ TIE_BITS = 31
 SAMPLED_VECTORS = 8_192
 SAMPLED_QUERIES = 256
 BLOCK_ROWS = 8_192
+SCORED_PAIRS = 65_536
 
 
 def usable(vector: str = "embedding") -> Column:
@@ -155,12 +156,22 @@ def _search(placed: DataFrame, components: int, neighbours: int) -> DataFrame:
                 continue
             asking = np.flatnonzero((first == a) & (last == b))
             products = queries[asking] @ matrix[a:b].T
-            keep = min(b - a, neighbours + 8)
-            best = np.argpartition(-products, keep - 1, axis=1)[:, :keep] + a
+            keep = min(b - a, neighbours + 1)  # a query may find itself
+            least = np.partition(products, b - a - keep, axis=1)[:, b - a - keep]
+            # products that rounding may have put below equal ones stay in the race
+            lengths = np.linalg.norm(queries[asking], axis=1) * np.linalg.norm(matrix[a:b], axis=1).max()
+            margin = 4 * components * np.finfo(np.float64).eps * lengths
+            row, place = np.nonzero(products >= (least - margin)[:, None])
+            place += a
             # summed alike for every pair, wherever it is found
-            scores = (matrix[best] * queries[asking][:, None, :]).sum(axis=2)
+            scores = np.concatenate([
+                (matrix[place[c:c + SCORED_PAIRS]] * queries[asking[row[c:c + SCORED_PAIRS]]]).sum(axis=1)
+                for c in range(0, len(row), SCORED_PAIRS)])
+            order = np.lexsort((ids[place], -scores, row))
+            counts = np.bincount(row, minlength=len(asking))
+            best = order[np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) < keep]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(query_ids[asking], keep)), pa.array(ids[best].reshape(-1)), pa.array(scores.reshape(-1))],
+                [pa.array(query_ids[asking[row[best]]]), pa.array(ids[place[best]]), pa.array(scores[best])],
                 names=["query", "id", "score"])
 
     def search(batches):

@@ -191,6 +191,15 @@ def test_nearest_vectors_reach_the_wanted_recall(spark):
     assert len(found) == 150 and hits / 1500 >= 0.9
 
 
+def test_equal_scores_keep_the_least_ids(spark):
+    schema = "tree int, block int, asking boolean, low long, high long, id long, embedding array<double>"
+    order = np.random.default_rng(4).permutation(100).tolist()
+    rows = [(0, 0, False, k, k, i, [float(i == c) for c in range(100)]) for k, i in enumerate(order)]
+    placed = frame(spark, [*rows, (0, 0, True, 0, 99, 500, [1.0] * 100)], schema)
+    found = sorted((-r.score, r.id) for r in hash_forest._search(placed, 100, 10).collect())
+    assert found[:11] == [(-1.0, i) for i in range(11)]
+
+
 def test_only_the_longest_conversations_are_rendered(spark):
     talk = ["hi", "hello", "more", "sure"]  # made-up chat turns
     rows = [(c, k, "user" if k % 2 == 0 else "assistant", talk[k]) for c, n in ((1, 2), (2, 4), (3, 4), (4, 1)) for k in range(n)]
