@@ -18,14 +18,14 @@ from sparkanalytics.llm import language_id, near_duplicates, packing, quality_cl
 from sparkanalytics.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, quality_examples
 from sparkanalytics.session import new_work_dir
 
-#: Below this share of certainty a text is in no language that the corpus is labelled with.
-LEAST_LANGUAGE_SCORE = 0.5
+#: Below this certainty of its spans a text is in no languages that the corpus is labelled with.
+LEAST_LANGUAGE_CERTAINTY = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language stays unclear."""
+    """Drop documents without letters and those whose languages stay unclear; texts may mix known ones."""
     found = language_id.identify_languages(docs, language_id.learn_languages(docs))
-    kept = found.filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    kept = found.filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("certainty") >= LEAST_LANGUAGE_CERTAINTY))
     return kept.select(*docs.columns)
 
 

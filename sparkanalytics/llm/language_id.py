@@ -112,15 +112,15 @@ class LanguageModel:
             path[i - 1] = path[i] if stayed[i, path[i]] else entered[i]
         return path
 
-    def identify(self, texts: list[str]) -> list[tuple[str, float, list[tuple[int, int, str]]]]:
-        """For each text, its main language, a score and the spans ``(start, end, language)``."""
+    def identify(self, texts: list[str]) -> list[tuple[str, float, list[tuple[int, int, str]], float]]:
+        """For each text, its main language, a score, the spans ``(start, end, language)`` and their certainty."""
         words = find_words(texts)
         scores = self.score_words(words)
         bounds = np.searchsorted(words.text, np.arange(len(texts) + 1))
         found = []
         for first, last in zip(bounds[:-1], bounds[1:]):
             if first == last:
-                found.append((UNKNOWN, 0.0, []))
+                found.append((UNKNOWN, 0.0, [], 0.0))
                 continue
             path = self.label(scores[first:last])
             letters_in = np.bincount(path, weights=words.length[first:last], minlength=len(self.languages))
@@ -131,7 +131,12 @@ class LanguageModel:
             starts, ends = words.start[first:last], words.start[first:last] + words.length[first:last]
             spans = [(int(starts[a]), int(ends[b - 1]), self.languages[path[a]])
                      for a, b in zip([0, *cuts], [*cuts, len(path)])]
-            found.append((self.languages[main], float(sure * letters_in[main] / letters_in.sum()), spans))
+            firsts = np.array([0, *cuts])
+            of_span = np.add.reduceat(scores[first:last], firsts, axis=0)
+            of_span -= of_span[np.arange(len(firsts)), path[firsts]][:, None]
+            certain = 1.0 / np.exp(np.minimum(of_span, 700.0)).sum(axis=1)
+            certainty = np.average(certain, weights=np.add.reduceat(words.length[first:last], firsts))
+            found.append((self.languages[main], float(sure * letters_in[main] / letters_in.sum()), spans, float(certainty)))
         return found
 
 
@@ -175,23 +180,25 @@ def learn_languages(labelled: DataFrame, documents_per_language: int = 4000,
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Predict the language of each document by its ``text``.
 
-    Adds ``lang_pred``, ``score`` (0 to 1) and ``spans`` of one language each, with character
-    positions; columns of these names are replaced. Without learned languages every text is
-    ``und``.
+    Adds ``lang_pred``, ``score`` (0 to 1, less for texts that mix languages), ``spans`` of one
+    language each, with character positions, and ``certainty``, how sure the languages of the
+    spans are, whatever their number; columns of these names are replaced. Without learned
+    languages every text is ``und``.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())]))
-    kept, schema = other_columns(documents, "lang_pred", "score", "spans")
+    kept, schema = other_columns(documents, "lang_pred", "score", "spans", "certainty")
 
     def identify(batches):
         learned = shared.value
         for rows, texts in text_slices(batches):
-            found = learned.identify(texts) if learned.languages else [(UNKNOWN, 0.0, [])] * len(texts)
+            found = learned.identify(texts) if learned.languages else [(UNKNOWN, 0.0, [], 0.0)] * len(texts)
             yield pa.RecordBatch.from_arrays(
                 [*(rows.column(c) for c in kept), pa.array([f[0] for f in found], pa.string()),
                  pa.array([f[1] for f in found], pa.float64()),
-                 pa.array([[dict(zip(("start", "end", "lang"), s)) for s in f[2]] for f in found], span)],
-                names=[*kept, "lang_pred", "score", "spans"])
+                 pa.array([[dict(zip(("start", "end", "lang"), s)) for s in f[2]] for f in found], span),
+                 pa.array([f[3] for f in found], pa.float64())],
+                names=[*kept, "lang_pred", "score", "spans", "certainty"])
 
     return documents.mapInArrow(
-        identify, schema + "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>")
+        identify, schema + "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>, certainty double")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sparkanalytics.llm import (bpe, chat, hash_forest, language_id, near_duplicates, packing, quality_classifier,
                                 quality_rules, queries, repeated_text, url_filter)
 from sparkanalytics.llm.cutting_stock import cut_patterns
@@ -242,6 +243,17 @@ def test_mixed_text_gets_spans():
     assert model.label(scores[5:8]).tolist() == [1, 1, 1]
 
 
+def test_clean_texts_in_several_known_languages_stay(spark, sf001):
+    documents = spark.read.parquet(f"{sf001}/documents.parquet")
+    parts = {r.lang: r.text for r in documents.filter("n_chars > 1000 and lang in ('en', 'de', 'fr')").groupBy("lang").agg(
+        F.min_by("text", "doc_id").alias("text")).collect()}
+    mixed = parts["en"][:450] + "\n" + parts["de"][:300] + "\n" + parts["fr"][:250]
+    added = documents.limit(1).withColumn("doc_id", F.lit(-1).cast("long")).withColumn("text", F.lit(mixed)).withColumn(
+        "lang", F.lit(None).cast("string")).select(*documents.columns)
+    kept = corpus_pipeline.keep_known_languages(spark, documents.unionByName(added), sf001)
+    assert kept.filter("doc_id = -1").count() == 1
+
+
 def test_empty_tables_and_odd_rows(spark, odd_documents):
     empty = odd_documents.limit(0)
     for documents in (odd_documents, empty):
