@@ -1,7 +1,7 @@
 """Quality rules whose thresholds adapt to each language and source.
 
 Word statistics of every document go into mergeable quantile sketches, one per language and
-source. Their quartiles give fences for each statistic; sources with few documents use the
+source. Their upper and lower quantiles give fences for each statistic; sources with few documents use the
 merged sketches of their language, and small languages those of all documents. A join brings
 the fences back to the documents.
 
@@ -25,13 +25,17 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOLS = "#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-#: Statistics under a fence, each with the least spread between quartiles that counts. It
-#: keeps a source in which nearly all documents score the same from rejecting the others.
+#: Statistics under a fence, each with the least distance from the median to the outer quantile
+#: that counts. It keeps a source in which nearly all documents score the same from rejecting
+#: the others.
 FENCED = {
-    "symbol_share": ("n_symbols / word_chars", 0.02),
-    "repeat_share": ("n_repeat_words / n_words", 0.1),
-    "word_length": ("word_chars / n_words", 1.0),
+    "symbol_share": ("n_symbols / word_chars", 0.01),
+    "repeat_share": ("n_repeat_words / n_words", 0.07),
+    "word_length": ("word_chars / n_words", 0.25),
 }
+#: Fences start at this quantile and its mirror image. Up to 15 % of bad documents in a source
+#: do not widen its fences.
+OUTER_QUANTILE = 0.85
 
 
 def word_counts(text: str) -> tuple[int, int, int, int, int]:
@@ -70,9 +74,8 @@ def count_words(documents: DataFrame) -> DataFrame:
 
 
 def _fences(sketch: str, spread: float, least: float) -> tuple[Column, Column]:
-    low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-    width = spread * F.greatest(high - low, F.lit(least))
-    return low - width, high + width
+    low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (1 - OUTER_QUANTILE, 0.5, OUTER_QUANTILE))
+    return low - spread * F.greatest(middle - low, F.lit(least)), high + spread * F.greatest(high - middle, F.lit(least))
 
 
 def source_fences(counts: DataFrame, spread: float, least_documents: int) -> DataFrame:
@@ -100,7 +103,8 @@ def judge_documents(documents: DataFrame, min_words: int = 50, max_repeat_percen
 
     Returns ``doc_id``, the five counts, ``base_failed`` and ``kept``. Sketches cover the
     documents that pass the base rules. A document is kept if it passes them and each of its
-    statistics lies within ``spread`` interquartile ranges of the quartiles of its group.
+    statistics lies beyond its group's outer quantiles by at most ``spread`` times their distance
+    from the median.
     """
     spark = documents.sparkSession
     path = new_work_dir(spark, "word-counts")

@@ -225,6 +225,14 @@ def test_word_counts():
     assert quality_rules.word_counts("a b c d a b c # x\n \n \nq\nq")[2:] == (1, 1, 6)
 
 
+def test_sources_with_other_habits_get_other_fences(spark):
+    rows = [("en", "prose", 100, 500, 0, 0, 0) for _ in range(300)]
+    rows += [("en", "lists", 100, 500, 0, 0, 10 + k % 21) for k in range(300)]
+    counts = frame(spark, rows, "lang string, source string, " + ", ".join(f"{c} long" for c in quality_rules.COUNTS))
+    highest = {r.of_source: r.repeat_share_high for r in quality_rules.source_fences(counts, 4.0, 200).collect()}
+    assert highest["prose"] < 0.35 < highest["lists"]
+
+
 def test_held_out_documents_are_judged_well(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     languages = queries.document_languages(spark, sf001).join(documents.select("doc_id", "lang"), "doc_id").filter("held_out")
