@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkanalytics.llm import bpe, language_id, near_duplicates, packing, quality_classifier, quality_rules
-from sparkanalytics.llm import chat, hash_forest, repeated_text, url_filter
+from sparkanalytics.llm import chat, hash_forest, ranked_search, repeated_text, token_counts, url_filter
 from sparkanalytics.llm.sampling import sample_groups
 
 #: Longest fitting rule wins; a rule is a host and the start of a path.
@@ -21,6 +21,8 @@ URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1
              ("com/fr/", "allow"), ("com/de/", "block")]
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
+#: Documents with more tokens do not fit into one context.
+CONTEXT_TOKENS = 1024
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -107,3 +109,16 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding, by inner product."""
     vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return hash_forest.nearest_vectors(vectors, F.col("vec_id") % 20 == 0, neighbours=20)
+
+
+def documents_for_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to look for leaked test passages."""
+    return ranked_search.search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=50)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes and tokens of every document, and whether it exceeds one context."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(documents, _tokenizer("byte_bpe_50k.json")).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
