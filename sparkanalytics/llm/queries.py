@@ -97,7 +97,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur twice."""
     return repeated_text.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256",
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ A byte goes if some string of ``length`` bytes that covers it also starts elsewh
 string (a window) has an anchor: the place in it where a rolling hash is least. Equal windows
 have equal anchors, so only windows whose anchor occurs twice can repeat. Neighbouring windows
 with one anchor form a stretch. Stretches that occur as a whole several times repeat for sure.
-The other stretches of a repeated anchor are sorted by anchor into shards of bounded size; each
-shard's suffix array and common prefixes tell which windows repeat. An anchor that spans shards
-has its windows matched across them by digest.
+The other stretches of a repeated anchor are dealt into shards of bounded size; each shard's suffix
+array and common prefixes tell which windows repeat. An anchor with more text than a shard takes is
+dealt over several. Each of them sorts the digests of its different windows and cuts them into slices,
+and the same slice of all shards is merged by binary search.
 
 Texts are compared as UTF-8 bytes; null counts as empty. Repeated rows repeat each other, so
 long texts among them are removed whole. Ids may be null or repeated; an empty table stays empty.
@@ -112,41 +113,57 @@ def _ranges(flags: np.ndarray) -> list[dict]:
 
 
 RANGES = "array<struct<first: int, last: int>>"
+RANGE_LIST = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
+
+
+def _place_in_shards(spans: DataFrame) -> DataFrame:
+    """Number the shards that each anchor's spans are dealt to; most anchors need one ``block``."""
+    large = spans.groupBy("anchor").agg(F.sum(F.octet_length("span")).alias("size")).filter(F.col("size") > SHARD_BYTES)
+    large = large.select("anchor", F.ceil(2 * F.col("size") / SHARD_BYTES).cast("int").alias("blocks"))
+    placed = spans.join(large, "anchor", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    return placed.withColumn("block", F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int"))
 
 
 def _compare_in_shards(spans: DataFrame, length: int) -> DataFrame:
     """Repeated windows of stretches that share an anchor (``anchor, digest, windows, span``).
 
-    Returns ``anchor, digest`` and ``ranges`` of repeated windows. For anchors at a shard's
-    ends, ``open`` also has the digest of each different window, to be matched with other
-    shards; its repetitions inside the shard are known to repeat already.
+    Returns ``anchor, digest`` and ``ranges`` of repeated windows. For anchors dealt over several
+    shards there are also rows with a ``slice``: the sorted digests of different ``windows``, with
+    the stretch (``owners``) and the place (``firsts``) of each; repetitions inside the shard are
+    known to repeat already.
     """
-    kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
+    def slices(anchor, blocks, spans_of):
+        at = [np.arange(windows) for _, windows, _ in spans_of]
+        digests = np.concatenate([byte_sums(np.frombuffer(span, dtype=np.uint8))(a, a + length)
+                                  for a, (_, _, span) in zip(at, spans_of)])
+        owners = np.repeat(np.array([digest for digest, _, _ in spans_of]), [len(a) for a in at])
+        windows, different = np.unique(digests, return_index=True)
+        owners, firsts = owners[different], np.concatenate(at)[different]
+        # equal parts of the range of digests
+        cuts = np.searchsorted(windows, np.array([(k << 64) // blocks for k in range(blocks)], dtype=np.uint64))
+        for k, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(windows)])):
+            yield anchor, k, windows[a:b].view(np.int64), owners[a:b], firsts[a:b]
 
     def compare(batches):
         def resolve(shard):
             found = repeated_windows([s[3] for s in shard], [s[2] for s in shard], length)
-            ends = {shard[0][0], shard[-1][0]}
-            counts = np.array([windows if anchor in ends else 0 for anchor, _, windows, _ in shard])
-            at = [np.arange(n) for n in counts]
-            digests = np.concatenate([
-                byte_sums(np.frombuffer(span, dtype=np.uint8))(a, a + length) if len(a) else np.zeros(0, dtype=np.uint64)
-                for a, (_, _, _, span) in zip(at, shard)]).view(np.int64)
-            different = np.sort(np.unique(digests, return_index=True)[1])
-            bounds = np.searchsorted(different, np.concatenate([[0], np.cumsum(counts)]))
-            opened = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.StructArray.from_arrays(
-                [pa.array(np.concatenate(at)[different], pa.int32()), pa.array(digests[different], pa.int64())],
-                names=["first", "window"]))
+            parted: dict[tuple[int, int], list] = {}
+            for anchor, digest, windows, span, _, blocks in shard:
+                if blocks > 1:
+                    parted.setdefault((anchor, blocks), []).append((digest, windows, span))
+            cut = [part for (anchor, blocks), spans_of in parted.items() for part in slices(anchor, blocks, spans_of)]
+            none, more = [None] * len(shard), [None] * len(cut)
             return pa.RecordBatch.from_arrays(
-                [pa.array([s[0] for s in shard], pa.int64()), pa.array([s[1] for s in shard], pa.int64()),
-                 pa.array([_ranges(f) for f in found], kind), opened],
-                names=["anchor", "digest", "ranges", "open"])
+                [pa.array([s[0] for s in shard] + [c[0] for c in cut], pa.int64()),
+                 pa.array([s[1] for s in shard] + more, pa.int64()), pa.array([_ranges(f) for f in found] + more, RANGE_LIST),
+                 pa.array(none + [c[1] for c in cut], pa.int32()), pa.array(none + [c[2] for c in cut], pa.list_(pa.int64())),
+                 pa.array(none + [c[3] for c in cut], pa.list_(pa.int64())), pa.array(none + [c[4] for c in cut], pa.list_(pa.int32()))],
+                names=["anchor", "digest", "ranges", "slice", "windows", "owners", "firsts"])
 
         shard, held = [], 0
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "digest", "windows", "span"))):
-                full = held >= SHARD_BYTES and row[0] != shard[-1][0]
-                if full or held >= 2 * SHARD_BYTES:
+            for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "digest", "windows", "span", "block", "blocks"))):
+                if held >= SHARD_BYTES // 2 and (row[0], row[4]) != (shard[-1][0], shard[-1][4]):
                     yield resolve(shard)
                     shard, held = [], 0
                 shard.append(row)
@@ -154,8 +171,58 @@ def _compare_in_shards(spans: DataFrame, length: int) -> DataFrame:
         if shard:
             yield resolve(shard)
 
-    return spans.select("anchor", "digest", "windows", "span").mapInArrow(
-        compare, f"anchor long, digest long, ranges {RANGES}, open array<struct<first: int, window: long>>")
+    placed = _place_in_shards(spans).repartition("anchor", "block").sortWithinPartitions("anchor", "block")
+    return placed.select("anchor", "digest", "windows", "span", "block", "blocks").mapInArrow(
+        compare, f"anchor long, digest long, ranges {RANGES}, slice int, windows array<long>, owners array<long>, firsts array<int>")
+
+
+def shared_by_slices(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> dict[int, list[dict]]:
+    """Windows that occur in several sorted arrays (digests, owners, firsts), as ranges for each owner."""
+    seen, owners, firsts = parts[0]
+    repeated = np.zeros(len(seen), dtype=bool)
+    for windows, own, first in parts[1:]:
+        at = np.searchsorted(seen, windows)
+        known = seen[np.minimum(at, len(seen) - 1)] == windows if len(seen) else np.zeros(len(windows), dtype=bool)
+        repeated[at[known]] = True
+        # the new ones go to their places; known ones stay as well, to be reported for their own stretch
+        seen, owners, firsts = (np.insert(a, at, b) for a, b in ((seen, windows), (owners, own), (firsts, first)))
+        repeated = np.insert(repeated, at, known)
+    found: dict[int, list[int]] = {}
+    for owner, first in zip(owners[repeated].tolist(), firsts[repeated].tolist()):
+        found.setdefault(owner, []).append(first)
+    out = {}
+    for owner, places in found.items():
+        flags = np.zeros(max(places) + 1, dtype=bool)
+        flags[places] = True
+        out[owner] = _ranges(flags)
+    return out
+
+
+def _merge_slices(compared: DataFrame) -> DataFrame:
+    """Windows that several shards of an anchor have: ``anchor, digest`` and ``ranges``."""
+    def merge(batches):
+        def resolve(anchor, parts):
+            found = shared_by_slices(parts)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([anchor] * len(found), pa.int64()), pa.array(list(found), pa.int64()),
+                 pa.array(list(found.values()), RANGE_LIST)], names=["anchor", "digest", "ranges"])
+
+        current, parts = None, []
+        for batch in batches:
+            lists = [batch.column(c) for c in ("windows", "owners", "firsts")]
+            for row, key in enumerate(zip(batch.column("anchor").to_pylist(), batch.column("slice").to_pylist())):
+                if parts and key != current:
+                    yield resolve(current[0], parts)
+                    parts = []
+                current = key
+                windows, owners, firsts = (c[row].values.to_numpy() for c in lists)
+                parts.append((windows.view(np.uint64), owners, firsts))
+        if parts:
+            yield resolve(current[0], parts)
+
+    slices = compared.filter("slice is not null").select("anchor", "slice", "windows", "owners", "firsts")
+    return slices.repartition("anchor", "slice").sortWithinPartitions("anchor", "slice").mapInArrow(
+        merge, f"anchor long, digest long, ranges {RANGES}")
 
 
 def find_repeats(documents: DataFrame, length: int) -> DataFrame:
@@ -195,22 +262,16 @@ def find_repeats(documents: DataFrame, length: int) -> DataFrame:
     spans = documents.select(text_key().alias("key"), "text").join(wanted, "key").select("text", "stretches").mapInArrow(
         cut, "anchor long, digest long, windows int, span binary")
     spans = stored(spans.groupBy("anchor", "digest").agg(F.first("windows").alias("windows"), F.first("span").alias("span")), "spans")
-    compared = stored(_compare_in_shards(
-        spans.repartitionByRange("anchor", "digest").sortWithinPartitions("anchor", "digest"), length), "compared")
-    windows = compared.select("anchor", "digest", F.inline("open"))
-    matched = windows.groupBy("anchor", "window").agg(F.count("*").alias("n")).filter("n > 1")
-    across = windows.join(matched, ["anchor", "window"]).groupBy("anchor", "digest").agg(
-        F.collect_list(F.struct("first", F.col("first").alias("last"))).cast(RANGES).alias("across"))
-    partly = compared.join(across, ["anchor", "digest"], "left").select(
-        "anchor", "digest", F.concat("ranges", F.coalesce("across", F.array().cast(RANGES))).alias("ranges"))
+    compared = stored(_compare_in_shards(spans, length), "compared")
+    partly = compared.filter("slice is null").select("anchor", "digest", "ranges").unionByName(_merge_slices(compared))
 
     # a stretch found several times repeats whole; only the single ones need what was compared
     whole = F.array(F.struct(F.lit(0).alias("first"), (F.col("windows") - 1).alias("last"))).cast(RANGES)
     ranges = placed.filter("n > 1").select("key", "start", whole.alias("ranges")).unionByName(
         placed.filter("n = 1").join(partly, ["anchor", "digest"]).select("key", "start", "ranges"))
-    return ranges.withColumn("range", F.explode("ranges")).groupBy("key").agg(
-        F.collect_list(F.struct((F.col("start") + F.col("range.first")).alias("first"),
-                                (F.col("start") + F.col("range.last")).alias("last"))).alias("ranges"))
+    moved = F.transform("ranges", lambda r: F.struct((F.col("start") + r["first"]).alias("first"),
+                                                     (F.col("start") + r["last"]).alias("last")))
+    return ranges.filter(F.size("ranges") > 0).groupBy("key").agg(F.flatten(F.collect_list(moved)).alias("ranges"))
 
 
 def removed_runs(ranges: list[dict] | None, length: int) -> list[tuple[int, int]]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import struct
+import unicodedata
 
 from tokenizers import Tokenizer
 
@@ -13,6 +14,14 @@ MAX_CACHED_WORDS = 200_000
 MAX_CACHED_CHARS = 64
 
 
+def ends_alphanumeric(word: str) -> bool:
+    """Whether a word ends in a letter or digit once it is normalised and lower-cased.
+
+    Some letters then end in a combining mark, which joins the punctuation after it.
+    """
+    return unicodedata.normalize("NFC", unicodedata.normalize("NFC", word[-1]).lower())[-1].isalnum()
+
+
 class WordEncoder(dict):
     """Maps a blank-separated word to its ids as little-endian 32-bit bytes.
 
@@ -33,7 +42,7 @@ class WordEncoder(dict):
             data = struct.pack(f"<{len(ids)}I", *ids)
         else:
             head = word.rstrip(CLOSING)
-            if head and len(head) < len(word) and head[-1].isalnum():
+            if head and len(head) < len(word) and ends_alphanumeric(head):
                 data = self[head] + self[word[len(head):]]
             else:
                 ids = self.tokenizer.encode(word, add_special_tokens=False).ids

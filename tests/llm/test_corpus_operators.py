@@ -14,6 +14,7 @@ import corpus_pipeline
 from sparkanalytics.llm import (bpe, chat, hash_forest, language_id, near_duplicates, packing, quality_classifier,
                                 quality_rules, queries, repeated_text, url_filter)
 from sparkanalytics.llm.cutting_stock import cut_patterns
+from sparkanalytics.llm.tokens import word_encoder
 from sparkanalytics.llm.suffixes import common_prefixes, suffix_array
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, score string"
@@ -278,3 +279,25 @@ def test_empty_tables_and_odd_rows(spark, odd_documents):
     assert url_filter.filter_urls(frame(spark, [], "page_id long, url string"), queries.URL_RULES).count() == 0
     assert chat.render_conversations(frame(spark, [], "conv_id long, turn long, role string, text string")).count() == 0
     assert hash_forest.nearest_vectors(frame(spark, [], "vec_id long, embedding array<double>"), F.lit(True)).count() == 0
+
+
+def test_word_ids_before_closing_punctuation_match_the_library():
+    """Every letter, also those that end in a combining mark once normalised or lower-cased."""
+    text = tokenizer("word_bpe_49k.json")
+    reference, encoder = Tokenizer.from_str(text), word_encoder(text)
+    words = [f"a{chr(c)}." for c in range(0x80, 0x30000) if chr(c).isalnum() and not 0x3400 <= c < 0xD7A4 and c < 0x1FFFF]
+    for word, wanted in zip(words, reference.encode_batch(words, add_special_tokens=False)):
+        assert np.frombuffer(encoder.encode(word), "<u4").tolist() == wanted.ids, ascii(word)
+
+
+def test_passages_of_over_fifty_words_are_cut_across_documents(spark, sf0001):
+    """Made-up passages of 51 to 80 short words, each in two otherwise different documents."""
+    chance = np.random.default_rng(4)
+    prose = lambda n: " ".join("".join(chance.choice(list("abdeilnorstu"), int(k))) for k in chance.integers(3, 9, n))
+    passages = [prose(n) for n in (51, 60, 80)]
+    texts = [f"{prose(70)} {passage} {prose(70)}" for passage in passages for _ in range(2)] + [prose(200), None, ""]
+    rows = [(i, t, "en", "s", len(t or "")) for i, t in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.remove_repeated_passages(spark, documents, sf0001).collect()}
+    assert all(passages[i // 2][5:-5] not in left[i] and len(left[i]) > 500 for i in range(6))
+    assert left[6] == texts[6]
