@@ -20,6 +20,8 @@ from sparkanalytics.session import new_work_dir
 
 #: Below this certainty of its spans a text is in no languages that the corpus is labelled with.
 LEAST_LANGUAGE_CERTAINTY = 0.5
+#: Passages of some 50 words are longer than this; shorter repetitions stay.
+PASSAGE_BYTES = 250
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +44,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes that occur twice; documents of nothing else go."""
-    left = repeated_text.remove_repeats(docs)
+    """Cut strings of PASSAGE_BYTES bytes that occur twice; documents of nothing else go."""
+    left = repeated_text.remove_repeats(docs, PASSAGE_BYTES)
     text = F.make_valid_utf8(F.col("kept").cast("string"))
     changed = left.withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("text")))
     kept = changed.filter((F.col("n_removed") == 0) | (F.octet_length("kept") > 0))
