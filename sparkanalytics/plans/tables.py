@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkanalytics.operators import cells as C
+from sparkanalytics.operators.cell_history import cell_versions
 from sparkanalytics.session import new_work_dir
 from sparkanalytics.sources import catalog
+from sparkanalytics.sources import keyed_store as store
 from sparkanalytics.sources.tables import read_table
 
 SNAPSHOT_FAMILIES = ("description", "courses", "home")
@@ -283,26 +285,86 @@ def table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(steps, "step int, action string, result boolean, n_rows bigint")
 
 
-def student_table_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Create the student table, load the snapshot, add ``contact``, apply the change
-    batch and store the new snapshot as a new table; returns the new table's cells.
+def _student_table(spark: SparkSession, label: str, table: str | None, out: str | None) -> tuple[str, str]:
+    """The name of the table to work on and a folder for its output; both new if not given."""
+    out = out or new_work_dir(spark, label)
+    return table or f"{_fresh_database(spark, label)}.students", out
 
-    Invalid changes go to ``<out>/quarantine``. The input snapshot is never modified.
+
+def open_student_table(spark: SparkSession, data_dir: str, table: str, location: str) -> bool:
+    """Create the student table and fill it from ``student_rows``, unless it exists; then keep it.
+
+    The family ``contact`` is added either way. Returns whether the table is new.
+    """
+    created = store.create_store(spark, table, SNAPSHOT_FAMILIES, location)
+    store.add_store_family(spark, table, ADDED_FAMILY)
+    if created:
+        store.load_rows(spark, table, snapshot(spark, data_dir))
+    return created
+
+
+def student_table_job(spark: SparkSession, data_dir: str, table: str | None = None, out: str | None = None) -> DataFrame:
+    """Open the student table, apply the change batch to it and return its cells.
+
+    ``table`` names the catalog table to keep current; it is created and loaded only if it does
+    not exist (by default a new one is made). Invalid changes go to ``<out>/quarantine``. Running
+    the job again on its own table changes no cell. The input snapshot is never modified.
     """
-    out = out or new_work_dir(spark, "student_table")
-    db = f"students_{uuid.uuid4().hex[:10]}"
-    catalog.create_database(spark, db, f"{out}/tables")
-    current = f"{db}.students"
-    catalog.create_table(spark, current, SNAPSHOT_FAMILIES)
-    catalog.load_table(spark, current, snapshot(spark, data_dir))
-    catalog.add_family(spark, current, ADDED_FAMILY)
+    table, out = _student_table(spark, "student_table", table, out)
+    open_student_table(spark, data_dir, table, f"{out}/students")
     batch = changes(spark, data_dir)
-    C.invalid_changes(batch, FAMILIES).write.parquet(f"{out}/quarantine")
-    stored = spark.table(current)
-    applied = C.apply_changes(C.scan_cells(stored, FAMILIES), C.valid_changes(batch, FAMILIES))
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    catalog.save_snapshot(C.cells_to_table(applied, FAMILIES), f"{db}.students_next", buckets)
-    return C.scan_cells(spark.table(f"{db}.students_next"), FAMILIES)
+    C.invalid_changes(batch, FAMILIES).write.mode("overwrite").parquet(f"{out}/quarantine")
+    store.apply_to_store(spark, table, batch.where(C.rejection_reason(FAMILIES).isNull()))
+    return C.scan_cells(store.current_rows(spark, table), FAMILIES)
+
+
+def student_table_update_job(spark: SparkSession, data_dir: str, table: str | None = None,
+                             out: str | None = None) -> DataFrame:
+    """Keep one student table current with a delivery of changes per month of ``written_at`` (UTC).
+
+    The table is created only if absent, and every delivery is applied to it under its own name.
+    A late change keeps its place in seq order, and a repeated delivery changes no cell. Returns a
+    row per month: valid and invalid changes, and the row keys with a cell and cells afterwards.
+    Invalid changes go to ``<out>/quarantine/month=…``.
+    """
+    table, out = _student_table(spark, "student_updates", table, out)
+    open_student_table(spark, data_dir, table, f"{out}/students")
+    month = F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds("written_at") / 86400).cast("int")), "month")
+    deliveries = new_work_dir(spark, "deliveries")
+    C.classify_changes(changes(spark, data_dir), FAMILIES).withColumn("month", month) \
+        .write.partitionBy("month").parquet(deliveries)
+    delivered = spark.read.parquet(deliveries).withColumn("month", F.col("month").cast("date"))
+    delivered.where(F.col("reason").isNotNull()).select("seq", "op", "row_key", "family", "qualifier", "reason", "month") \
+        .write.mode("overwrite").partitionBy("month").parquet(f"{out}/quarantine")
+    counts = delivered.groupBy("month").agg(F.count(F.when(F.col("reason").isNull(), 1)).alias("n_valid"),
+                                            F.count("reason").alias("n_invalid")).orderBy("month").collect()
+    rows = []
+    for r in counts:  # one update per month
+        store.apply_to_store(spark, table, delivered.where(F.col("month").eqNullSafe(F.lit(r["month"])) & F.col("reason").isNull()))
+        cells = sum(F.coalesce(F.size(f), F.lit(0)) for f in FAMILIES)
+        n = store.current_rows(spark, table).agg(F.count(F.lit(1)), F.coalesce(F.sum(cells), F.lit(0))).first()
+        rows.append((r["month"], r["n_valid"], r["n_invalid"], n[0], n[1]))
+    return spark.createDataFrame(rows, "month date, n_valid bigint, n_invalid bigint, n_rows bigint, n_cells bigint")
+
+
+STUDENT_TABLE_UPDATES_SQL = "WITH " + _CELLS_CTE + "," + _VALID_CTE + """,
+months AS (SELECT date_trunc('month', written_at)::DATE AS month, count(*) AS n FROM ch GROUP BY ALL),
+good AS (SELECT m.month, v.* FROM months m JOIN valid v ON date_trunc('month', v.written_at)::DATE <= m.month),
+puts AS (SELECT month, row_key, family, qualifier, max(seq) AS seq FROM good WHERE op = 'put'
+         GROUP BY month, row_key, family, qualifier),
+dels AS (SELECT month, row_key, max(seq) AS dseq FROM good WHERE op = 'delete' GROUP BY month, row_key),
+kept AS (
+  SELECT p.month, p.row_key, p.family, p.qualifier FROM puts p LEFT JOIN dels d USING (month, row_key)
+  WHERE d.dseq IS NULL OR p.seq > d.dseq
+  UNION
+  SELECT m.month, c.row_key, c.family, c.qualifier FROM months m CROSS JOIN cells c
+  WHERE NOT EXISTS (SELECT 1 FROM dels d WHERE d.month = m.month AND d.row_key = c.row_key))
+SELECT m.month, (SELECT count(*) FROM valid v WHERE date_trunc('month', v.written_at)::DATE = m.month)::BIGINT AS n_valid,
+       (m.n - (SELECT count(*) FROM valid v WHERE date_trunc('month', v.written_at)::DATE = m.month))::BIGINT AS n_invalid,
+       (SELECT count(DISTINCT row_key) FROM kept k WHERE k.month = m.month)::BIGINT AS n_rows,
+       (SELECT count(*) FROM kept k WHERE k.month = m.month)::BIGINT AS n_cells
+FROM months m
+"""
 
 
 CHANGE_LOG_DAILY_SQL = """
@@ -328,3 +390,24 @@ def change_log_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(ok & (F.col("op") == "delete"), 1)).alias("n_deletes"),
         F.count(F.lit(1)).alias("n_changes"),
         F.count(F.when(~ok, 1)).alias("n_invalid"))
+
+
+TABLE_CELL_HISTORY_SQL = "WITH " + _CELLS_CTE + "," + _VALID_CTE + """,
+versions AS (
+  SELECT row_key, family, qualifier, value, NULL::BIGINT AS from_seq FROM cells
+  UNION ALL SELECT row_key, family, qualifier, value, seq FROM valid WHERE op = 'put'),
+ends AS (
+  SELECT v.*, row_number() OVER cell AS version, lead(from_seq) OVER cell AS next_put,
+         (SELECT min(d.seq) FROM valid d WHERE d.op = 'delete' AND d.row_key = v.row_key
+            AND (v.from_seq IS NULL OR d.seq > v.from_seq)) AS next_delete
+  FROM versions v WINDOW cell AS (PARTITION BY row_key, family, qualifier ORDER BY from_seq NULLS FIRST))
+SELECT row_key, family, qualifier, version::INTEGER AS version, value, from_seq, least(next_put, next_delete) AS to_seq,
+       CASE WHEN least(next_put, next_delete) = next_put THEN 'put'
+            WHEN next_delete IS NOT NULL THEN 'delete' END AS ended_by
+FROM ends
+"""
+
+
+def table_cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every cell with the change that ended it, e.g. to audit or undo changes."""
+    return cell_versions(snapshot_cells(spark, data_dir), valid(spark, data_dir))

@@ -1,8 +1,7 @@
 """Keyed tables in the Spark catalog: create, load, add a family, drop.
 
 A keyed table is a Parquet table ``(row_key string, <family> map<string,string>, …)``.
-Snapshots are stored bucketed and sorted by ``row_key``, so later joins on the key
-need no shuffle of the stored side and key filters prune buckets.
+``keyed_store`` keeps such a table current under its own name.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkanalytics.operators.cells import check_family_names
 
 
-def _quote(name: str) -> str:
+def quote_name(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
@@ -28,7 +27,7 @@ def create_table(spark: SparkSession, name: str, families: Sequence[str]) -> boo
     if spark.catalog.tableExists(name):
         return False
     cols = ", ".join(["`row_key` STRING"] + [f"`{f}` MAP<STRING, STRING>" for f in families])
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({cols}) USING parquet")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({cols}) USING parquet")
     return True
 
 
@@ -48,7 +47,7 @@ def add_family(spark: SparkSession, name: str, family: str) -> bool:
     if family in cols:
         return False
     check_family_names([c for c in cols if c != "row_key"] + [family])
-    spark.sql(f"ALTER TABLE {_quote(name)} ADD COLUMNS (`{family}` MAP<STRING, STRING>)")
+    spark.sql(f"ALTER TABLE {quote_name(name)} ADD COLUMNS (`{family}` MAP<STRING, STRING>)")
     return True
 
 
@@ -56,10 +55,5 @@ def drop_table(spark: SparkSession, name: str) -> bool:
     """Drop a table and its stored data; returns False when there is no such table."""
     if not spark.catalog.tableExists(name):
         return False
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
     return True
-
-
-def save_snapshot(table: DataFrame, name: str, buckets: int, mode: str = "errorifexists") -> None:
-    """Store a snapshot as a new catalog table bucketed and sorted by ``row_key``."""
-    table.write.mode(mode).format("parquet").bucketBy(buckets, "row_key").sortBy("row_key").saveAsTable(name)

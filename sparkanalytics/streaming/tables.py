@@ -1,76 +1,56 @@
 """Applying a change log to a keyed table while the changes stream in.
 
-Changes are de-duplicated by seq in streaming state (redeliveries pass once). Each
-micro-batch writes, to its own batch folders, the invalid changes with their reason,
-the latest valid put per cell (with its seq) and the latest delete per row. The
-current table merges the snapshot with all batches, keeping the greatest seq per cell
-and per row delete, so arrival order, replays and restarts do not change the result:
-a late change never overwrites a later-seq one. ``compact`` folds the batches into a
-new snapshot table.
+Every micro-batch is applied to the stored table itself (``sources.keyed_store``), which remembers the
+last seq of every cell and the last delete of every row. So arrival order, redeliveries, replayed
+batches and restarts do not change the result: a late change never overwrites a later one. No
+streaming state is kept. Invalid changes go to a quarantine with their reason.
+
+A batch rewrites the table, though only its changes are shuffled; on a large table choose a trigger
+interval that gathers changes worth a rewrite.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkanalytics.operators import cells as C
-from sparkanalytics.streaming.batch_table import BatchTable, once_per_batch, run_to_end, use_rocksdb_state
+from sparkanalytics.sources import keyed_store as store
+from sparkanalytics.streaming.batch_table import BatchTable, once_per_batch, run_to_end
 
-CHANGE_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("op", T.StringType()),
-    T.StructField("row_key", T.StringType()), T.StructField("family", T.StringType()),
-    T.StructField("qualifier", T.StringType()), T.StructField("value", T.StringType()),
-])
-BAD_SCHEMA = T.StructType(CHANGE_SCHEMA.fields[:5] + [T.StructField("reason", T.StringType())])
+CHANGE_COLUMNS = ["seq", "op", "row_key", "family", "qualifier", "value"]
+BAD_SCHEMA = T.StructType([T.StructField("seq", T.LongType())] + [
+    T.StructField(name, T.StringType()) for name in ("op", "row_key", "family", "qualifier", "reason")])
 
 
-class ChangeTables:
-    def __init__(self, out: str):
-        self.changes = BatchTable(f"{out}/changes", CHANGE_SCHEMA)
-        self.quarantine = BatchTable(f"{out}/quarantine", BAD_SCHEMA)
+def start_apply_changes(changes: DataFrame, table: str, checkpoint: str, out: str, available_now: bool = True,
+                        interval: str = "10 minutes"):
+    """Start the stream of change rows into the keyed table named ``table``; returns the StreamingQuery.
 
-
-def start_apply_changes(changes: DataFrame, families: Sequence[str], checkpoint: str, out: str,
-                        available_now: bool = True):
-    """Start the stream over change rows; returns the StreamingQuery."""
-    use_rocksdb_state(changes.sparkSession)
-    tables = ChangeTables(out)
-    fams = list(families)
+    The table must have been made by ``keyed_store.create_store``. Without ``available_now`` the
+    stream keeps running and applies a batch every ``interval``.
+    """
+    families = C.family_columns(changes.sparkSession.table(table))
+    quarantine = BatchTable(f"{out}/quarantine", BAD_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        classified = batch.withColumn("reason", C.rejection_reason(fams))
-        tables.quarantine.write(classified.where(F.col("reason").isNotNull()), batch_id)
-        good = classified.where(F.col("reason").isNull()).drop("reason")
-        tables.changes.write(C.compact_changes(good), batch_id)
+        classified = batch.withColumn("reason", C.rejection_reason(families))
+        quarantine.write(classified.where(F.col("reason").isNotNull()), batch_id)
+        store.apply_to_store(batch.sparkSession, table, classified.where(F.col("reason").isNull()))
 
-    unique = changes.select(*[f.name for f in CHANGE_SCHEMA.fields]).dropDuplicates(["seq"])
-    writer = (unique.writeStream.outputMode("append").foreachBatch(once_per_batch(process))
+    writer = (changes.select(*CHANGE_COLUMNS).writeStream.outputMode("append").foreachBatch(once_per_batch(process))
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
-def current_cells(snapshot_cells: DataFrame, out: str) -> DataFrame:
-    """The table's cells now: the snapshot with every batch's changes applied."""
-    spark = snapshot_cells.sparkSession
-    applied = ChangeTables(out).changes.read(spark).drop("batch_id")
-    return C.apply_changes(snapshot_cells, applied)
-
-
 def current_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return ChangeTables(out).quarantine.read(spark).drop("batch_id")
-
-
-def compact(snapshot_cells: DataFrame, out: str, families: Sequence[str], path: str) -> None:
-    """Write the current table as a new wide snapshot (one map column per family)."""
-    C.cells_to_table(current_cells(snapshot_cells, out), families).write.parquet(path)
+    """Every invalid change that has arrived, once."""
+    return BatchTable(f"{out}/quarantine", BAD_SCHEMA).read(spark).drop("batch_id").distinct()
 
 
-def run_apply_changes(snapshot_cells: DataFrame, changes: DataFrame, families, checkpoint: str,
-                      out: str) -> DataFrame:
-    run_to_end(start_apply_changes(changes, families, checkpoint, out))
-    return current_cells(snapshot_cells, out)
+def run_apply_changes(changes: DataFrame, table: str, checkpoint: str, out: str) -> DataFrame:
+    """Apply all changes that are there now; returns the table's cells."""
+    run_to_end(start_apply_changes(changes, table, checkpoint, out))
+    return C.scan_cells(store.current_rows(changes.sparkSession, table))

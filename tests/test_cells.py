@@ -2,6 +2,7 @@
 
 import pytest
 
+from sparkanalytics.operators.cell_history import cell_versions
 from sparkanalytics.operators import cells as C
 from sparkanalytics.sources import catalog
 
@@ -99,3 +100,17 @@ def test_catalog_create_drop_twice(spark, tmp_path):
     assert catalog.drop_table(spark, name) is True
     assert catalog.drop_table(spark, name) is False
     assert not (tmp_path / "db" / "students").exists()
+
+
+def test_versions_end_at_the_next_put_or_delete(spark):
+    """A made-up row and cell with most of the changes, cut into periods of any size."""
+    cells = spark.createDataFrame([("1", "a", "x", "old"), ("2", "a", "x", "old")], "row_key string, family string, qualifier string, value string")
+    log = [(1, "put", "1", "a", "x", "p"), (2, "put", "1", "a", "y", "q"), (4, "delete", "1", None, None, None),
+           (5, "delete", "1", None, None, None), (7, "put", "1", "a", "x", "p"), (9, "put", "1", "a", "x", "r")]
+    valid = spark.createDataFrame(log, "seq long, op string, row_key string, family string, qualifier string, value string")
+    wanted = [("1", "a", "x", 1, "old", None, 1, "put"), ("1", "a", "x", 2, "p", 1, 4, "delete"),
+              ("1", "a", "x", 3, "p", 7, 9, "put"), ("1", "a", "x", 4, "r", 9, None, None),
+              ("1", "a", "y", 1, "q", 2, 4, "delete"), ("2", "a", "x", 1, "old", None, None, None)]
+    for size in (1, 2, 100):
+        assert sorted(map(tuple, cell_versions(cells, valid, size).collect())) == wanted
+    assert cell_versions(cells, valid.limit(0)).count() == 2
