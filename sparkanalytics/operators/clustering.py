@@ -62,14 +62,19 @@ def update_centroids(assigned: DataFrame) -> DataFrame:
 
 
 def step(assigned: DataFrame, centroids: Sequence[tuple[float, float]]) -> DataFrame:
-    """One update with empty clusters kept: ``(cluster, cx, cy, n)`` for all k ids."""
+    """One update with empty clusters kept: ``(cluster, cx, cy, n)`` for all k ids.
+
+    The former centroids join the points as rows that do not count. A join on the computed cluster
+    would make Spark search for the nearest centroid once more, inside every filter.
+    """
     spark = assigned.sparkSession
     ids = spark.createDataFrame([(i, float(cx), float(cy)) for i, (cx, cy) in enumerate(centroids)],
                                 "cluster int, px double, py double")
-    means = update_centroids(assigned)
-    joined = F.broadcast(ids).join(means, "cluster", "left")
-    return joined.select("cluster", F.coalesce("cx", "px").alias("cx"), F.coalesce("cy", "py").alias("cy"),
-                         F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+    rows = assigned.select("cluster", "x", "y").unionByName(ids, allowMissingColumns=True)
+    n = F.count("x")
+    return rows.groupBy("cluster").agg(
+        F.coalesce(F.try_divide(F.sum("x"), n), F.max("px")).alias("cx"),
+        F.coalesce(F.try_divide(F.sum("y"), n), F.max("py")).alias("cy"), n.alias("n"))
 
 
 def cluster_members(assigned: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -227,6 +232,14 @@ def _advance(run: Run, p: int, got: dict, changed: int) -> None:
             run.done = True
 
 
+def cluster_costs(points: DataFrame, runs: Sequence[Run]) -> list[list[tuple[int, float]]]:
+    """For every run and cluster, the points nearest to its last centroid and the sum of their
+    squared distances to it, in one scan."""
+    stats = _one_pass(points, list(enumerate(runs))) if runs else {}
+    return [[(int(got[c]["n"]), float(got[c]["sse"])) if c in got else (0, 0.0) for c in range(run.k)]
+            for run, got in ((run, stats.get(i, {})) for i, run in enumerate(runs))]
+
+
 def total_cost(points: DataFrame, centroid_sets: Sequence[Centroids]) -> list[float]:
     """Sum of least squared distances of all points to each centroid set, one scan."""
     searched = points.select(*[nearest(F.col("x"), F.col("y"), cs)["d2"].alias(f"c{i}")
@@ -252,18 +265,18 @@ def final_centroids(run: Run) -> Centroids:
 
 
 def summarize_clusters(labelled: DataFrame, centroids: Centroids) -> DataFrame:
-    """Per cluster: size, centroid, bounding box, SSE and farthest squared distance."""
+    """Per cluster: size, centroid, bounding box, SSE and farthest squared distance.
+
+    ``labelled`` has ``x, y, cluster`` and ``d2``. Empty clusters come from rows that do not count.
+    """
     spark = labelled.sparkSession
     ids = spark.createDataFrame([(i, float(cx), float(cy)) for i, (cx, cy) in enumerate(centroids)],
                                 "cluster int, cx double, cy double")
-    with_c = labelled.join(F.broadcast(ids), "cluster")
-    d2 = (F.col("x") - F.col("cx")) * (F.col("x") - F.col("cx")) + (F.col("y") - F.col("cy")) * (F.col("y") - F.col("cy"))
-    stats = with_c.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("n"), F.min("x").alias("min_x"), F.max("x").alias("max_x"),
-        F.min("y").alias("min_y"), F.max("y").alias("max_y"), F.sum(d2).alias("sse"), F.max(d2).alias("max_d2"))
-    out = F.broadcast(ids).join(stats, "cluster", "left")
-    return out.select("cluster", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "cx", "cy",
-                      "min_x", "max_x", "min_y", "max_y", "sse", "max_d2")
+    rows = labelled.select("cluster", "x", "y", "d2").unionByName(ids, allowMissingColumns=True)
+    return rows.groupBy("cluster").agg(
+        F.count("x").alias("n"), F.max("cx").alias("cx"), F.max("cy").alias("cy"), F.min("x").alias("min_x"),
+        F.max("x").alias("max_x"), F.min("y").alias("min_y"), F.max("y").alias("max_y"), F.sum("d2").alias("sse"),
+        F.max("d2").alias("max_d2"))
 
 
 def kmeans_fit(points: DataFrame, seeds: Sequence[tuple[float, float]] = DEFAULT_SEEDS,

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from sparkanalytics.functions.points import INF, NUMBER_PATTERN, with_point
 from sparkanalytics.operators import clustering as K
+from sparkanalytics.operators.quantiles import far_out
+from sparkanalytics.operators.seeding import starting_centroids
 from sparkanalytics.session import new_work_dir
 from sparkanalytics.sources import models
 from sparkanalytics.sources.tables import read_table, unique_rows
@@ -278,7 +280,7 @@ def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, centroid, bounding box, SSE and farthest distance of each final cluster."""
     points = valid_points(spark, data_dir)
     final = K.final_centroids(fit_default(points))
-    return K.summarize_clusters(K.assign(points, final).drop("d2"), final)
+    return K.summarize_clusters(K.assign(points, final), final)
 
 
 def kmeans_history_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -389,3 +391,66 @@ def kmeans_fit_labels(spark: SparkSession, data_dir: str) -> DataFrame:
                  K.nearest(F.col("x"), F.col("y"), K.final_centroids(r))["cluster"].alias("cluster"))
         for r in runs])).alias("l"))
     return labels.select("l.run_name", *KEY, "l.cluster")
+
+
+def continue_text_models(points: DataFrame, path: str, passes: int = 1) -> DataFrame:
+    """Load the text models under ``path`` and let every run go on from its model.
+
+    Returns ``run_name, cluster, model_x, model_y`` as read and ``cx, cy, n`` after the last pass.
+    """
+    spark = points.sparkSession
+    runs: dict[str, K.Run] = {}
+    for r in models.read_text_models(spark, path).orderBy("run_name", "cluster").collect():
+        runs.setdefault(r["run_name"], K.Run(r["run_name"], [], passes - 1)).seeds.append((r["x"], r["y"]))
+    rows = [(run.name, c, *run.seeds[c], cx, cy, n) for run in K.fit_runs(points, list(runs.values()))
+            for i, c, cx, cy, n in run.history if i == passes - 1]
+    return spark.createDataFrame(
+        rows, "run_name string, cluster int, model_x double, model_y double, cx double, cy double, n bigint")
+
+
+# --- without typed seeds --------------------------------------------------------------------
+
+POINT_OUTLIERS_SQL = "WITH " + _POINTS_CTE + """,
+q AS (SELECT quantile_cont(x, 0.25) AS x1, quantile_cont(x, 0.75) AS x3,
+             quantile_cont(y, 0.25) AS y1, quantile_cont(y, 0.75) AS y3 FROM points)
+SELECT source_file, line_no, x, y, line FROM points, q
+WHERE x < x1 - 3 * (x3 - x1) OR x > x3 + 3 * (x3 - x1) OR y < y1 - 3 * (y3 - y1) OR y > y3 + 3 * (y3 - y1)
+"""
+
+
+def point_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points more than three interquartile ranges outside the quartiles of x or y."""
+    points = valid_points(spark, data_dir)
+    return points.where(far_out(points, ["x", "y"])).select(*KEY, "x", "y", "line")
+
+
+def kmeans_auto_job(spark: SparkSession, data_dir: str, out: str | None = None, mode: str = "errorifexists",
+                    starts: int = 2, passes: int = 8) -> DataFrame:
+    """Cluster the points without typed seeds, for every number of clusters that a run asks for.
+
+    Far outliers are written to ``<out>/outliers`` and take no part. Starting centroids are chosen
+    from the data; the fits of all starts share one scan per pass, and the cheapest fit of each k is
+    saved under ``<out>/models/k=…``. Returns ``k, cluster, cx, cy, n, sse``.
+    """
+    out = out or new_work_dir(spark, "kmeans_auto")
+    points = valid_points(spark, data_dir).persist()
+    try:
+        outlying = far_out(points, ["x", "y"])
+        points.where(outlying).select(*KEY, "line").write.mode(mode).parquet(f"{out}/outliers")
+        kept = points.where(~outlying).select("x", "y").repartition(
+            int(spark.conf.get("spark.sql.shuffle.partitions"))).persist()
+        ks = sorted({r["k"] for r in kmeans_run_seeds(spark, data_dir).groupBy("run_name").agg(
+            F.count(F.lit(1)).alias("k")).select("k").distinct().collect()})
+        runs = [K.Run(str(k), start, passes) for k, sets in starting_centroids(kept, ks, starts).items() for start in sets]
+        K.fit_runs(kept, runs)
+        best: dict[int, tuple[float, list]] = {}
+        for run, costs in zip(runs, K.cluster_costs(kept, runs)):
+            rows = [(run.k, c, *centroid, *cost) for c, (centroid, cost) in enumerate(zip(run.centroids, costs))]
+            best[run.k] = min(best.get(run.k, (INF, [])), (sum(sse for _, sse in costs), rows), key=lambda b: b[0])
+        kept.unpersist()
+    finally:
+        points.unpersist()
+    schema = "k int, cluster int, cx double, cy double, n bigint, sse double"
+    models_path = f"{out}/models"
+    spark.createDataFrame([r for _, rows in best.values() for r in rows], schema).write.mode(mode).partitionBy("k").parquet(models_path)
+    return spark.read.schema(schema).parquet(models_path).select("k", "cluster", "cx", "cy", "n", "sse")

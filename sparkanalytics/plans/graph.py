@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkanalytics.operators import graph as G
+from sparkanalytics.operators.components import connected_components
+from sparkanalytics.operators.ranking import rank_graph
 from sparkanalytics.session import new_work_dir
 from sparkanalytics.sources.tables import read_table
 from sparkanalytics.sources.text_files import write_kv_text
@@ -221,3 +223,27 @@ def common_friends_top_pairs(spark: SparkSession, data_dir: str, k: int = 100) -
     top = counts.orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "person_a", "person_b", "n")
+
+
+def friend_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone's importance after 20 passes over the friend graph, with the number of listers."""
+    return rank_graph(edges_of(spark, data_dir))
+
+
+FRIEND_GROUPS_SQL = "WITH RECURSIVE " + _EDGES_CTE + r""",
+ids AS (SELECT person AS id FROM edges UNION SELECT friend FROM edges),
+mutual AS (SELECT a.person AS a, a.friend AS b FROM edges a JOIN edges b ON a.person = b.friend AND a.friend = b.person),
+reach AS (SELECT id, id AS other FROM ids UNION SELECT r.id, m.b FROM reach r JOIN mutual m ON m.a = r.other)
+SELECT id, min(other) AS group_id, count(*)::BIGINT AS n_members FROM reach GROUP BY id
+"""
+
+
+def friend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The circle of every id: people joined by chains of mutual friendship, named after its first id."""
+    edges = edges_of(spark, data_dir)
+    mutual = G.mutual_edges(edges).select(F.col("person_a").alias("a"), F.col("person_b").alias("b"))
+    ids = edges.select(F.explode(F.array("person", "friend")).alias("id")).distinct()
+    groups = ids.join(connected_components(mutual), F.col("id") == F.col("node"), "left").select(
+        "id", F.coalesce("component", "id").alias("group_id"))
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("n_members"))
+    return groups.join(sizes, "group_id").select("id", "group_id", "n_members")

@@ -7,13 +7,18 @@ Rows of ``corpus_lines`` with the same ``(file_name, line_no)`` are copies of on
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkanalytics.functions.text import MIN_WORD_LENGTH, clean_text, token_count, tokens
 from sparkanalytics.operators import sketches
 from sparkanalytics.operators import text as T
+from sparkanalytics.operators.collocations import collocations
+from sparkanalytics.operators.search_index import build_index, save_index
 from sparkanalytics.session import new_work_dir
+from sparkanalytics.sources.catalog import create_database
 from sparkanalytics.sources.tables import read_table, unique_rows
 from sparkanalytics.sources.text_files import read_kv_text, write_kv_text
 
@@ -174,7 +179,7 @@ def top_words_job(spark: SparkSession, data_dir: str, out: str | None = None,
     back from the written report.
     """
     report = top_words_report(spark, data_dir, out, mode)
-    word, n = (F.regexp_extract("value", r"^(.*) times: ([0-9]+)$", i) for i in (1, 2))
+    word, n = (F.regexp_extract("value", r"(?s)^(.*) times: ([0-9]+)\z", i) for i in (1, 2))
     return report.select(F.col("key").cast("int").alias("rank"), word.alias("word"), n.cast("bigint").alias("n"))
 
 
@@ -306,3 +311,53 @@ def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.002,
     words = T.remove_stopwords(T.clean_tokens(unique_lines(spark, data_dir)),
                                stop_words(spark, data_dir))
     return sketches.heavy_hitters(words, "word", support=support, error=error)
+
+
+# --- beyond counts ---------------------------------------------------------------
+
+WORD_COLLOCATIONS_SQL = r"""
+WITH lines AS (SELECT DISTINCT file_name, line_no, line FROM corpus_lines),
+words AS (SELECT list_filter(regexp_split_to_array(regexp_replace(lower(line), '[0-9\p{P}]+', '', 'g'), '[ \t\n\r\f]+'),
+                             lambda w: w <> '') AS ws FROM lines),
+pairs AS (SELECT unnest(list_zip(ws[:-2], ws[2:])) AS p FROM words WHERE len(ws) > 1),
+counts AS (SELECT p[1] AS first_word, p[2] AS second_word, count(*) AS n FROM pairs
+           WHERE length(p[1]) >= 3 AND length(p[2]) >= 3
+             AND p[1] NOT IN (SELECT word FROM stop_words) AND p[2] NOT IN (SELECT word FROM stop_words)
+           GROUP BY ALL)
+SELECT first_word, second_word, n::BIGINT AS n,
+       ln(n * (sum(n) OVER ())::DOUBLE / ((sum(n) OVER (PARTITION BY first_word))::DOUBLE
+                                          * (sum(n) OVER (PARTITION BY second_word))::DOUBLE)) AS association
+FROM counts
+"""
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of neighbouring words with its count and association."""
+    return collocations(unique_lines(spark, data_dir), stop_words(spark, data_dir))
+
+
+SEARCH_INDEX_SQL = r"""
+WITH lines AS (SELECT DISTINCT file_name, line_no, line FROM corpus_lines),
+toks AS (SELECT file_name, line_no, unnest(regexp_split_to_array(
+           regexp_replace(lower(line), '[0-9\p{P}]+', '', 'g'), '[ \t\n\r\f]+')) AS word FROM lines),
+postings AS (SELECT word, file_name, count(*) AS n, count(DISTINCT line_no) AS n_lines, min(line_no) AS first_line
+             FROM toks WHERE length(word) >= 3 AND word NOT IN (SELECT word FROM stop_words) GROUP BY word, file_name)
+SELECT word, file_name, n::BIGINT AS n, n_lines::BIGINT AS n_lines, first_line,
+       n * ln((SELECT count(DISTINCT file_name) FROM corpus_lines)::DOUBLE / count(*) OVER (PARTITION BY word)) AS weight
+FROM postings
+"""
+
+
+def search_index_job(spark: SparkSession, data_dir: str, table: str | None = None,
+                     mode: str = "errorifexists") -> DataFrame:
+    """Index the corpus by word and store the index as the catalog table ``table`` (by default a new one).
+
+    Returns the stored table; ``operators.search_index.look_up`` finds a word in it.
+    """
+    if table is None:
+        database = f"search_{uuid.uuid4().hex[:10]}"
+        create_database(spark, database, new_work_dir(spark, database))
+        table = f"{database}.words"
+    index = build_index(unique_lines(spark, data_dir), stop_words(spark, data_dir))
+    save_index(index, table, int(spark.conf.get("spark.sql.shuffle.partitions")), mode)
+    return spark.table(table)

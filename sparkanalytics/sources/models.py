@@ -55,3 +55,28 @@ def read_labelled_points(spark: SparkSession, path: str) -> DataFrame:
     split = raw.select(F.try_element_at(parts, F.lit(1)).cast("int").alias("cluster"),
                        F.try_element_at(parts, F.lit(2)).alias("point"))
     return with_point(split, "point").select("cluster", "x", "y")
+
+
+def save_text_models(centroids: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Save models ``(run_name, cluster, cx, cy)`` as text: one folder per run, a line ``cx,cy`` per cluster.
+
+    Lines are in the order of the clusters, and numbers read back as the same double.
+    """
+    line = F.concat_ws(",", F.col("cx").cast("string"), F.col("cy").cast("string"))
+    models = centroids.groupBy("run_name").agg(F.sort_array(F.collect_list(F.struct("cluster", line.alias("line")))).alias("lines"))
+    models.select("run_name", F.concat_ws("\n", "lines.line").alias("value")).write.mode(mode).partitionBy("run_name").text(path)
+
+
+def read_text_models(spark: SparkSession, path: str) -> DataFrame:
+    """Read text models as ``(run_name, cluster, x, y)``; a line's position, from 0, is its cluster.
+
+    Each model is read as one whole file, so positions do not depend on how files are split. What
+    follows a tab is ignored; a line that is not two numbers fails.
+    """
+    files = spark.read.schema("value string, run_name string").text(path, wholetext=True)
+    text = F.regexp_replace("value", r"\r?\n\z", "")
+    lines = files.select("run_name", F.posexplode(F.split(text, r"\r?\n")).alias("cluster", "line"))
+    parsed = with_point(lines.withColumn("line", F.substring_index("line", "\t", 1)))
+    bad = F.raise_error(F.concat(F.lit("not a centroid: "), F.col("line"))).cast("double")
+    return parsed.select("run_name", "cluster", F.when(F.col("x").isNull(), bad).otherwise(F.col("x")).alias("x"),
+                         F.when(F.col("x").isNull(), bad).otherwise(F.col("y")).alias("y"))
