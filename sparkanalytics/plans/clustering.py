@@ -119,7 +119,7 @@ KMEANS_ASSIGN_SQL = kmeans_chain_sql(_DEFAULT, 0) + \
 KMEANS_STEP_SQL = kmeans_chain_sql(_DEFAULT, 0) + \
     "SELECT cluster::INTEGER AS cluster, cx, cy, n FROM c0"
 
-KMEANS_MEMBERS_SQL = kmeans_chain_sql(_DEFAULT, 0) + r"""
+KMEANS_MEMBER_LINES_SQL = kmeans_chain_sql(_DEFAULT, 0) + r"""
 SELECT c.cluster::INTEGER AS cluster, c.cx, c.cy, c.n, a.source_file, a.line_no, a.line || '#' AS member
 FROM c0 c LEFT JOIN a0 a ON a.cluster = c.cluster
 """
@@ -207,7 +207,7 @@ def kmeans_step(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.step(K.assign(valid_points(spark, data_dir), K.DEFAULT_SEEDS), K.DEFAULT_SEEDS)
 
 
-def kmeans_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_member_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """After one pass from the default seeds: every member line, followed by '#', beside its
     cluster's centroid and size. A large cluster's members stay spread over many rows and tasks."""
     assigned = K.assign(valid_points(spark, data_dir), K.DEFAULT_SEEDS)

@@ -44,7 +44,7 @@ CASES = [
     (K.kmeans_run_seeds, K.KMEANS_RUN_SEEDS_SQL),
     (K.kmeans_assign, K.KMEANS_ASSIGN_SQL),
     (K.kmeans_step, K.KMEANS_STEP_SQL),
-    (K.kmeans_members, K.KMEANS_MEMBERS_SQL),
+    (K.kmeans_member_lines, K.KMEANS_MEMBER_LINES_SQL),
     (K.kmeans_default_job, K.DEFAULT_KMEANS_HISTORY_SQL),
     (K.kmeans_labels, K.KMEANS_LABELS_SQL),
     (K.kmeans_cost_per_pass, K.KMEANS_COST_PER_PASS_SQL),

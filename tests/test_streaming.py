@@ -3,6 +3,7 @@
 from sparkanalytics.operators import graph as G
 from sparkanalytics.operators import text as T
 from sparkanalytics.operators import cells as C
+from sparkanalytics.sources import catalog, keyed_store
 from sparkanalytics.streaming import graph as SG
 from sparkanalytics.streaming import tables as STB
 from sparkanalytics.streaming import text as ST
@@ -52,10 +53,13 @@ def test_changes_out_of_order_and_redelivered(spark, tmp_path):
     first = [(5, "put", "1", "a", "k", "v5"), (3, "delete", "2", None, None, None)]
     second = [(4, "put", "1", "a", "k", "v4"), (5, "put", "1", "a", "k", "v5"), (6, "PUT", "1", "a", "k", "bad")]
     src, ck, out = tmp_path / "src", str(tmp_path / "ck"), str(tmp_path / "out")
+    catalog.create_database(spark, "streamed_changes", str(tmp_path / "database"))
+    keyed_store.create_store(spark, "streamed_changes.rows", ["a"], str(tmp_path / "rows"))
+    keyed_store.load_rows(spark, "streamed_changes.rows", C.cells_to_table(snap, ["a"]))
     arrive(spark, first, schema, src)
-    STB.run_apply_changes(snap, stream(spark, src, schema), ["a"], ck, out)
+    STB.run_apply_changes(stream(spark, src, schema), "streamed_changes.rows", ck, out)
     arrive(spark, second, schema, src)
-    got = [tuple(r) for r in STB.run_apply_changes(snap, stream(spark, src, schema), ["a"], ck, out).collect()]
+    got = [tuple(r) for r in STB.run_apply_changes(stream(spark, src, schema), "streamed_changes.rows", ck, out).collect()]
     expected = C.apply_changes(snap, C.valid_changes(spark.createDataFrame(first + second, schema), ["a"]))
     assert got == [tuple(r) for r in expected.collect()] == [("1", "a", "k", "v5")]
     assert [r["reason"] for r in STB.current_quarantine(spark, out).collect()] == ["bad_op"]
