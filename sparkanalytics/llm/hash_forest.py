@@ -102,7 +102,8 @@ def plant_forest(sample: np.ndarray, ids: np.ndarray, longest: float, blocks: in
     products[queries, queries] = -np.inf
     nearest = np.argsort(-products, axis=1)[:, :neighbours]
     own = forest.codes(sample[queries], False)
-    for share in (0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.7, 1.0):
+    # trees overlap, so candidates of all trees together may outnumber the vectors
+    for share in (0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.7, 1.0, 1.4, 2.0, 2.8, 4.0, 5.6, 8.0):
         forest.wanted = max(share, min(1.0, 4 * neighbours / len(sample)))
         low, high = forest.prefix_ranges(own)
         seen = np.zeros(nearest.shape, dtype=bool)
