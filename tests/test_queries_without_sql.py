@@ -1,11 +1,9 @@
 """Queries whose result has no exact SQL form, checked against brute-force versions."""
 
-import itertools
 import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from sparkanalytics.plans import clustering as K
 from sparkanalytics.plans import graph as G
