@@ -344,7 +344,8 @@ def one_of_each_class(documents: DataFrame, similarity: float = 0.8) -> DataFram
     The class's representative text stays, in the row with the least id.
     """
     classes = near_duplicate_classes(documents, similarity)
-    texts = classes.groupBy("class_key").agg(F.min(F.struct("doc_id", "text_key")).alias("least")).select("least.text_key")
+    texts = classes.groupBy("class_key").agg(F.min(F.struct("doc_id", "text_key")).alias("least")).select(
+        F.col("least.text_key").alias("_kept_text"))
     place = F.row_number().over(Window.partitionBy("_text_key").orderBy("doc_id"))
-    rows = documents.withColumn("_text_key", text_key()).join(texts, F.col("_text_key") == F.col("text_key"), "left_semi")
+    rows = documents.withColumn("_text_key", text_key()).join(texts, F.col("_text_key") == F.col("_kept_text"), "left_semi")
     return rows.withColumn("_place", place).filter("_place = 1").select(*documents.columns)

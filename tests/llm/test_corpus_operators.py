@@ -301,3 +301,16 @@ def test_passages_of_over_fifty_words_are_cut_across_documents(spark, sf0001):
     left = {r.doc_id: r.text for r in corpus_pipeline.remove_repeated_passages(spark, documents, sf0001).collect()}
     assert all(passages[i // 2][5:-5] not in left[i] and len(left[i]) > 500 for i in range(6))
     assert left[6] == texts[6]
+
+
+def test_documents_keep_their_own_columns_in_all_stages(spark, sf0001):
+    """Made-up columns named like the results of the stages."""
+    names = ["score", "spans", "certainty", "lang_pred", "text_key", "kept", "n_bytes", "n_removed", "own name"]
+    documents = spark.read.parquet(f"{sf0001}/documents.parquet")
+    wide = documents.select("*", *[F.concat(F.lit(f"{name} "), "doc_id").alias(name) for name in names])
+    for label, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, wide, sf0001)
+        assert left.dtypes == wide.dtypes, label
+        rows = left.collect()
+        assert rows and all(r[name] == f"{name} {r.doc_id}" for r in rows for name in names), label
+        assert {r.doc_id for r in rows} == {r.doc_id for r in stage(spark, documents, sf0001).select("doc_id").collect()}
