@@ -30,6 +30,7 @@ from sparkanalytics.session import new_work_dir
 #: An anchor is this part of a window: long ones seldom recur by chance, short ones are fewer.
 ANCHOR_PART = 3
 SHARD_BYTES = 1 << 19
+SHARDS_A_SLICE = 4
 PLACE_BITS = np.uint64(28)
 STRETCHES = "array<struct<anchor: long, digest: long, start: int, windows: int>>"
 
@@ -139,8 +140,9 @@ def _compare_in_shards(spans: DataFrame, length: int) -> DataFrame:
         owners = np.repeat(np.array([digest for digest, _, _ in spans_of]), [len(a) for a in at])
         windows, different = np.unique(digests, return_index=True)
         owners, firsts = owners[different], np.concatenate(at)[different]
-        # equal parts of the range of digests
-        cuts = np.searchsorted(windows, np.array([(k << 64) // blocks for k in range(blocks)], dtype=np.uint64))
+        # equal parts of the range of digests, each with about as much of all shards as SHARDS_A_SLICE hold
+        parts = -(-blocks // SHARDS_A_SLICE)
+        cuts = np.searchsorted(windows, np.array([(k << 64) // parts for k in range(parts)], dtype=np.uint64))
         for k, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(windows)])):
             yield anchor, k, windows[a:b].view(np.int64), owners[a:b], firsts[a:b]
 
@@ -176,17 +178,24 @@ def _compare_in_shards(spans: DataFrame, length: int) -> DataFrame:
         compare, f"anchor long, digest long, ranges {RANGES}, slice int, windows array<long>, owners array<long>, firsts array<int>")
 
 
+def _merge_sorted(one: tuple, other: tuple) -> tuple:
+    """Merge sorted arrays (digests, owners, firsts, repeated); digests that both hold repeat on both sides."""
+    at = np.searchsorted(one[0], other[0])
+
+    def known(digests, among, places):
+        return among[np.minimum(places, len(among) - 1)] == digests if len(among) else np.zeros(len(digests), dtype=bool)
+
+    flags = one[3] | known(one[0], other[0], np.searchsorted(other[0], one[0]))
+    more = other[3] | known(other[0], one[0], at)
+    return tuple(np.insert(a, at, b) for a, b in zip((*one[:3], flags), (*other[:3], more)))
+
+
 def shared_by_slices(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> dict[int, list[dict]]:
     """Windows that occur in several sorted arrays (digests, owners, firsts), as ranges for each owner."""
-    seen, owners, firsts = parts[0]
-    repeated = np.zeros(len(seen), dtype=bool)
-    for windows, own, first in parts[1:]:
-        at = np.searchsorted(seen, windows)
-        known = seen[np.minimum(at, len(seen) - 1)] == windows if len(seen) else np.zeros(len(windows), dtype=bool)
-        repeated[at[known]] = True
-        # the new ones go to their places; known ones stay as well, to be reported for their own stretch
-        seen, owners, firsts = (np.insert(a, at, b) for a, b in ((seen, windows), (owners, own), (firsts, first)))
-        repeated = np.insert(repeated, at, known)
+    merged = [(*part, np.zeros(len(part[0]), dtype=bool)) for part in parts]
+    while len(merged) > 1:
+        merged = [_merge_sorted(*merged[i:i + 2]) if i + 1 < len(merged) else merged[i] for i in range(0, len(merged), 2)]
+    _, owners, firsts, repeated = merged[0]
     found: dict[int, list[int]] = {}
     for owner, first in zip(owners[repeated].tolist(), firsts[repeated].tolist()):
         found.setdefault(owner, []).append(first)
@@ -199,30 +208,23 @@ def shared_by_slices(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) ->
 
 
 def _merge_slices(compared: DataFrame) -> DataFrame:
-    """Windows that several shards of an anchor have: ``anchor, digest`` and ``ranges``."""
-    def merge(batches):
-        def resolve(anchor, parts):
-            found = shared_by_slices(parts)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([anchor] * len(found), pa.int64()), pa.array(list(found), pa.int64()),
-                 pa.array(list(found.values()), RANGE_LIST)], names=["anchor", "digest", "ranges"])
+    """Windows that several shards of an anchor have: ``anchor, digest`` and ``ranges``.
 
-        current, parts = None, []
-        for batch in batches:
-            lists = [batch.column(c) for c in ("windows", "owners", "firsts")]
-            for row, key in enumerate(zip(batch.column("anchor").to_pylist(), batch.column("slice").to_pylist())):
-                if parts and key != current:
-                    yield resolve(current[0], parts)
-                    parts = []
-                current = key
-                windows, owners, firsts = (c[row].values.to_numpy() for c in lists)
-                parts.append((windows.view(np.uint64), owners, firsts))
-        if parts:
-            yield resolve(current[0], parts)
+    Each slice reaches its task on its own, so memory is bounded by one slice of all shards.
+    """
+    def merge(slices: pa.Table) -> pa.Table:
+        slices = slices.combine_chunks()
+        lists = [slices.column(c).combine_chunks() for c in ("windows", "owners", "firsts")]
+        parts = []
+        for row in range(slices.num_rows):
+            windows, owners, firsts = (c[row].values.to_numpy() for c in lists)
+            parts.append((windows.view(np.uint64), owners, firsts))
+        found = shared_by_slices(parts)
+        return pa.table({"anchor": pa.array([slices.column("anchor")[0].as_py()] * len(found), pa.int64()),
+                         "digest": pa.array(list(found), pa.int64()), "ranges": pa.array(list(found.values()), RANGE_LIST)})
 
     slices = compared.filter("slice is not null").select("anchor", "slice", "windows", "owners", "firsts")
-    return slices.repartition("anchor", "slice").sortWithinPartitions("anchor", "slice").mapInArrow(
-        merge, f"anchor long, digest long, ranges {RANGES}")
+    return slices.groupBy("anchor", "slice").applyInArrow(merge, f"anchor long, digest long, ranges {RANGES}")
 
 
 def find_repeats(documents: DataFrame, length: int) -> DataFrame:
