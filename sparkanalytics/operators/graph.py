@@ -87,6 +87,30 @@ def mutual_edges(edges: DataFrame) -> DataFrame:
         .where(F.col("c") == 2).select("person_a", "person_b")
 
 
+def triangles(edges: DataFrame) -> DataFrame:
+    """``(id, n_contacts, n_triangles, density)``: how many of everyone's contacts are contacts themselves.
+
+    Contacts are two ids of which one lists the other. Every link points from the end with fewer
+    contacts to the other, so even the most popular id starts few pairs, and each triangle is
+    found once: from its end with the fewest contacts.
+    """
+    ends = edges.select(F.least("person", "friend").alias("a"), F.greatest("person", "friend").alias("b"))
+    links = ends.where("a <> b").distinct()
+    either = F.explode(F.array("a", "b")).alias("id")
+    contacts = links.select(either).groupBy("id").agg(F.count(F.lit(1)).alias("n_contacts"))
+    of = lambda end: contacts.select(F.col("id").alias(end), F.struct("n_contacts", "id").alias(f"size_{end}"))
+    sized = links.join(of("a"), "a").join(of("b"), "b")
+    pointed = sized.select(F.least("size_a", "size_b")["id"].alias("start"), F.greatest("size_a", "size_b")["id"].alias("end"))
+    found = pairs_sharing_group(pointed, "start", "end", "a", "b").join(links, ["a", "b"])
+    counts = found.select(F.explode(F.array("start", "a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_triangles"))
+    ids = edges.select(F.explode(F.array("person", "friend")).alias("id")).distinct()
+    n, none = F.coalesce("n_contacts", F.lit(0)), F.lit(0)
+    rows = ids.join(contacts, "id", "left").join(counts, "id", "left").select(
+        "id", n.cast("bigint").alias("n_contacts"), F.coalesce("n_triangles", none).cast("bigint").alias("n_triangles"))
+    density = F.when(F.col("n_contacts") > 1, 2 * F.col("n_triangles") / (F.col("n_contacts") * (F.col("n_contacts") - 1)))
+    return rows.withColumn("density", density)
+
+
 def degree_stats(edges: DataFrame) -> DataFrame:
     """``(id, out_degree, in_degree)`` in one aggregate over both edge ends."""
     ends = edges.select(F.col("person").alias("id"), F.lit(1).alias("o"), F.lit(0).alias("i")) \

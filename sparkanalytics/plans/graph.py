@@ -247,3 +247,21 @@ def friend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", F.coalesce("component", "id").alias("group_id"))
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("n_members"))
     return groups.join(sizes, "group_id").select("id", "group_id", "n_members")
+
+
+FRIEND_TRIANGLES_SQL = "WITH " + _EDGES_CTE + r""",
+ids AS (SELECT person AS id FROM edges UNION SELECT friend FROM edges),
+links AS (SELECT person AS a, friend AS b FROM edges WHERE person <> friend
+          UNION SELECT friend, person FROM edges WHERE person <> friend),
+sizes AS (SELECT a AS id, count(*) AS n FROM links GROUP BY a),
+known AS (SELECT x.a AS id, count(*) AS n FROM links x JOIN links y ON x.a = y.a AND x.b < y.b
+          JOIN links z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT id, coalesce(s.n, 0)::BIGINT AS n_contacts, coalesce(k.n, 0)::BIGINT AS n_triangles,
+       CASE WHEN s.n > 1 THEN coalesce(k.n, 0) / (s.n * (s.n - 1) / 2) END AS density
+FROM ids LEFT JOIN sizes s USING (id) LEFT JOIN known k USING (id)
+"""
+
+
+def friend_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tightly knit everyone's circle is: contacts, and pairs of them that know each other."""
+    return G.triangles(edges_of(spark, data_dir))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkanalytics.operators import cells as C
 from sparkanalytics.operators.cell_history import cell_versions
+from sparkanalytics.operators.scores import rank_students, summarize_courses
 from sparkanalytics.session import new_work_dir
 from sparkanalytics.sources import catalog
 from sparkanalytics.sources import keyed_store as store
@@ -411,3 +412,39 @@ FROM ends
 def table_cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every cell with the change that ended it, e.g. to audit or undo changes."""
     return cell_versions(snapshot_cells(spark, data_dir), valid(spark, data_dir))
+
+
+_SCORES_CTE = _APPLIED + r""",
+standing AS (SELECT row_key, family, qualifier, value FROM applied WHERE kept),
+scores AS (SELECT row_key, qualifier AS course,
+                  CASE WHEN regexp_full_match(trim(value), '[0-9]{1,9}') THEN trim(value)::INTEGER END AS score
+           FROM standing WHERE family = 'courses')
+"""
+
+COURSE_SCORE_REPORT_SQL = _SCORES_CTE + """
+SELECT course, count(score)::BIGINT AS n_scores, (count(*) - count(score))::BIGINT AS n_unreadable,
+       avg(score) AS mean_score, median(score)::DOUBLE AS median_score, min(score) AS min_score, max(score) AS max_score
+FROM scores GROUP BY course
+"""
+
+
+def course_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current scores per course, with unreadable ones counted apart."""
+    return summarize_courses(new_cells(spark, data_dir))
+
+
+STUDENT_RANKING_SQL = _SCORES_CTE + """,
+means AS (SELECT row_key, count(score) AS n_scores, avg(score) AS mean_score FROM scores GROUP BY row_key HAVING count(score) > 0),
+named AS (SELECT m.*, n.value AS name, p.value AS province FROM means m
+          LEFT JOIN standing n ON n.row_key = m.row_key AND n.family = 'description' AND n.qualifier = 'Name'
+          LEFT JOIN standing p ON p.row_key = m.row_key AND p.family = 'home' AND p.qualifier = 'Province')
+SELECT row_key, name, province, n_scores::BIGINT AS n_scores, mean_score,
+       rank() OVER (PARTITION BY province ORDER BY mean_score DESC)::BIGINT AS rank,
+       count(*) OVER (PARTITION BY province)::BIGINT AS n_ranked
+FROM named
+"""
+
+
+def student_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students ranked by their current mean score, province by province."""
+    return rank_students(new_cells(spark, data_dir))

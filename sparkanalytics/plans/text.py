@@ -17,6 +17,7 @@ from sparkanalytics.operators import sketches
 from sparkanalytics.operators import text as T
 from sparkanalytics.operators.collocations import collocations
 from sparkanalytics.operators.search_index import build_index, save_index
+from sparkanalytics.operators.trends import rising_words
 from sparkanalytics.session import new_work_dir
 from sparkanalytics.sources.catalog import create_database
 from sparkanalytics.sources.tables import read_table, unique_rows
@@ -178,7 +179,11 @@ def top_words_job(spark: SparkSession, data_dir: str, out: str | None = None,
     A missing or unreadable stop list fails the job. Returns ``(rank, word, n)`` parsed
     back from the written report.
     """
-    report = top_words_report(spark, data_dir, out, mode)
+    return parse_top_words(top_words_report(spark, data_dir, out, mode))
+
+
+def parse_top_words(report: DataFrame) -> DataFrame:
+    """``(rank, word, n)`` of the report rows ``(rank, 'word times: n')``."""
     word, n = (F.regexp_extract("value", r"(?s)^(.*) times: ([0-9]+)\z", i) for i in (1, 2))
     return report.select(F.col("key").cast("int").alias("rank"), word.alias("word"), n.cast("bigint").alias("n"))
 
@@ -361,3 +366,33 @@ def search_index_job(spark: SparkSession, data_dir: str, table: str | None = Non
     index = build_index(unique_lines(spark, data_dir), stop_words(spark, data_dir))
     save_index(index, table, int(spark.conf.get("spark.sql.shuffle.partitions")), mode)
     return spark.table(table)
+
+
+WORD_TRENDS_SQL = r"""
+WITH lines AS (SELECT DISTINCT file_name, line_no, line, loaded_at FROM corpus_lines WHERE loaded_at IS NOT NULL),
+toks AS (SELECT date_trunc('month', loaded_at)::DATE AS month, unnest(regexp_split_to_array(
+           regexp_replace(lower(line), '[0-9\p{P}]+', '', 'g'), '[ \t\n\r\f]+')) AS word FROM lines),
+counts AS (SELECT month, word, count(*) AS n FROM toks
+           WHERE length(word) >= 3 AND word NOT IN (SELECT word FROM stop_words) GROUP BY ALL),
+totals AS (SELECT month, sum(n) AS t FROM counts GROUP BY month),
+months AS (SELECT month, t, lag(month) OVER (ORDER BY month) AS before, lag(t) OVER (ORDER BY month) AS t_before FROM totals),
+gains AS (SELECT c.month, c.word, c.n, coalesce(b.n, 0) AS n_before, t, t_before,
+                 c.n::HUGEINT * t_before - coalesce(b.n, 0)::HUGEINT * t AS gain
+          FROM counts c JOIN months m ON m.month = c.month AND m.before IS NOT NULL
+          LEFT JOIN counts b ON b.month = m.before AND b.word = c.word),
+ranked AS (SELECT *, (row_number() OVER (PARTITION BY month ORDER BY gain DESC, word))::INTEGER AS rank
+           FROM gains WHERE gain > 0)
+SELECT month, rank, word, n::BIGINT AS n, n_before::BIGINT AS n_before,
+       gain::DOUBLE / (t::DOUBLE * t_before::DOUBLE) AS rise
+FROM ranked WHERE rank <= 100
+"""
+
+
+def word_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 words whose share of each UTC month's newly loaded text grew most."""
+    lines = unique_rows(read_table(spark, data_dir, "corpus_lines", ["file_name", "line_no", "line", "loaded_at"]).where(
+        "loaded_at IS NOT NULL"), ["file_name", "line_no"])
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    dated = lines.select("line", F.trunc(day, "month").alias("month"))
+    return rising_words(T.remove_stopwords(T.clean_tokens(dated, keep=("month",)), stop_words(spark, data_dir)).select(
+        "month", "word"), TOP_K)

@@ -65,6 +65,10 @@ CASES = [
     (TB.table_add_family, TB.TABLE_ADD_FAMILY_SQL),
     (TB.student_table_job, TB.TABLE_APPLY_CHANGES_SQL),
     (TB.change_log_daily, TB.CHANGE_LOG_DAILY_SQL),
+    (TB.course_score_report, TB.COURSE_SCORE_REPORT_SQL),
+    (TB.student_ranking_job, TB.STUDENT_RANKING_SQL),
+    (TX.word_trends_job, TX.WORD_TRENDS_SQL),
+    (G.friend_triangles, G.FRIEND_TRIANGLES_SQL),
 ]
 
 
