@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,16 +52,30 @@ def squared_distance(x: Column, y: Column, cx: float, cy: float) -> Column:
     return dx * dx + dy * dy
 
 
+def nearest_centroids(x: np.ndarray, y: np.ndarray, centroids: Sequence[tuple[float, float]]) -> tuple[np.ndarray, np.ndarray]:
+    """The id of every point's nearest centroid and the squared distance to it; a tie goes to the lowest id."""
+    cluster, least = np.zeros(len(x), np.int32), np.full(len(x), INF)
+    for i, (cx, cy) in enumerate(centroids):
+        dx, dy = x - cx, y - cy
+        d2 = dx * dx + dy * dy
+        closer = d2 < least
+        np.copyto(cluster, i, where=closer)
+        np.copyto(least, d2, where=closer)
+    return cluster, least
+
+
 def nearest(x: Column, y: Column, centroids: Sequence[tuple[float, float]]) -> Column:
     """Struct ``(d2, cluster)`` of the nearest centroid; a tie goes to the lowest id.
 
-    Structs compare field by field, so the least ``(d2, cluster)`` is the nearest
-    centroid with the lowest id among equals. The centroids form one array literal, which
-    generated code receives by reference: no join, and no new code to compile per pass.
+    Whole batches of points are compared with one centroid after the other, so the search
+    stays fast for many centroids, and new centroids need no new code to compile.
     """
     if not centroids:
         raise ValueError("at least one centroid is needed")
-    table = F.array(*[F.struct(F.lit(float(cx)).alias("cx"), F.lit(float(cy)).alias("cy"), F.lit(i).alias("id"))
-                      for i, (cx, cy) in enumerate(centroids)])
-    return F.array_min(F.transform(table, lambda c: F.struct(
-        ((x - c["cx"]) * (x - c["cx"]) + (y - c["cy"]) * (y - c["cy"])).alias("d2"), c["id"].alias("cluster"))))
+
+    @F.arrow_udf("d2 double, cluster int")
+    def search(xs: pa.Array, ys: pa.Array) -> pa.Array:
+        cluster, d2 = nearest_centroids(*(v.to_numpy(zero_copy_only=False) for v in (xs, ys)), centroids)
+        return pa.StructArray.from_arrays([pa.array(d2), pa.array(cluster)], ["d2", "cluster"])
+
+    return search(x, y)

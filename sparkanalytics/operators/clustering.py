@@ -4,9 +4,9 @@ Pass 0 assigns every point to the nearest seed and moves each centroid to the me
 of its points; passes 1..iterations repeat from the previous centroids. A cluster
 that receives no point keeps its previous centroid with n = 0, so ids never shift.
 
-Each pass is one scan of the persisted points: the assignment is a projection against
-literal centroids, the sums are aggregated partially per task, and only k rows per
-run reach the driver. Several runs share the scan of each pass.
+Each pass is one scan of the persisted points: every task compares its points with the
+centroids in whole batches and adds them up itself, and only k rows per run reach the
+driver. Several runs share the scan of each pass.
 """
 
 from __future__ import annotations
@@ -14,12 +14,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkanalytics.functions.points import nearest, with_point
+from sparkanalytics.functions.points import nearest, nearest_centroids, with_point
 
 # The project's default run: three fixed seeds (cluster 0, 1, 2) and twenty update
 # passes after pass 0.
@@ -117,23 +119,33 @@ class Run:
         return len(self.seeds)
 
 
-def _one_pass(points: DataFrame, active: list[tuple[int, Run]]) -> dict:
-    """Scan the points once for every active run; returns per-run cluster stats.
+def _cluster_sums(points: DataFrame, centroid_sets: dict[int, Centroids]) -> DataFrame:
+    """``(run, cluster, n, sx, sy, sse)``: for each set of centroids, what is nearest to each of them.
 
-    The nearest-centroid structs are projected once, then exploded to one row per
-    point and run, so the per-cluster sums are a single partial-then-final aggregate.
+    Every task adds up its own points, so only k rows per task and set are shuffled.
     """
-    proj, per_run = [], []
-    for idx, run in active:
-        proj.append(nearest(F.col("x"), F.col("y"), run.centroids).alias(f"b{idx}"))
-        per_run.append(F.struct(F.lit(idx).alias("run"), F.col(f"b{idx}.cluster").alias("cluster"),
-                                F.col(f"b{idx}.d2").alias("d2")))
-    searched = points.select("x", "y", *proj)
-    rows = searched.select("x", "y", F.explode(F.array(*per_run)).alias("a")).groupBy("a.run", "a.cluster").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum("a.d2").alias("sse")).collect()
+    def add_up(batches):
+        totals = {run: np.zeros((4, len(centroids))) for run, centroids in centroid_sets.items()}
+        for batch in batches:
+            x, y = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            for run, centroids in centroid_sets.items():
+                cluster, d2 = nearest_centroids(x, y, centroids)
+                totals[run] += [np.bincount(cluster, weights, len(centroids)) for weights in (None, x, y, d2)]
+        for run, (n, *sums) in totals.items():
+            found = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(found), run, np.int32)), pa.array(found.astype(np.int32)),
+                 pa.array(n[found].astype(np.int64)), *(pa.array(s[found]) for s in sums)],
+                ["run", "cluster", "n", "sx", "sy", "sse"])
+
+    parts = points.select("x", "y").mapInArrow(add_up, "run int, cluster int, n long, sx double, sy double, sse double")
+    return parts.groupBy("run", "cluster").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sse")])
+
+
+def _one_pass(points: DataFrame, active: list[tuple[int, Run]]) -> dict:
+    """Scan the points once for every active run; returns per-run cluster stats."""
     stats: dict = {}
-    for r in rows:
+    for r in _cluster_sums(points, {idx: run.centroids for idx, run in active}).collect():
         stats.setdefault(r["run"], {})[r["cluster"]] = r
     return stats
 
@@ -141,13 +153,19 @@ def _one_pass(points: DataFrame, active: list[tuple[int, Run]]) -> dict:
 def _count_changes(points: DataFrame, runs: list[tuple[int, Run]]) -> dict:
     """Per run, the points whose nearest centroid differs between ``previous`` and
     ``centroids`` (the centroids of the last two passes), in one scan."""
-    aggs = []
-    for idx, run in runs:
-        now = nearest(F.col("x"), F.col("y"), run.centroids)["cluster"]
-        before = nearest(F.col("x"), F.col("y"), run.previous)["cluster"]
-        aggs.append(F.count(F.when(now != before, 1)).alias(f"c{idx}"))
-    row = points.agg(*aggs).collect()[0]
-    return {idx: int(row[f"c{idx}"]) for idx, _ in runs}
+    compared = {idx: (run.previous, run.centroids) for idx, run in runs}
+
+    def count(batches):
+        changed = dict.fromkeys(compared, 0)
+        for batch in batches:
+            x, y = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            for idx, (before, now) in compared.items():
+                changed[idx] += int((nearest_centroids(x, y, before)[0] != nearest_centroids(x, y, now)[0]).sum())
+        yield pa.RecordBatch.from_pydict({"run": pa.array(changed, pa.int32()), "n": pa.array(changed.values(), pa.int64())})
+
+    parts = points.select("x", "y").mapInArrow(count, "run int, n long")
+    found = {r["run"]: int(r["n"]) for r in parts.groupBy("run").agg(F.sum("n").alias("n")).collect()}
+    return {idx: found.get(idx, 0) for idx in compared}
 
 
 def fit_runs(points: DataFrame, runs: Sequence[Run], on_pass=None) -> list[Run]:
@@ -242,10 +260,10 @@ def cluster_costs(points: DataFrame, runs: Sequence[Run]) -> list[list[tuple[int
 
 def total_cost(points: DataFrame, centroid_sets: Sequence[Centroids]) -> list[float]:
     """Sum of least squared distances of all points to each centroid set, one scan."""
-    searched = points.select(*[nearest(F.col("x"), F.col("y"), cs)["d2"].alias(f"c{i}")
-                               for i, cs in enumerate(centroid_sets)])
-    row = searched.agg(*[F.sum(f"c{i}").alias(f"c{i}") for i in range(len(centroid_sets))]).collect()[0]
-    return [float(row[f"c{i}"]) if row[f"c{i}"] is not None else 0.0 for i in range(len(centroid_sets))]
+    costs = [0.0] * len(centroid_sets)
+    for r in _cluster_sums(points, dict(enumerate(centroid_sets))).collect():
+        costs[r["run"]] += r["sse"]
+    return costs
 
 
 def history_frame(spark: SparkSession, runs: Sequence[Run], with_run: bool = False) -> DataFrame:

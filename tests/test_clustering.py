@@ -56,6 +56,22 @@ def test_ties_go_to_the_lowest_cluster(spark):
     assert [(r["n"]["d2"], r["n"]["cluster"]) for r in got] == [(2.0, 0), (2.0, 1), (0.0, 2), (45.0, 1)]
 
 
+def test_points_are_compared_in_whole_batches(spark):
+    assigned = K.assign(points_df(spark, [(1, 1), (5, 5)]), [(0.0, 0.0), (6.0, 6.0)])
+    plan = assigned._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "lambda" not in plan
+
+
+def test_costs_of_many_centroids(spark):
+    rng = np.random.default_rng(5)
+    pts, cents = rng.normal(size=(500, 2)), rng.normal(size=(130, 2))
+    sets = [[tuple(c) for c in cents], [(0.0, 0.0)]]
+    got = K.total_cost(points_df(spark, pts), sets)
+    want = [((pts[:, None, :] - np.array(c)[None, :, :]) ** 2).sum(axis=2).min(axis=1).sum() for c in sets]
+    assert got == pytest.approx(want)
+    assert K.total_cost(points_df(spark, pts).limit(0), sets) == [0.0, 0.0]
+
+
 def test_until_converged_stops_when_assignment_repeats(spark):
     rng = np.random.default_rng(3)
     pts = [tuple(p) for p in rng.integers(0, 100, size=(400, 2))]
