@@ -43,9 +43,15 @@ def friend_pairs(edges: DataFrame) -> DataFrame:
         .select("person_a", "person_b", "friend")
 
 
+def _by_pair(pairs: DataFrame) -> DataFrame:
+    """The rows dealt by pair. The task that finds a pair seldom finds it twice, so grouping there
+    would sort and spill nearly all rows for nothing."""
+    return pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "person_a", "person_b")
+
+
 def collect_common(pairs: DataFrame) -> DataFrame:
     """``(person_a, person_b, friends)``: the sorted common friends of each pair."""
-    return pairs.groupBy("person_a", "person_b").agg(F.array_sort(F.collect_list("friend")).alias("friends"))
+    return _by_pair(pairs).groupBy("person_a", "person_b").agg(F.array_sort(F.collect_list("friend")).alias("friends"))
 
 
 def common_friends(edges: DataFrame) -> DataFrame:
@@ -53,8 +59,8 @@ def common_friends(edges: DataFrame) -> DataFrame:
 
 
 def common_friend_counts(edges: DataFrame) -> DataFrame:
-    """``(person_a, person_b, n)``; counted with a partial aggregate, no lists built."""
-    return friend_pairs(edges).groupBy("person_a", "person_b").agg(F.count(F.lit(1)).alias("n"))
+    """``(person_a, person_b, n)``; no lists built."""
+    return _by_pair(friend_pairs(edges).select("person_a", "person_b")).groupBy("person_a", "person_b").agg(F.count(F.lit(1)).alias("n"))
 
 
 def format_common_friends(common: DataFrame) -> DataFrame:

@@ -38,6 +38,8 @@ def pairs_sharing_group(df: DataFrame, group: str, member: str, out_a: str = "me
     tagged = tagged.withColumn("blk", F.pmod(F.xxhash64(F.col("m")), F.col("s")).cast("int"))
     cells = (tagged.withColumn("j", F.explode(F.sequence(F.lit(0), F.col("s") - 1)))
              .select("g", "m", "blk", F.least("blk", "j").alias("ci"), F.greatest("blk", "j").alias("cj")))
+    # Few rows make many pairs, so tasks must not be merged by the size of what they read.
+    cells = cells.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "g", "ci", "cj")
     a, b = cells.alias("a"), cells.alias("b")
     cond = ((F.col("a.g") == F.col("b.g")) & (F.col("a.ci") == F.col("b.ci"))
             & (F.col("a.cj") == F.col("b.cj")) & (F.col("a.m") < F.col("b.m"))
