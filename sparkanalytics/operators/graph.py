@@ -73,12 +73,16 @@ def format_common_friends(common: DataFrame) -> DataFrame:
 
 def recommend(edges: DataFrame, k: int = 10) -> DataFrame:
     """``(person, rank, candidate, n_common)``: top-k people sharing friends, not yet listed."""
-    counts = common_friend_counts(edges)
-    directions = F.array(F.struct(F.col("person_a").alias("person"), F.col("person_b").alias("candidate")),
-                         F.struct(F.col("person_b").alias("person"), F.col("person_a").alias("candidate")))
-    both = counts.select(F.explode(directions).alias("d"), "n").select("d.*", "n")
-    listed = edges.select(F.col("person"), F.col("friend").alias("candidate"))
-    fresh = both.join(listed, ["person", "candidate"], "left_anti")
+    # who lists whom joins the pairs as rows that do not count, so that one shuffle serves both
+    listed = edges.select(F.least("person", "friend").alias("person_a"), F.greatest("person", "friend").alias("person_b"),
+                          F.when(F.col("person") <= F.col("friend"), 1).otherwise(2).cast("tinyint").alias("lists"))
+    found = friend_pairs(edges).select("person_a", "person_b", F.lit(0).cast("tinyint").alias("lists"))
+    counts = _by_pair(found.unionByName(listed)).groupBy("person_a", "person_b").agg(
+        F.count_if(F.col("lists") == 0).alias("n"), F.bit_or("lists").alias("lists")).where("n > 0")
+    direction = lambda bit, person, candidate: F.when(F.col("lists").bitwiseAND(bit) == 0, F.struct(
+        F.col(person).alias("person"), F.col(candidate).alias("candidate")))
+    both = F.array(direction(1, "person_a", "person_b"), direction(2, "person_b", "person_a"))
+    fresh = counts.select(F.explode(both).alias("d"), "n").where("d is not null").select("d.*", "n")
     w = Window.partitionBy("person").orderBy(F.desc("n"), F.asc("candidate"))
     ranked = fresh.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select("person", "rank", "candidate", F.col("n").alias("n_common"))

@@ -98,3 +98,18 @@ def test_split_groups_give_the_same_pairs(spark):
     result = pairs.pairs_sharing_group(df, "g", "m", block_size=8)
     got = [tuple(r) for r in result.collect()]
     assert len(got) == len(set(got)) and set(got) == brute_pairs(rows)
+
+
+def test_pairs_are_dealt_before_they_are_grouped(spark):
+    edges = spark.createDataFrame([("a", "x"), ("b", "x"), ("a", "y"), ("b", "y")], "person string, friend string")
+    for result in (G.common_friends(edges), G.common_friend_counts(edges), G.recommend(edges)):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        dealt = [line for line in plan.splitlines() if "hashpartitioning(person_a" in line]
+        assert dealt and all("REPARTITION_BY_NUM" in line for line in dealt)
+
+
+def test_only_the_side_that_lists_the_other_gets_no_suggestion(spark):
+    edges = spark.createDataFrame([("a", "x"), ("b", "x"), ("a", "b"), ("a", "a"), ("c", "x"), ("c", "a"), ("a", "c")],
+                                  "person string, friend string")
+    got = {tuple(r) for r in G.recommend(edges).collect()}
+    assert got == {("b", 1, "a", 1), ("b", 2, "c", 1), ("c", 1, "b", 1)}
