@@ -22,6 +22,13 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK_SIZE = 2048
 
 
+def _large_groups(rows: DataFrame, block_size: int) -> DataFrame:
+    """``(g, s)``: the groups of more than ``block_size`` members and the number of blocks each is split into."""
+    return (rows.groupBy("g").agg(F.count(F.lit(1)).alias("d"))
+            .where(F.col("d") > block_size)
+            .select("g", F.ceil(F.col("d") / F.lit(block_size)).cast("int").alias("s")))
+
+
 def pairs_sharing_group(df: DataFrame, group: str, member: str, out_a: str = "member_a",
                         out_b: str = "member_b", block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """``(group, out_a, out_b)`` for every group and pair of its members, out_a < out_b.
@@ -31,9 +38,7 @@ def pairs_sharing_group(df: DataFrame, group: str, member: str, out_a: str = "me
     about (2 * block_size)^2 / 2 pairs, whatever the size of the largest group.
     """
     rows = df.select(F.col(group).alias("g"), F.col(member).alias("m"))
-    split = (rows.groupBy("g").agg(F.count(F.lit(1)).alias("d"))
-             .where(F.col("d") > block_size)
-             .select("g", F.ceil(F.col("d") / F.lit(block_size)).cast("int").alias("s")))
+    split = _large_groups(rows, block_size)
     tagged = rows.join(split, "g", "left").withColumn("s", F.coalesce(F.col("s"), F.lit(1)))
     tagged = tagged.withColumn("blk", F.pmod(F.xxhash64(F.col("m")), F.col("s")).cast("int"))
     cells = (tagged.withColumn("j", F.explode(F.sequence(F.lit(0), F.col("s") - 1)))
@@ -46,3 +51,27 @@ def pairs_sharing_group(df: DataFrame, group: str, member: str, out_a: str = "me
             & ((F.col("a.ci") == F.col("a.cj")) | (F.col("a.blk") != F.col("b.blk"))))
     return a.join(b, cond, "inner").select(F.col("a.g").alias(group), F.col("a.m").alias(out_a),
                                            F.col("b.m").alias(out_b))
+
+
+def pairs_between(left: DataFrame, right: DataFrame, group: str, member: str, out_left: str = "member_left",
+                  out_right: str = "member_right", block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """``(group, out_left, out_right)``: every member of ``left`` with every member of ``right`` in its group.
+
+    A large group is split on both sides, and each block of one side meets each block of the other
+    in a cell of its own, so a join task handles at most about block_size^2 pairs per cell.
+    """
+    sides = [df.select(F.col(group).alias("g"), F.col(member).alias("m")) for df in (left, right)]
+    split = [_large_groups(rows, block_size) for rows in sides]
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def cells(side: int, own: str, other: str) -> DataFrame:
+        tagged = sides[side].join(split[side].withColumnRenamed("s", "own"), "g", "left") \
+            .join(split[1 - side].withColumnRenamed("s", "other"), "g", "left")
+        block = F.pmod(F.xxhash64("m"), F.coalesce("own", F.lit(1))).cast("int")
+        dealt = tagged.select("g", "m", block.alias(own),
+                              F.explode(F.sequence(F.lit(0), F.coalesce("other", F.lit(1)) - 1)).alias(other))
+        return dealt.repartition(partitions, "g", "i", "j")
+
+    a, b = cells(0, "i", "j").withColumnRenamed("m", "a"), cells(1, "j", "i").withColumnRenamed("m", "b")
+    # A broadcast would leave all pairs to the few tasks that read the other side.
+    return a.hint("merge").join(b, ["g", "i", "j"]).select(F.col("g").alias(group), F.col("a").alias(out_left), F.col("b").alias(out_right))

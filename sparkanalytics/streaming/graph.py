@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from sparkanalytics.functions.graph import friend_ids, malformed_reason, person_field
 from sparkanalytics.operators import graph as G
-from sparkanalytics.operators.pairs import pairs_sharing_group
+from sparkanalytics.operators.pairs import pairs_between, pairs_sharing_group
 from sparkanalytics.streaming.batch_table import BatchTable, once_per_batch, run_to_end, use_rocksdb_state
 
 EDGE_SCHEMA = T.StructType([T.StructField("person", T.StringType()), T.StructField("friend", T.StringType())])
@@ -53,8 +53,7 @@ def _process(tables: FriendTables, batch: DataFrame, batch_id: int) -> None:
     new = tables.edges.read(spark).where(F.col("batch_id") == batch_id).drop("batch_id")
     old = tables.edges.read(spark, before=batch_id).drop("batch_id")
     among_new = pairs_sharing_group(new, "friend", "person", "person_a", "person_b")
-    o = old.select(F.col("person").alias("other"), "friend")
-    with_old = new.join(o, "friend").select(
+    with_old = pairs_between(new, old, "friend", "person", "person", "other").select(
         F.least("person", "other").alias("person_a"), F.greatest("person", "other").alias("person_b"), "friend")
     tables.pairs.write(among_new.select("person_a", "person_b", "friend").unionByName(with_old), batch_id)
 

@@ -3,7 +3,7 @@
 import itertools
 
 from sparkanalytics.operators import graph as G
-from sparkanalytics.operators.pairs import pairs_sharing_group
+from sparkanalytics.operators.pairs import pairs_between, pairs_sharing_group
 
 
 def lines_df(spark, lines, file="f1"):
@@ -113,3 +113,13 @@ def test_only_the_side_that_lists_the_other_gets_no_suggestion(spark):
                                   "person string, friend string")
     got = {tuple(r) for r in G.recommend(edges).collect()}
     assert got == {("b", 1, "a", 1), ("b", 2, "c", 1), ("c", 1, "b", 1)}
+
+
+def test_pairs_between_two_tables_split_large_groups(spark):
+    left = [(g, m) for g, n in (("hot", 20), ("small", 2), ("left only", 9)) for m in range(n)]
+    right = [(g, m) for g, n in (("hot", 17), ("small", 9), ("right only", 3)) for m in range(100, 100 + n)]
+    frames = [spark.createDataFrame(rows, "g string, m int") for rows in (left, right)]
+    pairs = pairs_between(*frames, "g", "m", "a", "b", block_size=4)
+    assert sorted(map(tuple, pairs.collect())) == sorted((g, a, b) for g, a in left for h, b in right if g == h)
+    # few rows make many pairs, so tasks are not merged
+    assert pairs.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
