@@ -12,36 +12,21 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # fraction alone), optional exponent. NaN, Infinity, hex and non-ASCII digits fail.
 NUMBER_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-# Fields are trimmed of leading and trailing spaces and tabs before parsing.
-FIELD_TRIM_PATTERN = r"^[ \t]+|[ \t]+$"
+# Spaces and tabs around the numbers are ignored; a line break is not.
+POINT_PATTERN = rf"^[ \t]*{NUMBER_PATTERN}[ \t]*,[ \t]*{NUMBER_PATTERN}[ \t]*\z"
 
 INF = float("inf")
 
 
-def trim_field(c: Column) -> Column:
-    return F.regexp_replace(c, FIELD_TRIM_PATTERN, "")
-
-
-def point_fields(line: Column) -> Column:
-    """Comma-separated fields of a line; trailing empty fields are kept."""
-    return F.split(line, ",", -1)
-
-
 def with_point(df: DataFrame, col: str = "line") -> DataFrame:
     """``df`` plus ``x`` and ``y``: both NULL unless ``col`` is exactly two finite numbers.
 
-    The fields are split and trimmed in one projection and tested in the next, so each
-    regular expression runs once per field rather than once per use.
+    One regular expression judges the whole line. Trimming and splitting need none, so that long
+    tables are parsed quickly.
     """
-    parts = point_fields(F.col(col))
-    staged = df.select("*", F.size(parts).alias("_nf"),
-                       trim_field(F.try_element_at(parts, F.lit(1))).alias("_fx"),
-                       trim_field(F.try_element_at(parts, F.lit(2))).alias("_fy"))
-    staged = staged.select("*", F.col("_fx").try_cast("double").alias("_vx"),
-                           F.col("_fy").try_cast("double").alias("_vy"))
-    number = F.lit("^" + NUMBER_PATTERN + r"\z")
-    ok = ((F.col("_nf") == 2) & F.regexp_like("_fx", number) & F.regexp_like("_fy", number)
-          & (F.abs("_vx") < F.lit(INF)) & (F.abs("_vy") < F.lit(INF)))
+    field = lambda i: F.btrim(F.split_part(F.col(col), F.lit(","), F.lit(i)), F.lit(" \t")).try_cast("double")
+    staged = df.select("*", field(1).alias("_vx"), field(2).alias("_vy"))
+    ok = (F.abs("_vx") < F.lit(INF)) & (F.abs("_vy") < F.lit(INF)) & F.regexp_like(F.col(col), F.lit(POINT_PATTERN))
     return staged.select(*df.columns, F.when(ok, F.col("_vx")).alias("x"), F.when(ok, F.col("_vy")).alias("y"))
 
 
@@ -53,15 +38,22 @@ def squared_distance(x: Column, y: Column, cx: float, cy: float) -> Column:
 
 
 def nearest_centroids(x: np.ndarray, y: np.ndarray, centroids: Sequence[tuple[float, float]]) -> tuple[np.ndarray, np.ndarray]:
-    """The id of every point's nearest centroid and the squared distance to it; a tie goes to the lowest id."""
-    cluster, least = np.zeros(len(x), np.int32), np.full(len(x), INF)
+    """The id of every point's nearest centroid and the squared distance to it; a tie goes to the lowest id.
+
+    Ids only rise during the search, so a closer centroid is noted by taking a maximum, which is
+    several times as fast as writing to the places of a mask.
+    """
+    cluster, least = np.zeros(len(x), np.min_scalar_type(len(centroids))), np.full(len(x), INF)
+    dx, dy = np.empty(len(x)), np.empty(len(x))
     for i, (cx, cy) in enumerate(centroids):
-        dx, dy = x - cx, y - cy
-        d2 = dx * dx + dy * dy
-        closer = d2 < least
-        np.copyto(cluster, i, where=closer)
-        np.copyto(least, d2, where=closer)
-    return cluster, least
+        np.subtract(x, cx, out=dx)
+        np.subtract(y, cy, out=dy)
+        np.multiply(dx, dx, out=dx)
+        np.multiply(dy, dy, out=dy)
+        d2 = np.add(dx, dy, out=dx)
+        np.maximum(cluster, (d2 < least) * cluster.dtype.type(i), out=cluster)
+        np.fmin(d2, least, out=least)
+    return cluster.astype(np.int32), least
 
 
 def nearest(x: Column, y: Column, centroids: Sequence[tuple[float, float]]) -> Column:

@@ -119,15 +119,34 @@ class Run:
         return len(self.seeds)
 
 
-def _cluster_sums(points: DataFrame, centroid_sets: dict[int, Centroids]) -> DataFrame:
+def _packed(points: DataFrame) -> DataFrame:
+    """The coordinates in blocks: one row holds thousands of points, as the bytes of two arrays.
+
+    So a scan hands them to NumPy as they are, without converting every point again.
+    """
+    def pack(batches):
+        for batch in batches:
+            blocks = [pa.array([c.to_numpy(zero_copy_only=False).tobytes()], pa.binary()) for c in batch.columns]
+            yield pa.RecordBatch.from_arrays(blocks, ["x", "y"])
+
+    return points.select("x", "y").mapInArrow(pack, "x binary, y binary")
+
+
+def _blocks(batches):
+    """The arrays ``x`` and ``y`` of every block that ``_packed`` has made."""
+    for batch in batches:
+        for block in zip(*batch.columns):
+            yield tuple(np.frombuffer(values.as_buffer()) for values in block)
+
+
+def _cluster_sums(packed: DataFrame, centroid_sets: dict[int, Centroids]) -> DataFrame:
     """``(run, cluster, n, sx, sy, sse)``: for each set of centroids, what is nearest to each of them.
 
     Every task adds up its own points, so only k rows per task and set are shuffled.
     """
     def add_up(batches):
         totals = {run: np.zeros((4, len(centroids))) for run, centroids in centroid_sets.items()}
-        for batch in batches:
-            x, y = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        for x, y in _blocks(batches):
             for run, centroids in centroid_sets.items():
                 cluster, d2 = nearest_centroids(x, y, centroids)
                 totals[run] += [np.bincount(cluster, weights, len(centroids)) for weights in (None, x, y, d2)]
@@ -138,32 +157,31 @@ def _cluster_sums(points: DataFrame, centroid_sets: dict[int, Centroids]) -> Dat
                  pa.array(n[found].astype(np.int64)), *(pa.array(s[found]) for s in sums)],
                 ["run", "cluster", "n", "sx", "sy", "sse"])
 
-    parts = points.select("x", "y").mapInArrow(add_up, "run int, cluster int, n long, sx double, sy double, sse double")
+    parts = packed.mapInArrow(add_up, "run int, cluster int, n long, sx double, sy double, sse double")
     return parts.groupBy("run", "cluster").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sse")])
 
 
-def _one_pass(points: DataFrame, active: list[tuple[int, Run]]) -> dict:
+def _one_pass(packed: DataFrame, active: list[tuple[int, Run]]) -> dict:
     """Scan the points once for every active run; returns per-run cluster stats."""
     stats: dict = {}
-    for r in _cluster_sums(points, {idx: run.centroids for idx, run in active}).collect():
+    for r in _cluster_sums(packed, {idx: run.centroids for idx, run in active}).collect():
         stats.setdefault(r["run"], {})[r["cluster"]] = r
     return stats
 
 
-def _count_changes(points: DataFrame, runs: list[tuple[int, Run]]) -> dict:
+def _count_changes(packed: DataFrame, runs: list[tuple[int, Run]]) -> dict:
     """Per run, the points whose nearest centroid differs between ``previous`` and
     ``centroids`` (the centroids of the last two passes), in one scan."""
     compared = {idx: (run.previous, run.centroids) for idx, run in runs}
 
     def count(batches):
         changed = dict.fromkeys(compared, 0)
-        for batch in batches:
-            x, y = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        for x, y in _blocks(batches):
             for idx, (before, now) in compared.items():
                 changed[idx] += int((nearest_centroids(x, y, before)[0] != nearest_centroids(x, y, now)[0]).sum())
         yield pa.RecordBatch.from_pydict({"run": pa.array(changed, pa.int32()), "n": pa.array(changed.values(), pa.int64())})
 
-    parts = points.select("x", "y").mapInArrow(count, "run int, n long")
+    parts = packed.mapInArrow(count, "run int, n long")
     found = {r["run"]: int(r["n"]) for r in parts.groupBy("run").agg(F.sum("n").alias("n")).collect()}
     return {idx: found.get(idx, 0) for idx in compared}
 
@@ -186,7 +204,7 @@ def fit_runs(points: DataFrame, runs: Sequence[Run], on_pass=None) -> list[Run]:
     a fixed point), e.g. to save them so that a stopped job can be finished.
     """
     partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    xy = points.select("x", "y").repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    xy = _packed(points.select("x", "y").repartition(partitions)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for run in runs:
             run.centroids = [(float(x), float(y)) for x, y in run.seeds]
@@ -253,7 +271,7 @@ def _advance(run: Run, p: int, got: dict, changed: int) -> None:
 def cluster_costs(points: DataFrame, runs: Sequence[Run]) -> list[list[tuple[int, float]]]:
     """For every run and cluster, the points nearest to its last centroid and the sum of their
     squared distances to it, in one scan."""
-    stats = _one_pass(points, list(enumerate(runs))) if runs else {}
+    stats = _one_pass(_packed(points), list(enumerate(runs))) if runs else {}
     return [[(int(got[c]["n"]), float(got[c]["sse"])) if c in got else (0, 0.0) for c in range(run.k)]
             for run, got in ((run, stats.get(i, {})) for i, run in enumerate(runs))]
 
@@ -261,7 +279,7 @@ def cluster_costs(points: DataFrame, runs: Sequence[Run]) -> list[list[tuple[int
 def total_cost(points: DataFrame, centroid_sets: Sequence[Centroids]) -> list[float]:
     """Sum of least squared distances of all points to each centroid set, one scan."""
     costs = [0.0] * len(centroid_sets)
-    for r in _cluster_sums(points, dict(enumerate(centroid_sets))).collect():
+    for r in _cluster_sums(_packed(points), dict(enumerate(centroid_sets))).collect():
         costs[r["run"]] += r["sse"]
     return costs
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparkanalytics.functions.points import nearest, with_point
+from sparkanalytics.functions.points import nearest, nearest_centroids, with_point
 from sparkanalytics.operators import clustering as K
 
 
@@ -206,3 +206,21 @@ def test_run_names_of_digits_stay_apart(spark, tmp_path):
         .write.parquet(str(folder / "kmeans_runs.parquet"))
     rows = P.kmeans_fit_job(spark, str(folder), out=str(tmp_path / "out")).collect()
     assert sorted(r["run_name"] for r in rows) == ["01", "1"]
+
+
+def test_a_line_is_judged_by_one_regular_expression(spark):
+    parsed = with_point(spark.createDataFrame([("1,2",)], "line string"))
+    plan = parsed.select("x")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1 and "regexp_replace" not in plan
+
+
+def test_nearest_of_more_centroids_than_a_byte_counts():
+    centroids = [(float(i), 0.0) for i in range(300)] + [(299.0, 0.0)]
+    cluster, d2 = nearest_centroids(np.array([0.0, 255.0, 256.0, 299.0]), np.zeros(4), centroids)
+    assert cluster.tolist() == [0, 255, 256, 299] and not d2.any()
+
+
+def test_passes_read_points_in_blocks(spark):
+    packed = K._packed(points_df(spark, [(i, -i) for i in range(500)]).coalesce(1))
+    x, y = (np.frombuffer(v) for v in packed.collect()[0])
+    assert x.tolist() == list(range(500)) and (y == -x).all()
