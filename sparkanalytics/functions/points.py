@@ -71,3 +71,15 @@ def nearest(x: Column, y: Column, centroids: Sequence[tuple[float, float]]) -> C
         return pa.StructArray.from_arrays([pa.array(d2), pa.array(cluster)], ["d2", "cluster"])
 
     return search(x, y)
+
+
+def nearest_of_each(x: Column, y: Column, centroid_sets: Sequence[Sequence[tuple[float, float]]]) -> Column:
+    """Array of the id of the nearest centroid in each of several sets of centroids."""
+    @F.arrow_udf("array<int>")
+    def search(xs: pa.Array, ys: pa.Array) -> pa.Array:
+        points = [v.to_numpy(zero_copy_only=False) for v in (xs, ys)]
+        ids = np.stack([nearest_centroids(*points, centroids)[0] for centroids in centroid_sets], axis=1)
+        ends = np.arange(len(ids) + 1, dtype=np.int32) * len(centroid_sets)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.ravel()))
+
+    return search(x, y)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkanalytics.functions.points import nearest, nearest_centroids, with_point
+from sparkanalytics.functions.points import nearest, nearest_centroids, nearest_of_each, with_point
 
 # The project's default run: three fixed seeds (cluster 0, 1, 2) and twenty update
 # passes after pass 0.
@@ -56,6 +56,17 @@ def assign(points: DataFrame, centroids: Sequence[tuple[float, float]]) -> DataF
         *[c for c in points.columns], F.col("_best.cluster").alias("cluster"), F.col("_best.d2").alias("d2"))
 
 
+def label_runs(points: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    """The points plus ``run_name`` and ``cluster`` (nearest final centroid): one row per run and point.
+
+    Each point is compared with the centroids of all runs at once.
+    """
+    ids = nearest_of_each(F.col("x"), F.col("y"), [final_centroids(r) for r in runs])
+    each = points.select("*", F.posexplode(ids).alias("_run", "cluster"))
+    name = F.get(F.array(*[F.lit(r.name) for r in runs]), F.col("_run"))
+    return each.select(*points.columns, name.alias("run_name"), "cluster")
+
+
 def update_centroids(assigned: DataFrame) -> DataFrame:
     """``(cluster, cx, cy, n)``: the mean of each non-empty cluster."""
     return assigned.groupBy("cluster").agg(

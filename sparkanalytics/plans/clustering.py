@@ -335,21 +335,20 @@ def kmeans_fit_job(spark: SparkSession, data_dir: str, out: str | None = None,
     with ``mode='overwrite'`` the whole output of each run written again is replaced.
     """
     out = out or new_work_dir(spark, "kmeans_fit")
-    rows = point_rows(spark, data_dir)
-    K.malformed_points(rows).select(*KEY, "line").write.mode(mode).parquet(f"{out}/quarantine")
-    points = K.parse_points(rows)
-    runs = K.fit_runs(points, requested_runs(spark, data_dir))
-    hist = K.history_frame(spark, runs, with_run=True)
-    hist.write.mode(mode).option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("run_name").parquet(f"{out}/history")
-    if runs:
-        labels = points.select("line", F.explode(F.array(*[
-            F.struct(F.lit(r.name).alias("run_name"),
-                     K.nearest(F.col("x"), F.col("y"), K.final_centroids(r))["cluster"].alias("cluster"))
-            for r in runs])).alias("l"))
-        labels.select("l.run_name", F.concat_ws("\t", F.col("l.cluster").cast("string"), "line").alias("value")) \
-            .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("run_name") \
-            .text(f"{out}/labels")
+    parsed = with_point(point_rows(spark, data_dir)).persist()
+    try:
+        parsed.where("x is null").select(*KEY, "line").write.mode(mode).parquet(f"{out}/quarantine")
+        points = parsed.where("x is not null")
+        runs = K.fit_runs(points, requested_runs(spark, data_dir))
+        K.history_frame(spark, runs, with_run=True).write.mode(mode).option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("run_name").parquet(f"{out}/history")
+        if runs:
+            labels = K.label_runs(points.select("line", "x", "y"), runs)
+            labels.select("run_name", F.concat_ws("\t", F.col("cluster").cast("string"), "line").alias("value")) \
+                .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("run_name") \
+                .text(f"{out}/labels")
+    finally:
+        parsed.unpersist()
     # run names are folder names: read as text, or "01" and "1" would become one number
     saved = spark.read.schema(
         "run_name string, iteration int, cluster int, cx double, cy double, n bigint").parquet(f"{out}/history")

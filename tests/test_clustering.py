@@ -224,3 +224,13 @@ def test_passes_read_points_in_blocks(spark):
     packed = K._packed(points_df(spark, [(i, -i) for i in range(500)]).coalesce(1))
     x, y = (np.frombuffer(v) for v in packed.collect()[0])
     assert x.tolist() == list(range(500)) and (y == -x).all()
+
+
+def test_points_are_labelled_for_all_runs_at_once(spark):
+    runs = [K.Run("near", [(0.0, 0.0), (9.0, 9.0)], 0), K.Run("far", [(5.0, 5.0)], 0)]
+    points = points_df(spark, [(0, 0), (9, 8)])
+    K.fit_runs(points, runs)
+    labelled = K.label_runs(points, runs)
+    assert sorted((r["id"], r["run_name"], r["cluster"]) for r in labelled.collect()) == [
+        ("p0", "far", 0), ("p0", "near", 0), ("p1", "far", 0), ("p1", "near", 1)]
+    assert labelled._jdf.queryExecution().optimizedPlan().toString().count("search(") == 1
