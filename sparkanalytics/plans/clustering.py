@@ -379,17 +379,16 @@ def kmeans_fit_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid point labelled by each requested run's final centroids.
 
     One scan labels the points for all runs at once: ``(run_name, source_file, line_no,
-    cluster)``, one row per run and point.
+    cluster)``, one row per run and point. The parsed points are stored first, so that lines are
+    compared for copies and parsed only once.
     """
-    points = valid_points(spark, data_dir)
+    stored = new_work_dir(spark, "points")
+    valid_points(spark, data_dir).select(*KEY, "x", "y").write.parquet(stored)
+    points = spark.read.parquet(stored)
     runs = K.fit_runs(points, requested_runs(spark, data_dir))
     if not runs:
         return spark.createDataFrame([], "run_name string, source_file string, line_no bigint, cluster int")
-    labels = points.select(*KEY, F.explode(F.array(*[
-        F.struct(F.lit(r.name).alias("run_name"),
-                 K.nearest(F.col("x"), F.col("y"), K.final_centroids(r))["cluster"].alias("cluster"))
-        for r in runs])).alias("l"))
-    return labels.select("l.run_name", *KEY, "l.cluster")
+    return K.label_runs(points, runs).select("run_name", *KEY, "cluster")
 
 
 def continue_text_models(points: DataFrame, path: str, passes: int = 1) -> DataFrame:

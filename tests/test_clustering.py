@@ -234,3 +234,20 @@ def test_points_are_labelled_for_all_runs_at_once(spark):
     assert sorted((r["id"], r["run_name"], r["cluster"]) for r in labelled.collect()) == [
         ("p0", "far", 0), ("p0", "near", 0), ("p1", "far", 0), ("p1", "near", 1)]
     assert labelled._jdf.queryExecution().optimizedPlan().toString().count("search(") == 1
+
+
+def small_tables(spark, folder):
+    lines = ["0,0", "1,0", " 8 ,8", "9,8", "9,9", "no point"]
+    spark.createDataFrame([("p", i, line) for i, line in enumerate(lines)], "source_file string, line_no bigint, line string") \
+        .write.parquet(f"{folder}/point_lines.parquet")
+    spark.createDataFrame([("two", 2, 1, "0,0,9,9"), ("one", 1, 1, "5,5")], "run_name string, k int, iterations int, seeds string") \
+        .write.parquet(f"{folder}/kmeans_runs.parquet")
+    return str(folder)
+
+
+def test_labels_of_requested_runs_come_from_stored_points(spark, tmp_path):
+    from sparkanalytics.plans import clustering as P
+    labels = P.kmeans_fit_labels(spark, small_tables(spark, tmp_path))
+    assert "RLIKE" not in labels._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r["run_name"], r["line_no"], r["cluster"]) for r in labels.collect()) == [
+        *(("one", i, 0) for i in range(5)), *(("two", i, int(i > 1)) for i in range(5))]
