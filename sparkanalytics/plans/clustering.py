@@ -365,9 +365,12 @@ def kmeans_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final cost and empty clusters of every requested run, to compare k and seeds."""
-    points = valid_points(spark, data_dir)
-    runs = K.fit_runs(points, requested_runs(spark, data_dir))
-    costs = K.total_cost(points, [K.final_centroids(r) for r in runs]) if runs else []
+    points = valid_points(spark, data_dir).select("x", "y").persist()
+    try:
+        runs = K.fit_runs(points, requested_runs(spark, data_dir))
+        costs = K.total_cost(points, [K.final_centroids(r) for r in runs]) if runs else []
+    finally:
+        points.unpersist()
     rows = []
     for r, cost in zip(runs, costs):
         last = [h for h in r.history if h[0] == r.passes]

@@ -251,3 +251,11 @@ def test_labels_of_requested_runs_come_from_stored_points(spark, tmp_path):
     assert "RLIKE" not in labels._jdf.queryExecution().optimizedPlan().toString()
     assert sorted((r["run_name"], r["line_no"], r["cluster"]) for r in labels.collect()) == [
         *(("one", i, 0) for i in range(5)), *(("two", i, int(i > 1)) for i in range(5))]
+
+
+def test_compared_runs_share_parsed_points(spark, tmp_path, monkeypatch):
+    from sparkanalytics.plans import clustering as P
+    kept, cost = [], K.total_cost
+    monkeypatch.setattr(K, "total_cost", lambda points, sets: kept.append(points.storageLevel.useMemory) or cost(points, sets))
+    rows = P.kmeans_run_comparison(spark, small_tables(spark, tmp_path)).collect()
+    assert kept == [True] and {r["run_name"]: r["n_empty"] for r in rows} == {"one": 0, "two": 0}
