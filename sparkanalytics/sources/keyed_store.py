@@ -94,11 +94,16 @@ def changes_by_row(valid: DataFrame, families: Sequence[str]) -> DataFrame:
         F.max("seq").alias("seq"), F.max_by("value", "seq").alias("value"))
     puts = [F.map_from_entries(F.collect_list(F.when(is_put & (F.col("family") == f), F.struct(
         "qualifier", F.struct("value", "seq"))))).alias(f) for f in families]
-    return last.groupBy("row_key").agg(F.max(F.when(~is_put, F.col("seq"))).alias("deleted_seq"), *puts)
+    # brought together by row as plain rows, since half-built maps are costly to move
+    return last.repartition("row_key").groupBy("row_key").agg(
+        F.max(F.when(~is_put, F.col("seq"))).alias("deleted_seq"), *puts)
 
 
 def apply_to_store(spark: SparkSession, name: str, valid: DataFrame) -> None:
-    """Apply valid puts and row deletes (``seq, op, row_key, family, qualifier, value``) to the table."""
+    """Apply valid puts and row deletes (``seq, op, row_key, family, qualifier, value``) to the table.
+
+    Cells are compared only in families that a change can touch; all others are copied as they are.
+    """
     stored = stored_table(spark, name)
     families = family_columns(stored)
     old, new = stored.alias("old"), changes_by_row(valid, families).alias("new")
@@ -110,10 +115,12 @@ def apply_to_store(spark: SparkSession, name: str, valid: DataFrame) -> None:
             F.coalesce(f"old.{family}", none), F.coalesce(f"new.{family}", none),
             lambda _, was, put: F.when(was.isNull() | (put["seq"] > F.coalesce(was["seq"], put["seq"] - 1)), put).otherwise(was))
         left = F.map_filter(both, lambda _, cell: F.col("_deleted").isNull() | F.coalesce(cell["seq"] > F.col("_deleted"), F.lit(False)))
-        return F.when(F.size(left) > 0, left).alias(family)
+        untouched = F.col("new.deleted_seq").isNull() & (F.coalesce(F.size(f"new.{family}"), F.lit(0)) <= 0)
+        return F.when(untouched, F.col(f"old.{family}")).otherwise(left).alias(family)
 
     joined = old.join(new, "row_key", "full_outer").withColumn("_deleted", deleted)
-    switch_version(spark, name, joined.select("row_key", F.col("_deleted").alias("deleted_seq"), *map(merged, families)))
+    rows = joined.select("row_key", F.col("_deleted").alias("deleted_seq"), *map(merged, families))
+    switch_version(spark, name, rows.select("row_key", "deleted_seq", *(F.when(F.size(f) > 0, F.col(f)).alias(f) for f in families)))
 
 
 def current_rows(spark: SparkSession, name: str) -> DataFrame:

@@ -94,6 +94,20 @@ def test_an_update_shuffles_only_the_changes(spark, database):
     assert "Bucketed: true" in plan and "Exchange" not in before_scan
 
 
+def test_changes_meet_by_row_before_maps_are_built(spark):
+    changed = keyed_store.changes_by_row(spark.createDataFrame([(1, "put", "1", "a", "x", "new")], CHANGES), ["a", "b"])
+    plan = changed._jdf.queryExecution().executedPlan().toString()  # later steps come first
+    assert plan.index("partial_collect_list") < plan.index("Exchange hashpartitioning(row_key")
+
+
+def test_families_without_changes_stay_as_they_are(spark, database):
+    name = made_store(spark, database)
+    changes = [(1, "put", "1", "b", "y", "new"), (2, "delete", "3", None, None, None)]
+    keyed_store.apply_to_store(spark, name, spark.createDataFrame(changes, CHANGES))
+    rows = {r.row_key: (r.a, r.b) for r in keyed_store.stored_table(spark, name).collect()}
+    assert rows == {"1": ({"x": ("old", None), "": ("blank", None)}, {"y": ("new", 1)}), "2": (None, {"y": ("", None)}), "3": (None, None)}
+
+
 def test_student_table_is_kept_under_its_name(spark, database, sf0001):
     table = f"{database}.students"
     first = plans.student_table_job(spark, sf0001, table, new_work_dir(spark, "first"))
